@@ -35,7 +35,8 @@ def clean_order_items(customer_orders: DataFrame) -> DataFrame:
     """Items with a record id: ``order_id * 1000 + n``.
 
     ``n`` numbers the items of an order from 1 by pizza_id, then cleaned
-    exclusions, then cleaned extras (NULLs first, text in binary order), so
+    exclusions, then cleaned extras (NULLs first, text in binary order), and
+    finally customer_id and order_time, so that only identical items tie and
     the id is repeatable whatever the partitioning. The window is partitioned
     by order, whose item count is bounded; an order with more than 999 items
     fails the job rather than produce colliding ids. When only other columns
@@ -47,6 +48,8 @@ def clean_order_items(customer_orders: DataFrame) -> DataFrame:
             F.col("pizza_id").asc_nulls_first(),
             F.col("exclusions").asc_nulls_first(),
             F.col("extras").asc_nulls_first(),
+            F.col("customer_id").asc_nulls_first(),
+            F.col("order_time").asc_nulls_first(),
         ))
     record_id = F.when(
         n > MAX_ITEMS_PER_ORDER,
