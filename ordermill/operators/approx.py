@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.facts import DELIVERED
+from ordermill.operators.facts import is_delivered
 
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
@@ -35,7 +35,7 @@ def approx_daily_customers(items: DataFrame, lg_k: int = HLL_LG_K, exact_below:
 
 def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per month of pickup: delivered rows with a duration, and approximate p50, p90, p99."""
-    rows = deliveries.where(DELIVERED & F.col("duration").isNotNull() & F.col("pickup_time").isNotNull())
+    rows = deliveries.where(is_delivered() & F.col("duration").isNotNull() & F.col("pickup_time").isNotNull())
     q = F.percentile_approx(F.col("duration").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy(F.trunc(F.to_date("pickup_time"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

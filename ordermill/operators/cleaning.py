@@ -92,14 +92,15 @@ def explode_recipes(pizza_recipes: DataFrame) -> DataFrame:
 
 
 # Ordering used to pick one row per order when distinct courier rows disagree.
-_MERGE_ORDER = [
-    F.col("pickup_time").isNull().asc(),
-    F.col("pickup_time").desc_nulls_last(),
-    F.col("runner_id").desc_nulls_last(),
-    F.col("distance").desc_nulls_last(),
-    F.col("duration").desc_nulls_last(),
-    F.col("cancellation").asc_nulls_first(),
-]
+def _merge_order() -> list:
+    return [
+        F.col("pickup_time").isNull().asc(),
+        F.col("pickup_time").desc_nulls_last(),
+        F.col("runner_id").desc_nulls_last(),
+        F.col("distance").desc_nulls_last(),
+        F.col("duration").desc_nulls_last(),
+        F.col("cancellation").asc_nulls_first(),
+    ]
 
 
 def one_row_per_order(deliveries: DataFrame) -> DataFrame:
@@ -110,6 +111,6 @@ def one_row_per_order(deliveries: DataFrame) -> DataFrame:
     or a subset of it after the full feed, changes nothing. ``row_number() = 1``
     is planned with a partial per-partition top-1 before the shuffle.
     """
-    w = Window.partitionBy("order_id").orderBy(*_MERGE_ORDER)
+    w = Window.partitionBy("order_id").orderBy(*_merge_order())
     return (deliveries.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))

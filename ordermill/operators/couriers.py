@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import mean_half_up, minutes_between, ratio_half_up, sunday_week
 from ordermill.operators.facts import (
-    DELIVERED,
+    is_delivered,
     courier_rows_per_order,
     order_customers,
     order_sizes,
@@ -143,7 +143,7 @@ def delivery_speed(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 def runner_success_rate(deliveries: DataFrame) -> DataFrame:
     """Per courier, 100 x delivered rows / all rows, rounded half up to 4 places."""
     return deliveries.groupBy("runner_id").agg(
-        ratio_half_up(F.count_if(DELIVERED) * 100, F.count(F.lit(1)), 4).alias("percentage"))
+        ratio_half_up(F.count_if(is_delivered()) * 100, F.count(F.lit(1)), 4).alias("percentage"))
 
 
 def courier_scorecard(runners: DataFrame, deliveries: DataFrame, items: DataFrame,
@@ -157,16 +157,16 @@ def courier_scorecard(runners: DataFrame, deliveries: DataFrame, items: DataFram
     each distinct (order, rating) once (2 places).
     """
     rows = deliveries.distinct()
-    positive = DELIVERED & (F.col("duration") > 0)
+    positive = is_delivered() & (F.col("duration") > 0)
     kmh = F.when(positive, F.col("distance") * 60 / F.col("duration"))
     counts = rows.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned"),
-        F.count_if(DELIVERED).alias("delivered"),
+        F.count_if(is_delivered()).alias("delivered"),
         F.round(F.avg(kmh), 1).cast("double").alias("avg_speed_kmh"))
     pickup = (_pickup_minutes_per_order(items, deliveries).groupBy("runner_id")
               .agg(ratio_half_up(F.sum("minutes"), F.count(F.lit(1)), 2).alias("avg_pickup_minutes")))
     valid = ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating").distinct()
-    delivered_orders = rows.where(DELIVERED).select("order_id", "runner_id").distinct()
+    delivered_orders = rows.where(is_delivered()).select("order_id", "runner_id").distinct()
     rating = (delivered_orders.join(valid, "order_id").groupBy("runner_id")
               .agg(ratio_half_up(F.sum("rating"), F.count(F.lit(1)), 2).alias("avg_rating")))
     return (runners.select("runner_id", "registration_date")

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DELIVERED = F.col("cancellation").isNull()
+def is_delivered() -> F.Column:
+    """A courier row counts as delivered when its cleaned cancellation is NULL."""
+    return F.col("cancellation").isNull()
 
 
 def delivered_items(items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def delivered_items(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     A semi-join: a re-sent courier row adds nothing, and orders without a
     courier row are not delivered.
     """
-    return items.join(deliveries.where(DELIVERED), "order_id", "left_semi")
+    return items.join(deliveries.where(is_delivered()), "order_id", "left_semi")
 
 
 def orders_in_feed(customer_orders: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def courier_rows_per_order(deliveries: DataFrame) -> DataFrame:
     """Per order: courier rows, delivered rows, distance sums, first pickup."""
     return deliveries.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("courier_rows"),
-        F.count_if(DELIVERED).alias("delivered_rows"),
-        F.sum(F.when(DELIVERED, F.col("distance"))).alias("delivered_km"),
+        F.count_if(is_delivered()).alias("delivered_rows"),
+        F.sum(F.when(is_delivered(), F.col("distance"))).alias("delivered_km"),
         F.count_if(F.col("pickup_time").isNotNull()).alias("pickup_rows"),
         F.min("pickup_time").alias("first_pickup"),
         F.sum("distance").alias("km"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import minutes_between
-from ordermill.operators.facts import DELIVERED, order_sizes
+from ordermill.operators.facts import is_delivered, order_sizes
 
 HOLDOUT_MODULUS = 10
 MIN_MINUTES = 1.0
@@ -48,7 +48,7 @@ def _courier_prior(train: DataFrame, label: str, name: str) -> DataFrame:
 
 def duration_examples(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct delivered courier rows of known orders with a distance and a positive duration."""
-    rows = (deliveries.where(DELIVERED & F.col("distance").isNotNull() & (F.col("duration") > 0))
+    rows = (deliveries.where(is_delivered() & F.col("distance").isNotNull() & (F.col("duration") > 0))
             .distinct())
     return (rows.join(_order_context(items), "order_id")
             .select("order_id", "runner_id", F.col("distance").cast("double").alias("distance"),
@@ -92,7 +92,7 @@ def rating_examples(items: DataFrame, deliveries: DataFrame, ratings: DataFrame)
     """Delivered, validly rated orders with features; label 1 for a lowest rating of 1 or 2."""
     valid = (ratings.where(F.col("rating").between(1, 5)).groupBy("order_id")
              .agg(F.min("rating").alias("rating")))
-    rows = deliveries.where(DELIVERED & F.col("pickup_time").isNotNull()).distinct()
+    rows = deliveries.where(is_delivered() & F.col("pickup_time").isNotNull()).distinct()
     speed = F.when(F.col("duration") > 0, F.col("distance") * 60 / F.col("duration"))
     return (rows.join(_order_context(items), "order_id").join(valid, "order_id")
             .select("order_id", "runner_id", "rating", "items", "hour", "weekday",
@@ -144,7 +144,7 @@ def customer_features(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     per_order = items.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_if(changed).alias("modified"),
         F.max("order_time").alias("last_time"))
-    delivered = deliveries.where(DELIVERED).select("order_id").distinct().withColumn("_d", F.lit(1))
+    delivered = deliveries.where(is_delivered()).select("order_id").distinct().withColumn("_d", F.lit(1))
     latest = items.agg(F.max("order_time").alias("_end"))
     per_customer = (per_order.join(delivered, "order_id", "left").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import price_of, weekday_name
-from ordermill.operators.facts import DELIVERED, courier_rows_per_order, delivered_items
+from ordermill.operators.facts import courier_rows_per_order, delivered_items, is_delivered
 
 PRICES = {1: 12}
 DEFAULT_PRICE = 10
@@ -33,7 +33,7 @@ def unique_orders(items: DataFrame) -> DataFrame:
 
 def deliveries_per_runner(deliveries: DataFrame) -> DataFrame:
     """Delivered courier rows per courier (a re-sent row counts again)."""
-    return (deliveries.where(DELIVERED).groupBy("runner_id")
+    return (deliveries.where(is_delivered()).groupBy("runner_id")
             .agg(F.count(F.lit(1)).alias("successful_orders")))
 
 
@@ -54,7 +54,8 @@ def customer_product_mix(rows: DataFrame, first_id: int = 1, second_id: int = 2)
         F.count_if(F.col("pizza_id") == second_id).alias("product_2_count"))
 
 
-_CHANGED = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
+def _changed() -> F.Column:
+    return F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
 
 
 def changed_vs_unchanged(items: DataFrame, deliveries: DataFrame, as_written: bool = False) -> DataFrame:
@@ -65,17 +66,18 @@ def changed_vs_unchanged(items: DataFrame, deliveries: DataFrame, as_written: bo
     """
     if not as_written:
         return (delivered_items(items, deliveries).groupBy("customer_id").agg(
-            F.count_if(_CHANGED).alias("change_in_pizza"),
-            F.count_if(~_CHANGED).alias("no_change_in_pizza")))
+            F.count_if(_changed()).alias("change_in_pizza"),
+            F.count_if(~_changed()).alias("no_change_in_pizza")))
     per_order = items.groupBy("order_id", "customer_id").agg(
-        F.count_if(_CHANGED).alias("changed"), F.count_if(~_CHANGED).alias("unchanged"))
+        F.count_if(_changed()).alias("changed"), F.count_if(~_changed()).alias("unchanged"))
     couriers = courier_rows_per_order(deliveries).where(F.col("delivered_rows") > 0)
     return (per_order.join(couriers, "order_id").groupBy("customer_id").agg(
         F.sum(F.col("changed") * F.col("delivered_rows")).alias("change_in_pizza"),
         F.sum(F.col("unchanged") * F.col("delivered_rows")).alias("no_change_in_pizza")))
 
 
-_BOTH = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
+def _both() -> F.Column:
+    return F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
 
 
 def both_modifiers(items: DataFrame, deliveries: DataFrame, as_written: bool = False) -> DataFrame:
@@ -86,9 +88,9 @@ def both_modifiers(items: DataFrame, deliveries: DataFrame, as_written: bool = F
     whose count is 0.
     """
     if not as_written:
-        return (delivered_items(items, deliveries).where(_BOTH & F.col("pizza_id").isNotNull())
+        return (delivered_items(items, deliveries).where(_both() & F.col("pizza_id").isNotNull())
                 .groupBy("pizza_id").agg(F.count(F.lit(1)).alias("delivered_pizzas")))
-    per_order = items.where(_BOTH).groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_order = items.where(_both()).groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("rows"))
     couriers = courier_rows_per_order(deliveries).where(F.col("delivered_rows") > 0)
     counted = F.when(F.col("pizza_id").isNotNull(), F.col("rows") * F.col("delivered_rows")).otherwise(0)
     return (per_order.join(couriers, "order_id").groupBy("pizza_id")

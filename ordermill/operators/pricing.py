@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import known_ids, id_list, minutes_between, price_of
-from ordermill.operators.facts import DELIVERED, courier_rows_per_order, delivered_items, order_sizes
+from ordermill.operators.facts import courier_rows_per_order, delivered_items, is_delivered
 from ordermill.operators.ingredients import topping_names
 from ordermill.operators.orders import DEFAULT_PRICE, PRICES, item_price
 
@@ -111,7 +111,7 @@ def delivery_report(rows: DataFrame, deliveries: DataFrame, ratings: DataFrame,
         orders = rows.groupBy("order_id").agg(
             F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
             F.count(F.lit(1)).alias("c"))
-        couriers = (deliveries.where(DELIVERED).distinct()
+        couriers = (deliveries.where(is_delivered()).distinct()
                     .select("order_id", "runner_id", "pickup_time", "duration", _speed_kmh().alias("speed")))
         joined = couriers.join(orders, "order_id").join(valid, "order_id")
         size = F.col("c")
@@ -143,7 +143,7 @@ def net_profit(rows: DataFrame, deliveries: DataFrame, prices: Mapping[int, int]
             F.sum(F.col("delivered_km") * F.col("c")).alias("km"))
     else:
         earned = revenue(rows, deliveries, prices, default)
-        paid_rows = (deliveries.where(DELIVERED & F.col("distance").isNotNull()).distinct()
+        paid_rows = (deliveries.where(is_delivered() & F.col("distance").isNotNull()).distinct()
                      .join(rows.select("order_id"), "order_id", "left_semi"))
         totals = earned.crossJoin(paid_rows.agg(F.sum("distance").alias("km"))).withColumnRenamed(
             "earned_money", "revenue")

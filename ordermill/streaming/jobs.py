@@ -12,11 +12,14 @@ micro-batch harmless:
 
 The ``(spark, folder)`` functions run the stream to the end of the files now
 present (``availableNow``) and return the maintained table. Run them again
-after new files land and they continue from the checkpoint.
+after new files land and they continue from the checkpoint. ``checkpoint``
+overrides the default location ``<spark.checkpoint.dir>/streams/<job>``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +41,27 @@ def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
             .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
-def _checkpoint(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/streams/{job}"
+def _digest(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
+def stream_tables(spark: SparkSession, folder: str, job: str) -> str:
+    """Folder of the tables a stream job maintains for one source folder.
+
+    A stream is bound to its source: the same job over another folder keeps
+    separate tables and a separate checkpoint.
+    """
+    return TableStore.for_session(spark).path(f"streams/{job}-{_digest(folder.rstrip('/'))}")
+
+
+def _checkpoint(spark: SparkSession, tables: str, job: str) -> str:
+    # Keyed by the sink location too, so a checkpoint never outlives its sink.
+    return f"{checkpoint_root(spark)}/streams/{job}-{_digest(tables)}"
 
 
-def _run(writer, spark: SparkSession, job: str, trigger_once: bool) -> None:
-    writer = writer.option("checkpointLocation", _checkpoint(spark, job)).queryName(job)
+def _run(writer, spark: SparkSession, tables: str, job: str, trigger_once: bool,
+         checkpoint: str | None = None) -> None:
+    writer = writer.option("checkpointLocation", checkpoint or _checkpoint(spark, tables, job)).queryName(job)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -60,17 +78,16 @@ def clean_items_stream(items: DataFrame) -> DataFrame:
                         missing_to_null("extras").alias("extras"), "order_time")
 
 
-def stream_clean_order_items(spark: SparkSession, folder: str, trigger_once: bool = True) -> DataFrame:
+def stream_clean_order_items(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None) -> DataFrame:
     """Append cleaned ordered items to the streamed items table.
 
     Every source row is written once; late rows are ordinary rows, since the
     job keeps no time-based state that could drop them.
     """
-    store = TableStore.for_session(spark)
-    target = store.path("items_stream")
+    target = stream_tables(spark, folder, "items")
     writer = (clean_items_stream(feed_stream(spark, folder, "customer_orders"))
               .writeStream.format("parquet").option("path", target).outputMode("append"))
-    _run(writer, spark, "items_stream", trigger_once)
+    _run(writer, spark, target, "items", trigger_once, checkpoint)
     return spark.read.schema(schema_of("customer_orders")).parquet(target).select(*ITEM_COLUMNS)
 
 
@@ -89,7 +106,7 @@ def _latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataF
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool = True,
+def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None,
                           rate: int = 10, bonus_ids=(1,), multiplier: int = 2) -> DataFrame:
     """Running loyalty points per customer, upserted as purchases arrive.
 
@@ -99,34 +116,34 @@ def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool =
     totals of the customers it touched; they are logged per batch and the
     table is the latest total of each customer.
     """
-    store = TableStore.for_session(spark)
+    tables = stream_tables(spark, folder, "loyalty_points")
     menu = Feeds(spark, folder).menu.select("product_id", "price")
     factor = F.when(F.col("product_id").isin(*bonus_ids), F.lit(rate * multiplier)).otherwise(F.lit(rate))
     totals = (feed_stream(spark, folder, "purchases").join(menu, "product_id")
               .groupBy("customer_id")
               .agg(F.sum(F.col("price") * factor).cast("decimal(38,2)").alias("total_points")))
-    log = store.path("loyalty_points_log")
+    log = f"{tables}/points_log"
     writer = totals.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log))
-    _run(writer, spark, "loyalty_points", trigger_once)
+    _run(writer, spark, tables, "loyalty_points", trigger_once, checkpoint)
     return _latest_per_key(spark.read.parquet(log), ["customer_id"], ["total_points"])
 
 
-def stream_runner_success_rate(spark: SparkSession, folder: str, trigger_once: bool = True) -> DataFrame:
+def stream_runner_success_rate(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None) -> DataFrame:
     """Running assigned and delivered counts per courier from the courier feed."""
-    store = TableStore.for_session(spark)
+    tables = stream_tables(spark, folder, "runner_success")
     rows = feed_stream(spark, folder, "runner_orders")
     counts = rows.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned"),
         F.count_if(missing_to_null("cancellation").isNull()).alias("delivered"))
-    log = store.path("runner_success_log")
+    log = f"{tables}/counts_log"
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log))
-    _run(writer, spark, "runner_success", trigger_once)
+    _run(writer, spark, tables, "runner_success", trigger_once, checkpoint)
     latest = _latest_per_key(spark.read.parquet(log), ["runner_id"], ["assigned", "delivered"])
     return latest.select("runner_id", "assigned", "delivered",
                          ratio_half_up(F.col("delivered") * 100, F.col("assigned"), 4).alias("percentage"))
 
 
-def _hourly_writer(store: TableStore):
+def _hourly_writer(tables: str):
     """foreachBatch function maintaining the hourly table.
 
     1. The batch's items are counted per (hour, order) and written to the
@@ -135,7 +152,7 @@ def _hourly_writer(store: TableStore):
        distinct orders counted - and replaces that day's partition of the
        hourly table. Late rows update their own day; other days are untouched.
     """
-    log_path, table_path = store.path("hour_orders"), store.path("hourly_orders")
+    log_path, table_path = f"{tables}/hour_orders", f"{tables}/hourly"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -159,12 +176,12 @@ def _hourly_writer(store: TableStore):
     return write
 
 
-def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool = True) -> DataFrame:
+def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None) -> DataFrame:
     """Items and distinct orders per calendar hour, maintained as order files arrive."""
-    store = TableStore.for_session(spark)
-    writer = feed_stream(spark, folder, "customer_orders").writeStream.foreachBatch(_hourly_writer(store))
-    _run(writer, spark, "volume_by_hour", trigger_once)
-    return (spark.read.parquet(store.path("hourly_orders"))
+    tables = stream_tables(spark, folder, "volume_by_hour")
+    writer = feed_stream(spark, folder, "customer_orders").writeStream.foreachBatch(_hourly_writer(tables))
+    _run(writer, spark, tables, "volume_by_hour", trigger_once, checkpoint)
+    return (spark.read.parquet(f"{tables}/hourly")
             .select(F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
                     F.col("items").cast("bigint").alias("items"),
                     F.col("orders").cast("bigint").alias("orders")))
