@@ -144,35 +144,47 @@ def stream_runner_success_rate(spark: SparkSession, folder: str, trigger_once: b
 
 
 def _hourly_writer(tables: str):
-    """foreachBatch function maintaining the hourly table.
+    """foreachBatch function maintaining items and distinct orders per hour.
 
-    1. The batch's items are counted per (hour, order) and written to the
-       ``hour_orders`` log under ``day=<d>/batch_id=<id>`` (replaced on replay).
-    2. Every day the batch touched is recomputed from the log - items summed,
-       distinct orders counted - and replaces that day's partition of the
-       hourly table. Late rows update their own day; other days are untouched.
+    Per micro-batch, with ``b`` its batch id:
+
+    1. the batch's items are counted per (hour, order) and written, sorted by
+       hour, to ``hour_orders/batch_id=b``;
+    2. orders seen for the first time in their hour are found with an
+       anti-join against the earlier batches' rows of the batch's time range
+       (partition pruning on ``batch_id``, row-group pruning on the hour);
+    3. per-hour deltas - items added and new orders - go to
+       ``hourly_deltas/batch_id=b``.
+
+    Both writes replace the batch's own folder, so a replayed batch rewrites
+    the same rows and nothing is counted twice. Late rows simply add to their
+    own hour; no state is ever dropped.
     """
-    log_path, table_path = f"{tables}/hour_orders", f"{tables}/hourly"
+    log_path, delta_path = f"{tables}/hour_orders", f"{tables}/hourly_deltas"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         per_order = (batch.where(F.col("order_time").isNotNull())
-                     .groupBy(F.date_trunc("hour", "order_time").alias("hour_start"), "order_id")
-                     .agg(F.count(F.lit(1)).alias("items"))
-                     .withColumn("day", F.to_date("hour_start"))
-                     .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        (per_order.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(log_path))
-        # The touched days are a handful of partition keys; naming them lets
-        # the scan below prune the log to those partitions.
-        days = [r["day"] for r in per_order.select("day").distinct().collect()]
-        if not days:
+                     .groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour_start"),
+                              "order_id")
+                     .agg(F.count(F.lit(1)).alias("items")))
+        per_order.orderBy("hour_start").write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        mine = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
+        span = mine.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+        if span["lo"] is None:
             return
-        log = spark.read.parquet(log_path).where(F.col("day").isin(days))
-        hourly = log.groupBy("day", "hour_start").agg(
-            F.sum("items").alias("items"), F.count_distinct("order_id").alias("orders"))
-        (hourly.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table_path))
+        # Bounds as wall-clock text: a datetime literal would be read in the session time zone.
+        lo, hi = (F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz") for v in (span["lo"], span["hi"]))
+        earlier = (spark.read.parquet(log_path)
+                   .where((F.col("batch_id") < batch_id) & F.col("hour_start").between(lo, hi))
+                   .select("hour_start", "order_id"))
+        new_orders = (mine.join(earlier, ["hour_start", "order_id"], "left_anti")
+                      .select("hour_start", "order_id").distinct()
+                      .groupBy("hour_start").agg(F.count(F.lit(1)).alias("orders")))
+        deltas = (mine.groupBy("hour_start").agg(F.sum("items").alias("items"))
+                  .join(new_orders, "hour_start", "left")
+                  .select("hour_start", "items", F.coalesce("orders", F.lit(0)).alias("orders")))
+        deltas.write.mode("overwrite").parquet(f"{delta_path}/batch_id={batch_id}")
     return write
 
 
@@ -181,7 +193,6 @@ def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool =
     tables = stream_tables(spark, folder, "volume_by_hour")
     writer = feed_stream(spark, folder, "customer_orders").writeStream.foreachBatch(_hourly_writer(tables))
     _run(writer, spark, tables, "volume_by_hour", trigger_once, checkpoint)
-    return (spark.read.parquet(f"{tables}/hourly")
-            .select(F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
-                    F.col("items").cast("bigint").alias("items"),
-                    F.col("orders").cast("bigint").alias("orders")))
+    deltas = spark.read.parquet(f"{tables}/hourly_deltas")
+    return deltas.groupBy("hour_start").agg(F.sum("items").cast("bigint").alias("items"),
+                                            F.sum("orders").cast("bigint").alias("orders"))
