@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import id_list, known_ids, sort_names
 from ordermill.operators.facts import delivered_items
+from ordermill.operators.joins import join_on_values
+
+# An item's texts depend only on its product and its two list texts, and
+# few distinct combinations exist; per-item text is computed once per
+# combination and joined back.
+COMBINATION = ["pizza_id", "exclusions", "extras"]
 
 
 def topping_names(pizza_toppings: DataFrame) -> DataFrame:
@@ -59,9 +65,10 @@ def modifier_counts(pairs: DataFrame, pizza_toppings: DataFrame, column: str, co
 
 def item_modifier_counts(items: DataFrame, pizza_toppings: DataFrame, column: str, count_col: str) -> DataFrame:
     """Items per topping name having that known topping in list ``column``; repeats count once."""
-    ids = items.select(F.explode(F.array_distinct(id_list(column))).alias("topping_id"))
+    per_text = items.groupBy(F.col(column).alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
+    ids = per_text.select("_n", F.explode(F.array_distinct(id_list("_text"))).alias("topping_id"))
     return (ids.join(pizza_toppings, "topping_id").groupBy("topping_name")
-            .agg(F.count(F.lit(1)).alias(count_col)))
+            .agg(F.sum("_n").cast("bigint").alias(count_col)))
 
 
 def top_extra(rows: DataFrame, pizza_toppings: DataFrame, as_written: bool = False) -> DataFrame:
@@ -122,8 +129,11 @@ def item_descriptions(items: DataFrame, pizza_names: DataFrame, pizza_toppings:
     text = F.concat(F.col("pizza_name"),
                     F.when(F.size(xs) > 0, F.concat(F.lit(" - Exclude "), _joined_names(xs))).otherwise(""),
                     F.when(F.size(es) > 0, F.concat(F.lit(" - Extra "), _joined_names(es))).otherwise(""))
-    return (items.join(pizza_names, "pizza_id").crossJoin(topping_names(pizza_toppings))
-            .select("record_id", "order_id", "customer_id", "pizza_id", text.alias("order_description")))
+    texts = (items.select(*COMBINATION).distinct().join(pizza_names, "pizza_id")
+             .crossJoin(topping_names(pizza_toppings))
+             .select(*COMBINATION, text.alias("order_description")))
+    return (join_on_values(items, texts, COMBINATION)
+            .select("record_id", "order_id", "customer_id", "pizza_id", "order_description"))
 
 
 def product_recipes(recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -161,7 +171,7 @@ def ingredient_lists(items: DataFrame, recipe: DataFrame, pizza_names: DataFrame
     extras outside the recipe vanish. Items left with nothing are absent.
     """
     names = F.col("names")
-    base = (items.join(pizza_names, "pizza_id")
+    base = (items.select(*COMBINATION).distinct().join(pizza_names, "pizza_id")
             .join(product_recipes(recipe, pizza_toppings), "pizza_id", "left" if not as_written else "inner")
             .crossJoin(topping_names(pizza_toppings)))
     if as_written:
@@ -178,9 +188,11 @@ def ingredient_lists(items: DataFrame, recipe: DataFrame, pizza_names: DataFrame
                                                      names[s["id"]].alias("n"), s["q"].alias("q")))
         listed = F.transform(F.array_sort(keyed),
                              lambda s: F.when(s["q"] == 2, F.concat(F.lit("2x"), s["n"])).otherwise(s["n"]))
-    return (base.withColumn("_l", listed).where(F.size("_l") > 0)
-            .select("record_id", "order_id", "customer_id", "pizza_id", "order_time",
-                    F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("_l", ", ")).alias("order_description")))
+    texts = (base.withColumn("_l", listed).where(F.size("_l") > 0)
+             .select(*COMBINATION,
+                     F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("_l", ", ")).alias("order_description")))
+    return (join_on_values(items, texts, COMBINATION)
+            .select("record_id", "order_id", "customer_id", "pizza_id", "order_time", "order_description"))
 
 
 def ingredient_usage(pairs: DataFrame, recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:

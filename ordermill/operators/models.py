@@ -14,6 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,15 @@ def duration_examples(items: DataFrame, deliveries: DataFrame) -> DataFrame:
                     "items", "hour", "weekday", F.col("duration").cast("double").alias("label")))
 
 
+def _fit(pipeline: Pipeline, train: DataFrame):
+    """Fit with the training rows persisted: iterative estimators pass over them many times."""
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
+
+
 def _mae(df: DataFrame, prediction: F.Column) -> F.Column:
     return F.avg(F.abs(prediction - F.col("label")))
 
@@ -77,7 +87,7 @@ def fit_duration_model(examples: DataFrame):
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
     ])
-    model = pipeline.fit(features.where(~_held_out()))
+    model = _fit(pipeline, features.where(~_held_out()))
     scored = model.transform(features).withColumn(
         "predicted_minutes", F.greatest(F.col("prediction"), F.lit(MIN_MINUTES)))
     held = scored.where(_held_out())
@@ -116,9 +126,9 @@ def fit_low_rating_model(examples: DataFrame):
         VectorAssembler(inputCols=["wait_minutes", "duration", "distance", "speed", "items",
                                    "courier_low_rate", "hour_vec", "weekday_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
-    model = pipeline.fit(features.where(~_held_out()))
+    model = _fit(pipeline, features.where(~_held_out()))
     scored = model.transform(features).withColumn("p_low", vector_to_array("probability")[1])
     # Flag the riskiest orders: those at or above the training base rate of low ratings.
     flagged = scored.withColumn("likely_low", F.col("p_low") >= F.col("train_rate"))
@@ -168,7 +178,7 @@ def segment_customers(features: DataFrame, k: int = 5, seed: int = 7):
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40),
     ])
-    model = pipeline.fit(prepared)
+    model = _fit(pipeline, prepared)
     segments = model.transform(prepared).select(
         "customer_id", "segment", "orders", "items", "recency_days",
         F.round("avg_items", 4).alias("avg_items"), F.round("modified_share", 4).alias("modified_share"),

@@ -65,12 +65,14 @@ def revenue_with_extras(rows: DataFrame, deliveries: DataFrame, pizza_toppings:
         value = price_of("pizza_id", prices, default) + F.when(
             F.col("extras").isNotNull(), extra_fee(F.col("extras"), fee, overrides)).otherwise(0)
         return _legacy_kept(rows, deliveries, value).agg(F.sum("v").cast("bigint").alias("updated_money"))
+    # Fees depend only on the extras text: count items per (product, text) first.
     names = F.col("names")
     fees = F.aggregate(known_ids(id_list("extras"), names), F.lit(0),
                        lambda acc, i: acc + extra_fee(i, fee, overrides))
     value = item_price(prices, default) + F.coalesce(fees, F.lit(0))
-    return (delivered_items(rows, deliveries).crossJoin(topping_names(pizza_toppings))
-            .agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("updated_money")))
+    groups = delivered_items(rows, deliveries).groupBy("pizza_id", "extras").agg(F.count(F.lit(1)).alias("_n"))
+    return (groups.crossJoin(topping_names(pizza_toppings))
+            .agg(F.coalesce(F.sum(value * F.col("_n")), F.lit(0)).cast("bigint").alias("updated_money")))
 
 
 def ratings_rows(ratings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import id_list, missing_to_null, strip_units
+from ordermill.operators.joins import join_on_values
 
 CHECKS = [
     ("customer_orders", "missing_marker"),
@@ -39,6 +40,13 @@ def _has_unknown_id(col: str) -> F.Column:
     return F.coalesce(unknown, F.lit(False))
 
 
+def _text_flags(customer_orders: DataFrame, col: str, toppings: DataFrame) -> DataFrame:
+    """The list checks of ``col``, evaluated once per distinct list text."""
+    texts = customer_orders.select(col).distinct().crossJoin(toppings)
+    return texts.select(col, _is_marker(col).alias(f"_{col}_marker"), _has_bad_element(col).alias(f"_{col}_bad"),
+                        _has_unknown_id(col).alias(f"_{col}_unknown"))
+
+
 def _unparsed(col: str) -> F.Column:
     text = F.col(col)
     return text.isNotNull() & (text != "null") & strip_units(text).isNull()
@@ -46,7 +54,7 @@ def _unparsed(col: str) -> F.Column:
 
 def _failures(df: DataFrame, table: str, checks: dict[str, F.Column]) -> DataFrame:
     """One row per (failing row, check), the row as JSON text."""
-    row = F.to_json(F.struct(*[F.col(c) for c in df.columns if not c.startswith("_")]))
+    row = F.to_json(F.struct(*[df[c] for c in df.columns if not c.startswith("_")]))
     tagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
     return (df.select(row.alias("row"), F.explode(F.filter(tagged, lambda t: t.isNotNull())).alias("check_name"))
             .select(F.lit(table).alias("table_name"), "check_name", "row"))
@@ -57,11 +65,14 @@ def quarantine_rows(customer_orders: DataFrame, runner_orders: DataFrame, rating
     """(table_name, check_name, row): every failing row once per failed check."""
     toppings = pizza_toppings.agg(F.collect_set("topping_id").alias("_toppings"))
     products = pizza_names.agg(F.collect_set("pizza_id").alias("_products"))
-    orders = customer_orders.crossJoin(toppings).crossJoin(products)
+    orders = join_on_values(customer_orders, _text_flags(customer_orders, "exclusions", toppings), ["exclusions"], "left")
+    orders = join_on_values(orders, _text_flags(customer_orders, "extras", toppings), ["extras"], "left")
+    orders = orders.crossJoin(products)
+    either = lambda flag: F.col(f"_exclusions_{flag}") | F.col(f"_extras_{flag}")
     order_checks = {
-        "missing_marker": _is_marker("exclusions") | _is_marker("extras"),
-        "bad_list_element": _has_bad_element("exclusions") | _has_bad_element("extras"),
-        "unknown_topping": _has_unknown_id("exclusions") | _has_unknown_id("extras"),
+        "missing_marker": either("marker"),
+        "bad_list_element": either("bad"),
+        "unknown_topping": either("unknown"),
         "unknown_product": F.col("pizza_id").isNull() | ~F.array_contains(F.col("_products"), F.col("pizza_id")),
     }
     courier_checks = {

@@ -12,6 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.schemas import FEEDS, schema_of
 
+# Key each row feed is spread on when it arrives in too few splits; order
+# feeds use the order id, which later joins and groupings reuse.
+SPREAD_KEYS = {
+    "customer_orders": ["order_id"],
+    "runner_orders": ["order_id"],
+    "ratings": ["order_id"],
+    "purchases": ["customer_id", "order_date", "product_id"],
+    "members": ["customer_id"],
+    "runners": ["runner_id"],
+}
+SPREAD_CONF = "ordermill.feeds.spread"
+
 
 def feed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -27,7 +39,23 @@ class Feeds:
     def read(self, name: str) -> DataFrame:
         if name not in FEEDS:
             raise KeyError(f"unknown feed {name!r}")
-        return self.spark.read.schema(schema_of(name)).parquet(feed_path(self.folder, name))
+        df = self.spark.read.schema(schema_of(name)).parquet(feed_path(self.folder, name))
+        return self._spread(df, name)
+
+    def _spread(self, df: DataFrame, name: str) -> DataFrame:
+        """Hash-partition a row feed that scans into fewer partitions than the session has cores.
+
+        A feed stored as a few unsplittable files (one Parquet row group
+        each) would otherwise run all scan-side work in a few tasks. Large
+        feeds scan into many splits and are returned unchanged.
+        """
+        keys = SPREAD_KEYS.get(name)
+        if not keys or self.spark.conf.get(SPREAD_CONF, "true") != "true":
+            return df
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= cores:
+            return df
+        return df.repartition(cores, *keys)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:

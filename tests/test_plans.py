@@ -33,6 +33,7 @@ def test_legacy_fan_out_joins_see_one_row_per_order(spark, data_root):
 
 
 def test_scan_prunes_columns(spark, data_root):
-    df = deliveries.volume_by_hour(spark, f"{data_root}/sf0.001")
-    text = plan(df)
-    assert "ReadSchema: struct<order_time:timestamp_ntz>" in text
+    text = plan(deliveries.volume_by_hour(spark, f"{data_root}/sf0.001"))
+    schema = text.split("ReadSchema: struct<")[1].split(">")[0]
+    # order_time, plus order_id when the small feed is spread on it.
+    assert {c.split(":")[0] for c in schema.split(",")} <= {"order_time", "order_id"}
