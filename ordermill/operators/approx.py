@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.facts import is_delivered
+from ordermill.operators.joins import broadcast_if_small
 
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
@@ -26,7 +27,10 @@ def approx_daily_customers(items: DataFrame, lg_k: int = HLL_LG_K, exact_below:
         F.to_date("order_time").alias("order_date"), "customer_id")
     estimates = daily.groupBy("order_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("estimate"))
-    small_days = estimates.where(F.col("estimate") <= exact_below).select("order_date")
+    # One row per day: kept in memory so that the size check and the two
+    # joins below do not recompute the sketches.
+    estimates = estimates.cache()
+    small_days = broadcast_if_small(estimates.where(F.col("estimate") <= exact_below).select("order_date"))
     exact = (daily.join(small_days, "order_date", "left_semi")
              .groupBy("order_date").agg(F.count_distinct("customer_id").alias("exact")))
     return (estimates.join(exact, "order_date", "left")

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import broadcast_if_small
+
 
 def purchase_lines(purchases: DataFrame) -> DataFrame:
     """(customer_id, order_date, product_id, n): identical purchases counted, not dropped."""
@@ -148,10 +150,12 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, cuto
 
 def _flagged(purchases: DataFrame, menu: DataFrame, members: DataFrame, join_day_counts: bool,
              members_only: bool) -> DataFrame:
-    # Row-level output: purchases are joined as rows. A hot member is a skewed
-    # join key; AQE's skew-join handling splits that partition at runtime.
+    # Row-level output: purchases are joined as rows. Join dates (one row per
+    # member) are broadcast when their count allows; beyond that the join
+    # shuffles and AQE's skew-join handling splits a hot member's partition.
     priced = purchases.join(menu, "product_id")
-    joined = priced.join(first_join_dates(members), "customer_id", "inner" if members_only else "left")
+    joined = priced.join(broadcast_if_small(first_join_dates(members)), "customer_id",
+                         "inner" if members_only else "left")
     after = (F.col("order_date") >= F.col("join_date")) if join_day_counts else (F.col("order_date") > F.col("join_date"))
     member = F.when(F.col("join_date").isNotNull() & after, F.lit("Y")).otherwise(F.lit("N"))
     return joined.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
