@@ -178,3 +178,21 @@ def courier_scorecard(runners: DataFrame, deliveries: DataFrame, items: DataFram
                     F.coalesce("delivered", F.lit(0)).cast("bigint").alias("delivered"),
                     ratio_half_up(F.col("delivered") * 100, F.col("assigned"), 2).alias("success_pct"),
                     "avg_pickup_minutes", "avg_speed_kmh", "avg_rating"))
+
+
+def courier_weekly_trend(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per courier and week of pickup (weeks start on Monday): delivered orders, mean
+    pickup minutes (2 places) and mean km/h over rows with a positive duration (1 place).
+
+    Over distinct delivered courier rows of known orders with a pickup time;
+    minutes run from the order's first order time.
+    """
+    rows = deliveries.where(is_delivered() & F.col("pickup_time").isNotNull()).distinct()
+    firsts = order_sizes(items).select("order_id", "first_order_time")
+    kmh = F.when(F.col("duration") > 0, F.col("distance") * 60 / F.col("duration"))
+    return (rows.join(firsts, "order_id")
+            .withColumn("minutes", minutes_between("first_order_time", "pickup_time"))
+            .groupBy("runner_id", F.to_date(F.date_trunc("week", "pickup_time")).alias("week_start"))
+            .agg(F.count_distinct("order_id").alias("delivered_orders"),
+                 ratio_half_up(F.sum("minutes"), F.count(F.lit(1)), 2).alias("avg_pickup_minutes"),
+                 F.round(F.avg(kmh), 1).cast("double").alias("avg_speed_kmh")))

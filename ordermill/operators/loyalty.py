@@ -223,3 +223,38 @@ def customer_profiles(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                     "join_date",
                     F.coalesce("first_items", empty).alias("first_items"),
                     F.coalesce("favourite_items", empty).alias("favourite_items")))
+
+
+def menu_monthly_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per calendar month and menu product: items sold, revenue and distinct buyers.
+
+    Items and revenue come from purchase lines; buyers are counted from
+    distinct (month, product, customer) triples, a partial aggregation that
+    keeps a hot customer to one row per month and product.
+    """
+    lines = priced_lines(purchases, menu).withColumn("month", F.trunc("order_date", "month"))
+    return (lines.groupBy("month", "product_id", "product_name").agg(
+        F.sum("n").alias("items"),
+        F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("revenue"),
+        F.count_distinct("customer_id").alias("buyers")))
+
+
+def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per month of joining: members, and how many bought and how much they spent in the
+    ``window_days`` days before joining and in the ``window_days`` days from the join day.
+    """
+    daily = (priced_lines(purchases, menu).groupBy("customer_id", "order_date")
+             .agg(F.sum(F.col("price") * F.col("n")).alias("spend")))
+    joined = first_join_dates(members)
+    day, start = F.col("order_date"), F.col("join_date")
+    before = (day >= F.date_sub(start, window_days)) & (day < start)
+    after = (day >= start) & (day < F.date_add(start, window_days))
+    per_member = (joined.join(daily, "customer_id", "left").groupBy("customer_id", "join_date").agg(
+        F.sum(F.when(before, F.col("spend"))).alias("spend_before"),
+        F.sum(F.when(after, F.col("spend"))).alias("spend_after")))
+    return (per_member.groupBy(F.trunc("join_date", "month").alias("join_month")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("spend_before").alias("active_before"),
+        F.count("spend_after").alias("active_after"),
+        F.coalesce(F.sum("spend_before"), F.lit(0)).cast("decimal(22,2)").alias("spend_before"),
+        F.coalesce(F.sum("spend_after"), F.lit(0)).cast("decimal(22,2)").alias("spend_after")))

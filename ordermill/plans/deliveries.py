@@ -284,3 +284,8 @@ def net_profit_legacy(spark, folder):
 def net_profit(spark, folder):
     d = _in(spark, folder)
     return pricing.net_profit(d.items, d.deliveries)
+
+
+def courier_weekly_trend(spark, folder):
+    d = _in(spark, folder)
+    return couriers.courier_weekly_trend(d.items, d.deliveries)

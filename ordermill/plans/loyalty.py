@@ -87,3 +87,13 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     profiles = loyalty.customer_profiles(f.purchases, f.menu, f.members)
     return TableStore.for_session(spark).replace(profiles, "customer_profiles")
+
+
+def menu_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return loyalty.menu_monthly_sales(f.purchases, f.menu)
+
+
+def member_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return loyalty.member_conversion(f.purchases, f.menu, f.members)

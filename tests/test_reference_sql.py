@@ -15,6 +15,7 @@ TOLERANCES = {
     "delivery_report": {8: 0.1001},
     "delivery_report_legacy": {8: 0.1001},
     "courier_scorecard": {6: 0.1001},
+    "courier_weekly_trend": {4: 0.1001},
     "delivery_speed": {3: 0.0101},
 }
 
