@@ -156,7 +156,8 @@ def _flagged(purchases: DataFrame, menu: DataFrame, members: DataFrame, join_day
     priced = purchases.join(menu, "product_id")
     joined = priced.join(broadcast_if_small(first_join_dates(members)), "customer_id",
                          "inner" if members_only else "left")
-    after = (F.col("order_date") >= F.col("join_date")) if join_day_counts else (F.col("order_date") > F.col("join_date"))
+    day, joined_on = F.col("order_date"), F.col("join_date")
+    after = (day >= joined_on) if join_day_counts else (day > joined_on)
     member = F.when(F.col("join_date").isNotNull() & after, F.lit("Y")).otherwise(F.lit("N"))
     return joined.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 

@@ -65,8 +65,9 @@ def quarantine_rows(customer_orders: DataFrame, runner_orders: DataFrame, rating
     """(table_name, check_name, row): every failing row once per failed check."""
     toppings = pizza_toppings.agg(F.collect_set("topping_id").alias("_toppings"))
     products = pizza_names.agg(F.collect_set("pizza_id").alias("_products"))
-    orders = join_on_values(customer_orders, _text_flags(customer_orders, "exclusions", toppings), ["exclusions"], "left")
-    orders = join_on_values(orders, _text_flags(customer_orders, "extras", toppings), ["extras"], "left")
+    orders = customer_orders
+    for col in ("exclusions", "extras"):
+        orders = join_on_values(orders, _text_flags(customer_orders, col, toppings), [col], "left")
     orders = orders.crossJoin(products)
     either = lambda flag: F.col(f"_exclusions_{flag}") | F.col(f"_extras_{flag}")
     order_checks = {

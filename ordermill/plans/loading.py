@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from ordermill.operators.pricing import ratings_rows
 from ordermill.plans.inputs import DeliveryInputs
 from ordermill.sources import Feeds, TableStore
 from ordermill.sources.feeds import feed_path
+from ordermill.sources.store import file_fingerprint, folder_key
 from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS
 
 
@@ -65,21 +64,21 @@ def explode_recipes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the submitted ratings to the ratings table and return the table.
+    """Append the submitted ratings to the folder's ratings table and return the table.
 
-    The table is partitioned by load: each feed file set has a stable load id,
-    and its rows replace that load's partition only (dynamic partition
+    The table (one per source folder) is partitioned by load: a load is
+    identified by the feed files' names, sizes and modification times, and
+    its rows replace that load's partition only (dynamic partition
     overwrite). A load that stopped half way and is run again therefore
-    leaves each feed row in the table exactly once, and other loads are
-    untouched.
+    leaves each feed row in the table exactly once; a new delivery of the
+    feed appends a new load.
     """
-    store = TableStore.for_session(spark)
-    source = feed_path(folder, "ratings")
-    load_id = hashlib.sha1(source.encode()).hexdigest()[:16]
+    table = TableStore.for_session(spark).path(f"ratings-{folder_key(folder)}")
+    load_id = file_fingerprint(spark, feed_path(folder, "ratings"))
     rows = ratings_rows(Feeds(spark, folder).ratings).withColumn("load_id", F.lit(load_id))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(store.path("ratings")))
-    return (spark.read.schema("order_id BIGINT, rating INT, load_id STRING").parquet(store.path("ratings"))
+     .partitionBy("load_id").parquet(table))
+    return (spark.read.schema("order_id BIGINT, rating INT, load_id STRING").parquet(table)
             .select("order_id", "rating"))
 
 
@@ -93,13 +92,14 @@ def validate_delivery_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the cleaned courier feed into the one-row-per-order deliveries table.
+    """Upsert the cleaned courier feed into the folder's one-row-per-order deliveries table.
 
     The merged table is committed as a new version, so readers never see a
     half-written table and a failed run leaves the previous version current.
     """
     store = TableStore.for_session(spark)
+    name = f"deliveries_by_order-{folder_key(folder)}"
     incoming = DeliveryInputs(spark, folder).deliveries
-    current = store.read_latest("deliveries_by_order")
+    current = store.read_latest(name)
     combined = incoming if current is None else current.unionByName(incoming)
-    return store.commit_version(cleaning.one_row_per_order(combined), "deliveries_by_order")
+    return store.commit_version(cleaning.one_row_per_order(combined), name)

@@ -78,7 +78,8 @@ def clean_items_stream(items: DataFrame) -> DataFrame:
                         missing_to_null("extras").alias("extras"), "order_time")
 
 
-def stream_clean_order_items(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None) -> DataFrame:
+def stream_clean_order_items(spark: SparkSession, folder: str, trigger_once: bool = True,
+                             checkpoint: str | None = None) -> DataFrame:
     """Append cleaned ordered items to the streamed items table.
 
     Every source row is written once; late rows are ordinary rows, since the
@@ -106,7 +107,8 @@ def _latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataF
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None,
+def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool = True,
+                          checkpoint: str | None = None,
                           rate: int = 10, bonus_ids=(1,), multiplier: int = 2) -> DataFrame:
     """Running loyalty points per customer, upserted as purchases arrive.
 
@@ -128,7 +130,8 @@ def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool =
     return _latest_per_key(spark.read.parquet(log), ["customer_id"], ["total_points"])
 
 
-def stream_runner_success_rate(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None) -> DataFrame:
+def stream_runner_success_rate(spark: SparkSession, folder: str, trigger_once: bool = True,
+                               checkpoint: str | None = None) -> DataFrame:
     """Running assigned and delivered counts per courier from the courier feed."""
     tables = stream_tables(spark, folder, "runner_success")
     rows = feed_stream(spark, folder, "runner_orders")
@@ -188,7 +191,8 @@ def _hourly_writer(tables: str):
     return write
 
 
-def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None) -> DataFrame:
+def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool = True,
+                          checkpoint: str | None = None) -> DataFrame:
     """Items and distinct orders per calendar hour, maintained as order files arrive."""
     tables = stream_tables(spark, folder, "volume_by_hour")
     writer = feed_stream(spark, folder, "customer_orders").writeStream.foreachBatch(_hourly_writer(tables))

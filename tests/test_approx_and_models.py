@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import approx, cleaning, models
+from ordermill.operators import approx, cleaning
 from ordermill.plans import analytics
 from ordermill.sources import Feeds
 

@@ -25,7 +25,8 @@ def test_id_list_odd_text(spark):
 
 
 def test_strip_units(spark):
-    rows = [("20km",), ("23.4 km",), ("3.1Km ",), ("unknown",), ("null",), ("25mins",), ("12 MINS",), ("0",), ("23.456",), (None,)]
+    rows = [("20km",), ("23.4 km",), ("3.1Km ",), ("unknown",), ("null",), ("25mins",), ("12 MINS",), ("0",),
+            ("23.456",), (None,)]
     got = _one(spark, strip_units("s"), rows, "s string")
     assert got == [Decimal("20.00"), Decimal("23.40"), Decimal("3.10"), None, None, Decimal("25.00"),
                    Decimal("12.00"), Decimal("0.00"), Decimal("23.46"), None]
