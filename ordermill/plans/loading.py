@@ -10,7 +10,8 @@ from ordermill.operators.pricing import ratings_rows
 from ordermill.plans.inputs import DeliveryInputs
 from ordermill.sources import Feeds, TableStore
 from ordermill.sources.feeds import feed_path
-from ordermill.sources.store import file_fingerprint, folder_key
+from ordermill.sources.schemas import schema_of
+from ordermill.sources.store import folder_key
 from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS
 
 
@@ -66,16 +67,18 @@ def explode_recipes(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Append the submitted ratings to the folder's ratings table and return the table.
 
-    The table (one per source folder) is partitioned by load: a load is
-    identified by the feed files' names, sizes and modification times, and
-    its rows replace that load's partition only (dynamic partition
-    overwrite). A load that stopped half way and is run again therefore
-    leaves each feed row in the table exactly once; a new delivery of the
-    feed appends a new load.
+    The table (one per source folder) is partitioned by load, one load per
+    feed file, identified by the file's path, size and modification time
+    (Spark's ``_metadata`` columns). A run replaces the partitions of the
+    files it reads and no others (dynamic partition overwrite): a run that
+    stopped half way and is run again leaves each feed row in the table
+    exactly once, and a new file in the feed appends only its own rows.
     """
     table = TableStore.for_session(spark).path(f"ratings-{folder_key(folder)}")
-    load_id = file_fingerprint(spark, feed_path(folder, "ratings"))
-    rows = ratings_rows(Feeds(spark, folder).ratings).withColumn("load_id", F.lit(load_id))
+    source = spark.read.schema(schema_of("ratings")).parquet(feed_path(folder, "ratings"))
+    file_id = F.concat_ws("|", F.col("_metadata.file_path"), F.col("_metadata.file_size").cast("string"),
+                          F.col("_metadata.file_modification_time").cast("string"))
+    rows = source.select(*ratings_rows(source).columns, F.substring(F.sha2(file_id, 256), 1, 16).alias("load_id"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(table))
     return (spark.read.schema("order_id BIGINT, rating INT, load_id STRING").parquet(table)

@@ -26,20 +26,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def file_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of the names, sizes and modification times of the files under ``path``.
-
-    Identifies one delivery of a feed: the same files give the same digest.
-    """
-    fs, jpath = _hadoop_fs(spark, path)
-    entries = []
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        status = it.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
-
-
 def folder_key(folder: str) -> str:
     """Short digest naming the tables a stateful job keeps for one source folder."""
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]

@@ -37,3 +37,15 @@ def test_quarantine_holds_failing_rows(spark, data_root, fresh_store):
     assert len(counts) == 9
     quarantine = spark.read.parquet(str(fresh_store / "tables" / "quarantine"))
     assert quarantine.count() == sum(counts.values())
+
+
+def test_ratings_new_file_appends_only_its_rows(spark, data_root, tmp_path, fresh_store):
+    feed = tmp_path / "feed" / "ratings.parquet"
+    source = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet")
+    first, second = source.randomSplit([1.0, 1.0], seed=5)
+    first.write.parquet(str(feed))
+    assert loading.ratings_table(spark, str(tmp_path / "feed")).count() == first.count()
+    assert loading.ratings_table(spark, str(tmp_path / "feed")).count() == first.count()
+    second.write.mode("append").parquet(str(feed))
+    table = loading.ratings_table(spark, str(tmp_path / "feed"))
+    assert rows_differ(table.collect(), source.collect()) is None
