@@ -19,6 +19,7 @@ overrides the default location ``<spark.checkpoint.dir>/streams/<job>``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import missing_to_null, ratio_half_up
 from ordermill.operators.cleaning import ITEM_COLUMNS
 from ordermill.sources import Feeds, TableStore, checkpoint_root
+from ordermill.sources.store import path_exists
 from ordermill.sources.schemas import schema_of
 
 FILES_PER_TRIGGER = 16
@@ -54,9 +56,24 @@ def stream_tables(spark: SparkSession, folder: str, job: str) -> str:
     return TableStore.for_session(spark).path(f"streams/{job}-{_digest(folder.rstrip('/'))}")
 
 
+def _sink_identity(spark: SparkSession, tables: str) -> str:
+    """A random id stored in the sink folder when it is first used.
+
+    The default checkpoint is named after it: if the sink's tables are
+    removed, the next run starts a new checkpoint and reprocesses the feed
+    instead of resuming into an empty sink.
+    """
+    marker = f"{tables}/_stream_id"
+    if path_exists(spark, marker):
+        return spark.read.text(marker).first()[0]
+    ident = uuid.uuid4().hex[:12]
+    spark.createDataFrame([(ident,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
+    return ident
+
+
 def _checkpoint(spark: SparkSession, tables: str, job: str) -> str:
-    # Keyed by the sink location too, so a checkpoint never outlives its sink.
-    return f"{checkpoint_root(spark)}/streams/{job}-{_digest(tables)}"
+    # Keyed by the sink location and identity, so a checkpoint never outlives its sink.
+    return f"{checkpoint_root(spark)}/streams/{job}-{_digest(tables)}-{_sink_identity(spark, tables)}"
 
 
 def _run(writer, spark: SparkSession, tables: str, job: str, trigger_once: bool,

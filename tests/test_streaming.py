@@ -67,3 +67,14 @@ def test_stream_hourly_volume_with_late_rows(spark, landing, tmp_path, fresh_sto
                 .groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("items"), F.count_distinct("order_id").alias("orders")))
     assert rows_differ(result.collect(), expected.collect()) is None
+
+
+def test_removed_sink_is_rebuilt_from_the_feed(spark, data_root, fresh_store):
+    import shutil
+
+    folder = f"{data_root}/sf0.001"
+    expected = Feeds(spark, folder).customer_orders.count()
+    assert streams.stream_clean_order_items(spark, folder).count() == expected
+    # The test removes the tables it made; the default checkpoint stays behind.
+    shutil.rmtree(fresh_store / "tables")
+    assert streams.stream_clean_order_items(spark, folder).count() == expected
