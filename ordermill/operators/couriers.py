@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import mean_half_up, minutes_between, ratio_half_up, sunday_week
 from ordermill.operators.facts import (
+    by_order,
     is_delivered,
     courier_rows_per_order,
     order_customers,
@@ -36,7 +37,7 @@ def signups_by_period(runners: DataFrame, anchor: str = "2021-01-01") -> DataFra
 
 def _pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct courier rows with a pickup, each with minutes from the order's first item."""
-    rows = deliveries.where(F.col("pickup_time").isNotNull()).distinct()
+    rows = by_order(deliveries.where(F.col("pickup_time").isNotNull())).distinct()
     firsts = order_sizes(items).select("order_id", "first_order_time")
     return (rows.join(firsts, "order_id")
             .withColumn("minutes", minutes_between("first_order_time", "pickup_time")))
@@ -52,8 +53,8 @@ def avg_pickup_minutes(items: DataFrame, deliveries: DataFrame, as_written: bool
         per_row = _pickup_minutes_per_order(items, deliveries)
         return (per_row.groupBy("runner_id")
                 .agg(ratio_half_up(F.sum("minutes"), F.count(F.lit(1)), 2).alias("avg_arrive_time_to_hq")))
-    pairs = items.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("c"))
-    pickups = (deliveries.where(F.col("pickup_time").isNotNull())
+    pairs = by_order(items).groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("c"))
+    pickups = (by_order(deliveries.where(F.col("pickup_time").isNotNull()))
                .groupBy("order_id", "runner_id", "pickup_time").agg(F.count(F.lit(1)).alias("k")))
     weight = F.col("c") * F.col("k")
     return (pairs.join(pickups, "order_id")
@@ -109,11 +110,11 @@ def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame, as_writte
     courier row of its order, NULL when none of them has a distance.
     """
     if not as_written:
-        rows = deliveries.where(F.col("distance").isNotNull()).distinct()
+        rows = by_order(deliveries.where(F.col("distance").isNotNull())).distinct()
         per_customer = rows.join(order_customers(items), "order_id").groupBy("customer_id")
         return per_customer.agg(
             mean_half_up(F.sum("distance"), F.count(F.lit(1)), 2, KM_SCALE).alias("avg_distance"))
-    pairs = items.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("c"))
+    pairs = by_order(items).groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("c"))
     couriers = courier_rows_per_order(deliveries).select("order_id", "km", "km_rows")
     joined = pairs.join(couriers, "order_id")
     return joined.groupBy("customer_id").agg(
@@ -133,7 +134,7 @@ def _speed_m_per_s() -> F.Column:
 
 def delivery_speed(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean speed (m/s, 2 places) per delivery with a distance, for each customer of its order."""
-    rows = deliveries.where(F.col("distance").isNotNull()).distinct()
+    rows = by_order(deliveries.where(F.col("distance").isNotNull())).distinct()
     speeds = rows.groupBy("order_id", "runner_id").agg(F.avg(_speed_m_per_s()).alias("speed"))
     return (speeds.join(order_customers(items), "order_id")
             .select("customer_id", "runner_id", "order_id",
@@ -187,7 +188,7 @@ def courier_weekly_trend(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     Over distinct delivered courier rows of known orders with a pickup time;
     minutes run from the order's first order time.
     """
-    rows = deliveries.where(is_delivered() & F.col("pickup_time").isNotNull()).distinct()
+    rows = by_order(deliveries.where(is_delivered() & F.col("pickup_time").isNotNull())).distinct()
     firsts = order_sizes(items).select("order_id", "first_order_time")
     kmh = F.when(F.col("duration") > 0, F.col("distance") * 60 / F.col("duration"))
     return (rows.join(firsts, "order_id")

@@ -18,6 +18,17 @@ def is_delivered() -> F.Column:
     return F.col("cancellation").isNull()
 
 
+def by_order(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by order id.
+
+    Aggregates keyed by (order_id, ...) and joins on order_id all accept this
+    partitioning, so a report that groups both sides per order and then
+    joins them shuffles each side once instead of twice. Repeated calls on
+    the same lineage collapse into one exchange.
+    """
+    return df.repartition("order_id")
+
+
 def delivered_items(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Items of orders with at least one courier row whose cancellation is NULL.
 
@@ -60,4 +71,4 @@ def order_sizes(items: DataFrame) -> DataFrame:
 
 def order_customers(customer_orders: DataFrame) -> DataFrame:
     """Distinct (order_id, customer_id): the customer or customers of each order."""
-    return customer_orders.select("order_id", "customer_id").distinct()
+    return by_order(customer_orders.select("order_id", "customer_id")).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import id_list, known_ids, sort_names
 from ordermill.operators.facts import delivered_items
-from ordermill.operators.joins import join_on_values
+from ordermill.operators.joins import join_on_values, with_scalars
 
 # An item's texts depend only on its product and its two list texts, and
 # few distinct combinations exist; per-item text is computed once per
@@ -130,7 +130,7 @@ def item_descriptions(items: DataFrame, pizza_names: DataFrame, pizza_toppings:
                     F.when(F.size(xs) > 0, F.concat(F.lit(" - Exclude "), _joined_names(xs))).otherwise(""),
                     F.when(F.size(es) > 0, F.concat(F.lit(" - Extra "), _joined_names(es))).otherwise(""))
     texts = (items.select(*COMBINATION).distinct().join(pizza_names, "pizza_id")
-             .crossJoin(topping_names(pizza_toppings))
+             .transform(with_scalars, topping_names(pizza_toppings))
              .select(*COMBINATION, text.alias("order_description")))
     return (join_on_values(items, texts, COMBINATION)
             .select("record_id", "order_id", "customer_id", "pizza_id", "order_description"))
@@ -173,7 +173,7 @@ def ingredient_lists(items: DataFrame, recipe: DataFrame, pizza_names: DataFrame
     names = F.col("names")
     base = (items.select(*COMBINATION).distinct().join(pizza_names, "pizza_id")
             .join(product_recipes(recipe, pizza_toppings), "pizza_id", "left" if not as_written else "inner")
-            .crossJoin(topping_names(pizza_toppings)))
+            .transform(with_scalars, topping_names(pizza_toppings)))
     if as_written:
         excluded = _present(id_list("exclusions"))
         extra = _present(id_list("extras"))
@@ -227,7 +227,7 @@ def delivered_ingredient_usage(items: DataFrame, deliveries: DataFrame, recipe:
     combos = (delivered_items(items, deliveries)
               .groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("n")))
     quantities = (combos.join(product_recipes(recipe, pizza_toppings), "pizza_id", "left")
-                  .crossJoin(topping_names(pizza_toppings))
+                  .transform(with_scalars, topping_names(pizza_toppings))
                   .select("n", F.explode(_quantities()).alias("t"))
                   .select("n", F.col("t.id").alias("topping_id"), F.col("t.q").alias("q")))
     return (quantities.join(pizza_toppings, "topping_id").groupBy("topping_name")

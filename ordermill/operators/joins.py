@@ -18,6 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of ``scalars``, a global aggregate, to every row of ``df``.
+
+    A global aggregate has exactly one row, so broadcasting it is bounded;
+    the join is a nested loop over that single row, never a Cartesian
+    product, whatever the session's broadcast threshold.
+    """
+    return df.crossJoin(F.broadcast(scalars))
+
+
 def join_on_values(rows: DataFrame, per_value: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``per_value`` (one row per distinct key combination) back to ``rows``.
 

@@ -1,11 +1,15 @@
 """Loyalty-programme reports over purchases, the menu and member enrolments.
 
 Customer ids are compared exactly as stored ('CU1', 'cu1' and 'CU1 ' are three
-customers). One customer may hold a large share of all purchases, so every
-per-customer report first collapses purchases into *purchase lines* - one row
-per (customer, day, product) with a count - using a partial aggregation that
-runs before any shuffle. Per-customer work after that is bounded by days x
-products, whatever the skew.
+customers). One customer may hold a large share of all purchases:
+
+* sums and counts per customer are plain aggregations, whose map-side
+  partial aggregation reduces a hot customer to one row per task before
+  the shuffle;
+* reports that join purchases to members, or rank within a customer, first
+  collapse purchases into *purchase lines* - one row per (customer, day,
+  product) with a count - so per-customer work is bounded by days x
+  products, whatever the skew.
 """
 
 from __future__ import annotations
@@ -24,6 +28,15 @@ def purchase_lines(purchases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def priced(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Purchases with menu name and price; products not on the menu drop out.
+
+    The menu is a dimension table: Catalyst broadcasts it when its size is
+    under the broadcast threshold and falls back to a shuffle join otherwise.
+    """
+    return purchases.join(menu, "product_id")
+
+
 def priced_lines(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchase lines with menu name and price; products not on the menu drop out.
 
@@ -40,8 +53,8 @@ def first_join_dates(members: DataFrame) -> DataFrame:
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Total spent per customer at menu prices."""
-    return (priced_lines(purchases, menu).groupBy("customer_id")
-            .agg(F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("total_sales")))
+    return (priced(purchases, menu).groupBy("customer_id")
+            .agg(F.sum("price").cast("decimal(22,2)").alias("total_sales")))
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
@@ -56,15 +69,16 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     Customers who started later are absent; see ``first_purchase_by_customer``
     for each customer's own first day.
     """
-    lines = priced_lines(purchases, menu)
-    first_day = lines.select(F.min("order_date")).scalar()
-    return (lines.where(F.col("order_date") == first_day)
+    rows = priced(purchases, menu)
+    first_day = rows.select(F.min("order_date")).scalar()
+    return (rows.where(F.col("order_date") == first_day)
             .select("customer_id", "product_name").distinct())
 
 
 def first_purchase_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Products each customer bought on their own first purchase day."""
-    days = priced_lines(purchases, menu).select("customer_id", "order_date", "product_name").distinct()
+    # Distinct (customer, day, name) first: the window then sees days x names per customer.
+    days = priced(purchases, menu).select("customer_id", "order_date", "product_name").distinct()
     first = F.rank().over(Window.partitionBy("customer_id").orderBy("order_date"))
     return (days.withColumn("_r", first).where(F.col("_r") == 1)
             .select("customer_id", "product_name"))
@@ -72,14 +86,14 @@ def first_purchase_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFra
 
 def product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """(customer_id, product_name, order_count); products sharing a name count together."""
-    return (priced_lines(purchases, menu).groupBy("customer_id", "product_name")
-            .agg(F.sum("n").alias("order_count")))
+    return (priced(purchases, menu).groupBy("customer_id", "product_name")
+            .agg(F.count(F.lit(1)).alias("order_count")))
 
 
 def top_product(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` most purchased names overall, ties by name in binary order."""
-    counts = (priced_lines(purchases, menu).groupBy("product_name")
-              .agg(F.sum("n").alias("times_purchased")))
+    counts = (priced(purchases, menu).groupBy("product_name")
+              .agg(F.count(F.lit(1)).alias("times_purchased")))
     return (counts.orderBy(F.desc("times_purchased"), F.asc("product_name")).limit(k)
             .select(F.col("product_name").alias("most_purchased_item"), "times_purchased"))
 
@@ -92,7 +106,8 @@ def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def _member_lines(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    return priced_lines(purchases, menu).join(first_join_dates(members), "customer_id")
+    # Purchase lines bound the rows per member; join dates are broadcast when their count allows.
+    return priced_lines(purchases, menu).join(broadcast_if_small(first_join_dates(members)), "customer_id")
 
 
 def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -127,8 +142,8 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = 10,
                    bonus_ids: Iterable[int] = (1,), multiplier: int = 2) -> DataFrame:
     """Points per customer: ``rate`` per currency unit, times ``multiplier`` for bonus products."""
     factor = F.when(F.col("product_id").isin(*bonus_ids), F.lit(rate * multiplier)).otherwise(F.lit(rate))
-    return (priced_lines(purchases, menu).groupBy("customer_id")
-            .agg(F.sum(_points(F.col("price"), F.col("n"), factor)).cast("decimal(38,2)").alias("total_points")))
+    return (priced(purchases, menu).groupBy("customer_id")
+            .agg(F.sum(F.col("price") * factor).cast("decimal(38,2)").alias("total_points")))
 
 
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, cutoff: str = "2025-01-31",
@@ -229,14 +244,14 @@ def customer_profiles(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 def menu_monthly_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Per calendar month and menu product: items sold, revenue and distinct buyers.
 
-    Items and revenue come from purchase lines; buyers are counted from
-    distinct (month, product, customer) triples, a partial aggregation that
-    keeps a hot customer to one row per month and product.
+    Buyers are counted from distinct (month, product, customer) triples, a
+    partial aggregation that keeps a hot customer to one row per month and
+    product.
     """
-    lines = priced_lines(purchases, menu).withColumn("month", F.trunc("order_date", "month"))
-    return (lines.groupBy("month", "product_id", "product_name").agg(
-        F.sum("n").alias("items"),
-        F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("revenue"),
+    rows = priced(purchases, menu).withColumn("month", F.trunc("order_date", "month"))
+    return (rows.groupBy("month", "product_id", "product_name").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("price").cast("decimal(22,2)").alias("revenue"),
         F.count_distinct("customer_id").alias("buyers")))
 
 
@@ -244,8 +259,8 @@ def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     """Per month of joining: members, and how many bought and how much they spent in the
     ``window_days`` days before joining and in the ``window_days`` days from the join day.
     """
-    daily = (priced_lines(purchases, menu).groupBy("customer_id", "order_date")
-             .agg(F.sum(F.col("price") * F.col("n")).alias("spend")))
+    daily = (priced(purchases, menu).groupBy("customer_id", "order_date")
+             .agg(F.sum("price").alias("spend")))
     joined = first_join_dates(members)
     day, start = F.col("order_date"), F.col("join_date")
     before = (day >= F.date_sub(start, window_days)) & (day < start)

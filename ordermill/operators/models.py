@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import minutes_between
-from ordermill.operators.facts import is_delivered, order_sizes
+from ordermill.operators.facts import by_order, is_delivered, order_sizes
+from ordermill.operators.joins import with_scalars
 
 HOLDOUT_MODULUS = 10
 MIN_MINUTES = 1.0
@@ -43,14 +44,14 @@ def _courier_prior(train: DataFrame, label: str, name: str) -> DataFrame:
     """Smoothed per-courier mean of ``label`` over training rows only (target encoding)."""
     overall = train.agg(F.avg(label).alias("_g"))
     per = train.groupBy("runner_id").agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return per.crossJoin(overall).select(
+    return per.transform(with_scalars, overall).select(
         "runner_id", ((F.col("_s") + F.col("_g") * PRIOR_WEIGHT) / (F.col("_n") + PRIOR_WEIGHT)).alias(name))
 
 
 def duration_examples(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct delivered courier rows of known orders with a distance and a positive duration."""
-    rows = (deliveries.where(is_delivered() & F.col("distance").isNotNull() & (F.col("duration") > 0))
-            .distinct())
+    rows = by_order(deliveries.where(is_delivered() & F.col("distance").isNotNull() & (F.col("duration") > 0)))
+    rows = rows.distinct()
     return (rows.join(_order_context(items), "order_id")
             .select("order_id", "runner_id", F.col("distance").cast("double").alias("distance"),
                     "items", "hour", "weekday", F.col("duration").cast("double").alias("label")))
@@ -78,7 +79,7 @@ def fit_duration_model(examples: DataFrame):
     train = examples.where(~_held_out())
     prior = _courier_prior(train, "label", "courier_mean")
     overall = train.agg(F.avg("label").alias("train_mean"))
-    features = (examples.join(prior, "runner_id", "left").crossJoin(overall)
+    features = (examples.join(prior, "runner_id", "left").transform(with_scalars, overall)
                 .withColumn("courier_mean", F.coalesce("courier_mean", "train_mean")))
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
@@ -102,7 +103,7 @@ def rating_examples(items: DataFrame, deliveries: DataFrame, ratings: DataFrame)
     """Delivered, validly rated orders with features; label 1 for a lowest rating of 1 or 2."""
     valid = (ratings.where(F.col("rating").between(1, 5)).groupBy("order_id")
              .agg(F.min("rating").alias("rating")))
-    rows = deliveries.where(is_delivered() & F.col("pickup_time").isNotNull()).distinct()
+    rows = by_order(deliveries.where(is_delivered() & F.col("pickup_time").isNotNull())).distinct()
     speed = F.when(F.col("duration") > 0, F.col("distance") * 60 / F.col("duration"))
     return (rows.join(_order_context(items), "order_id").join(valid, "order_id")
             .select("order_id", "runner_id", "rating", "items", "hour", "weekday",
@@ -118,7 +119,7 @@ def fit_low_rating_model(examples: DataFrame):
     train = examples.where(~_held_out())
     prior = _courier_prior(train, "label", "courier_low_rate")
     overall = train.agg(F.avg("label").alias("train_rate"))
-    features = (examples.join(prior, "runner_id", "left").crossJoin(overall)
+    features = (examples.join(prior, "runner_id", "left").transform(with_scalars, overall)
                 .withColumn("courier_low_rate", F.coalesce("courier_low_rate", "train_rate")))
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
@@ -160,7 +161,7 @@ def customer_features(items: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
         F.sum("modified").alias("modified"), F.max("last_time").alias("last_time"),
         F.count("_d").alias("delivered_orders")))
-    return (per_customer.crossJoin(latest).select(
+    return (per_customer.transform(with_scalars, latest).select(
         "customer_id", "orders", "items",
         F.datediff(F.to_date("_end"), F.to_date("last_time")).alias("recency_days"),
         (F.col("items") / F.col("orders")).alias("avg_items"),

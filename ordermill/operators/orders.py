@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import price_of, weekday_name
-from ordermill.operators.facts import courier_rows_per_order, delivered_items, is_delivered
+from ordermill.operators.facts import by_order, courier_rows_per_order, delivered_items, is_delivered
 
 PRICES = {1: 12}
 DEFAULT_PRICE = 10
@@ -68,7 +68,7 @@ def changed_vs_unchanged(items: DataFrame, deliveries: DataFrame, as_written: bo
         return (delivered_items(items, deliveries).groupBy("customer_id").agg(
             F.count_if(_changed()).alias("change_in_pizza"),
             F.count_if(~_changed()).alias("no_change_in_pizza")))
-    per_order = items.groupBy("order_id", "customer_id").agg(
+    per_order = by_order(items).groupBy("order_id", "customer_id").agg(
         F.count_if(_changed()).alias("changed"), F.count_if(~_changed()).alias("unchanged"))
     couriers = courier_rows_per_order(deliveries).where(F.col("delivered_rows") > 0)
     return (per_order.join(couriers, "order_id").groupBy("customer_id").agg(
@@ -90,7 +90,7 @@ def both_modifiers(items: DataFrame, deliveries: DataFrame, as_written: bool = F
     if not as_written:
         return (delivered_items(items, deliveries).where(_both() & F.col("pizza_id").isNotNull())
                 .groupBy("pizza_id").agg(F.count(F.lit(1)).alias("delivered_pizzas")))
-    per_order = items.where(_both()).groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_order = by_order(items.where(_both())).groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("rows"))
     couriers = courier_rows_per_order(deliveries).where(F.col("delivered_rows") > 0)
     counted = F.when(F.col("pizza_id").isNotNull(), F.col("rows") * F.col("delivered_rows")).otherwise(0)
     return (per_order.join(couriers, "order_id").groupBy("pizza_id")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import known_ids, id_list, minutes_between, price_of
-from ordermill.operators.facts import courier_rows_per_order, delivered_items, is_delivered
+from ordermill.operators.facts import by_order, courier_rows_per_order, delivered_items, is_delivered
 from ordermill.operators.ingredients import topping_names
 from ordermill.operators.orders import DEFAULT_PRICE, PRICES, item_price
+from ordermill.operators.joins import with_scalars
 
 EXTRA_FEE = 1
 FEE_OVERRIDES = {4: 2}
@@ -71,7 +72,7 @@ def revenue_with_extras(rows: DataFrame, deliveries: DataFrame, pizza_toppings:
                        lambda acc, i: acc + extra_fee(i, fee, overrides))
     value = item_price(prices, default) + F.coalesce(fees, F.lit(0))
     groups = delivered_items(rows, deliveries).groupBy("pizza_id", "extras").agg(F.count(F.lit(1)).alias("_n"))
-    return (groups.crossJoin(topping_names(pizza_toppings))
+    return (groups.transform(with_scalars, topping_names(pizza_toppings))
             .agg(F.coalesce(F.sum(value * F.col("_n")), F.lit(0)).cast("bigint").alias("updated_money")))
 
 
@@ -101,8 +102,8 @@ def delivery_report(rows: DataFrame, deliveries: DataFrame, ratings: DataFrame,
     cancelled orders stay with NULLs and sizes multiply.
     """
     if as_written:
-        pairs = rows.groupBy("order_id", "customer_id", "order_time").agg(F.count(F.lit(1)).alias("c"))
-        couriers = deliveries.groupBy("order_id", "runner_id", "pickup_time", "duration").agg(
+        pairs = by_order(rows).groupBy("order_id", "customer_id", "order_time").agg(F.count(F.lit(1)).alias("c"))
+        couriers = by_order(deliveries).groupBy("order_id", "runner_id", "pickup_time", "duration").agg(
             F.count(F.lit(1)).alias("k"), F.avg(_speed_kmh()).alias("speed"))
         rated = ratings.groupBy("order_id").agg(F.count(F.lit(1)).alias("r"), F.min("rating").alias("rating"))
         joined = pairs.join(couriers, "order_id", "left").join(rated, "order_id")
@@ -113,7 +114,7 @@ def delivery_report(rows: DataFrame, deliveries: DataFrame, ratings: DataFrame,
         orders = rows.groupBy("order_id").agg(
             F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
             F.count(F.lit(1)).alias("c"))
-        couriers = (deliveries.where(is_delivered()).distinct()
+        couriers = (by_order(deliveries.where(is_delivered())).distinct()
                     .select("order_id", "runner_id", "pickup_time", "duration", _speed_kmh().alias("speed")))
         joined = couriers.join(orders, "order_id").join(valid, "order_id")
         size = F.col("c")
@@ -145,10 +146,10 @@ def net_profit(rows: DataFrame, deliveries: DataFrame, prices: Mapping[int, int]
             F.sum(F.col("delivered_km") * F.col("c")).alias("km"))
     else:
         earned = revenue(rows, deliveries, prices, default)
-        paid_rows = (deliveries.where(is_delivered() & F.col("distance").isNotNull()).distinct()
+        paid_rows = (by_order(deliveries.where(is_delivered() & F.col("distance").isNotNull())).distinct()
                      .join(rows.select("order_id"), "order_id", "left_semi"))
-        totals = earned.crossJoin(paid_rows.agg(F.sum("distance").alias("km"))).withColumnRenamed(
-            "earned_money", "revenue")
+        km = paid_rows.agg(F.sum("distance").alias("km"))
+        totals = earned.transform(with_scalars, km).withColumnRenamed("earned_money", "revenue")
     pay = F.coalesce(F.col("km"), F.lit(0)) * rate
     return totals.select(
         F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import id_list, missing_to_null, strip_units
-from ordermill.operators.joins import join_on_values
+from ordermill.operators.joins import join_on_values, with_scalars
 
 CHECKS = [
     ("customer_orders", "missing_marker"),
@@ -42,7 +42,7 @@ def _has_unknown_id(col: str) -> F.Column:
 
 def _text_flags(customer_orders: DataFrame, col: str, toppings: DataFrame) -> DataFrame:
     """The list checks of ``col``, evaluated once per distinct list text."""
-    texts = customer_orders.select(col).distinct().crossJoin(toppings)
+    texts = customer_orders.select(col).distinct().transform(with_scalars, toppings)
     return texts.select(col, _is_marker(col).alias(f"_{col}_marker"), _has_bad_element(col).alias(f"_{col}_bad"),
                         _has_unknown_id(col).alias(f"_{col}_unknown"))
 
@@ -68,7 +68,7 @@ def quarantine_rows(customer_orders: DataFrame, runner_orders: DataFrame, rating
     orders = customer_orders
     for col in ("exclusions", "extras"):
         orders = join_on_values(orders, _text_flags(customer_orders, col, toppings), [col], "left")
-    orders = orders.crossJoin(products)
+    orders = orders.transform(with_scalars, products)
     either = lambda flag: F.col(f"_exclusions_{flag}") | F.col(f"_extras_{flag}")
     order_checks = {
         "missing_marker": either("marker"),

@@ -52,10 +52,10 @@ class Feeds:
         keys = SPREAD_KEYS.get(name)
         if not keys or self.spark.conf.get(SPREAD_CONF, "true") != "true":
             return df
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= cores:
+        if df.rdd.getNumPartitions() >= self.spark.sparkContext.defaultParallelism:
             return df
-        return df.repartition(cores, *keys)
+        # The default partition count lets a later repartition on the same key collapse into this one.
+        return df.repartition(*keys)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:
