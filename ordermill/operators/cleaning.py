@@ -91,8 +91,8 @@ def explode_recipes(pizza_recipes: DataFrame) -> DataFrame:
     return pizza_recipes.select("pizza_id", F.explode(id_list("toppings")).alias("toppings"))
 
 
-# Ordering used to pick one row per order when distinct courier rows disagree.
 def _merge_order() -> list:
+    """Ordering used to pick one row per order when distinct courier rows disagree."""
     return [
         F.col("pickup_time").isNull().asc(),
         F.col("pickup_time").desc_nulls_last(),

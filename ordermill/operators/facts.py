@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def is_delivered() -> F.Column:
     """A courier row counts as delivered when its cleaned cancellation is NULL."""
     return F.col("cancellation").isNull()
@@ -38,16 +39,6 @@ def delivered_items(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     return items.join(deliveries.where(is_delivered()), "order_id", "left_semi")
 
 
-def orders_in_feed(customer_orders: DataFrame) -> DataFrame:
-    """Distinct order ids of the ordered-item feed."""
-    return customer_orders.select("order_id").distinct()
-
-
-def restrict_to_known_orders(deliveries: DataFrame, customer_orders: DataFrame) -> DataFrame:
-    """Courier rows whose order appears in the ordered-item feed."""
-    return deliveries.join(customer_orders.select("order_id"), "order_id", "left_semi")
-
-
 def courier_rows_per_order(deliveries: DataFrame) -> DataFrame:
     """Per order: courier rows, delivered rows, distance sums, first pickup."""
     return deliveries.groupBy("order_id").agg(

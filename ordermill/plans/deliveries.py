@@ -20,6 +20,7 @@ def _in(spark: SparkSession, folder: str) -> DeliveryInputs:
 
 # Order volumes
 
+
 def items_ordered_legacy(spark, folder):
     return orders.items_ordered(_in(spark, folder).pairs)
 
@@ -111,6 +112,7 @@ def cohort_retention(spark, folder):
 
 # Couriers
 
+
 def signups_by_week(spark, folder):
     return couriers.signups_by_week(_in(spark, folder).runners)
 
@@ -181,6 +183,7 @@ def courier_scorecard(spark, folder):
 
 # Ingredients
 
+
 def standard_ingredients_legacy(spark, folder):
     d = _in(spark, folder)
     return ingredients.standard_ingredients(d.recipe, d.pizza_names, d.pizza_toppings, as_written=True)
@@ -244,6 +247,7 @@ def ingredient_usage(spark, folder):
 
 # Pricing
 
+
 def revenue_legacy(spark, folder):
     d = _in(spark, folder)
     return pricing.revenue(d.pairs, d.deliveries, as_written=True)
