@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.facts import is_delivered
 from ordermill.operators.joins import broadcast_if_small
+from ordermill.sources.store import checkpoint_root
 
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
@@ -27,9 +28,10 @@ def approx_daily_customers(items: DataFrame, lg_k: int = HLL_LG_K, exact_below:
         F.to_date("order_time").alias("order_date"), "customer_id")
     estimates = daily.groupBy("order_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("estimate"))
-    # One row per day: kept in memory so that the size check and the two
-    # joins below do not recompute the sketches.
-    estimates = estimates.cache()
+    # One row per day, written once to the shared checkpoint folder so that the
+    # size check and the two joins below read it instead of recomputing the sketches.
+    checkpoint_root(estimates.sparkSession)
+    estimates = estimates.checkpoint(eager=True)
     small_days = broadcast_if_small(estimates.where(F.col("estimate") <= exact_below).select("order_date"))
     exact = (daily.join(small_days, "order_date", "left_semi")
              .groupBy("order_date").agg(F.count_distinct("customer_id").alias("exact")))
