@@ -75,15 +75,19 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .select("customer_id", "product_name").distinct())
 
 
-def first_purchase_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Products each customer bought on their own first purchase day."""
+def _first_day_products(rows: DataFrame) -> DataFrame:
     # Distinct (customer, day, name) first: the window then sees days x names per customer.
-    days = priced(purchases, menu).select("customer_id", "order_date", "product_name").distinct()
+    days = rows.select("customer_id", "order_date", "product_name").distinct()
     first = F.rank().over(Window.partitionBy("customer_id").orderBy("order_date"))
     return (days.withColumn("_r", first).where(F.col("_r") == 1)
             .select("customer_id", "product_name"))
 
 
+def first_purchase_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Products each customer bought on their own first purchase day."""
+    return _first_day_products(priced(purchases, menu))
+
+
 def product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """(customer_id, product_name, order_count); products sharing a name count together."""
     return (priced(purchases, menu).groupBy("customer_id", "product_name")
@@ -98,13 +102,17 @@ def top_product(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
             .select(F.col("product_name").alias("most_purchased_item"), "times_purchased"))
 
 
-def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's most purchased names, all ties kept."""
+def _favourites(counts: DataFrame) -> DataFrame:
     best = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc("order_count")))
-    return (product_counts(purchases, menu).withColumn("_r", best).where(F.col("_r") == 1)
+    return (counts.withColumn("_r", best).where(F.col("_r") == 1)
             .select("customer_id", "product_name", "order_count"))
 
 
+def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each customer's most purchased names, all ties kept."""
+    return _favourites(product_counts(purchases, menu))
+
+
 def _member_lines(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     # Purchase lines bound the rows per member; join dates are broadcast when their count allows.
     return priced_lines(purchases, menu).join(broadcast_if_small(first_join_dates(members)), "customer_id")
@@ -210,19 +218,22 @@ def customer_profiles(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     """One row per customer found in purchases or members.
 
     Spend, visit days, points, join date, first-day items and favourite items.
-    Every part is an aggregate with one row per customer, so the joins
-    between them are one-to-one and skew-free.
+    Every part derives from the same purchase lines (one scan and one
+    shuffle of purchases, reused) and is an aggregate with one row per
+    customer, so the joins between them are one-to-one and skew-free.
     """
     lines = purchase_lines(purchases)
+    named = lines.join(menu, "product_id")
     factor = F.when(F.col("product_id").isin(*bonus_ids), F.lit(rate * multiplier)).otherwise(F.lit(rate))
-    money = (lines.join(menu, "product_id").groupBy("customer_id").agg(
+    money = (named.groupBy("customer_id").agg(
         F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("total_sales"),
         F.sum(_points(F.col("price"), F.col("n"), factor)).cast("decimal(38,2)").alias("total_points")))
     visits = lines.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
     joined = first_join_dates(members)
-    firsts = (first_purchase_by_customer(purchases, menu).groupBy("customer_id")
+    firsts = (_first_day_products(named).groupBy("customer_id")
               .agg(F.array_sort(F.collect_set("product_name")).alias("first_items")))
-    favourites = (favourite_products(purchases, menu).groupBy("customer_id")
+    counts = named.groupBy("customer_id", "product_name").agg(F.sum("n").alias("order_count"))
+    favourites = (_favourites(counts).groupBy("customer_id")
                   .agg(F.array_sort(F.collect_set("product_name")).alias("favourite_items")))
     everyone = (purchases.select("customer_id").union(members.select("customer_id")).distinct())
     empty = F.array().cast("array<string>")
