@@ -2,9 +2,12 @@
 
 The product, recipe and topping tables are small dimensions. Where a report
 needs topping names for ids held in arrays, the topping table is folded into
-a one-row id-to-name map and attached to each row; Catalyst plans that as a
-broadcast of a single row. Per-item text is then built with array functions
-inside the row, with no explode and regroup.
+a one-row id-to-name map and attached as a single broadcast row.
+
+An item's text depends only on its product and its two list texts. Texts
+are therefore built once per distinct (product, exclusions, extras)
+combination with array functions - no explode and regroup per item - and
+joined back to the items (broadcast only after a row-count check).
 """
 
 from __future__ import annotations

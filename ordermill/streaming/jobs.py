@@ -13,12 +13,12 @@ micro-batch harmless:
 The ``(spark, folder)`` functions run the stream to the end of the files now
 present (``availableNow``) and return the maintained table. Run them again
 after new files land and they continue from the checkpoint. ``checkpoint``
-overrides the default location ``<spark.checkpoint.dir>/streams/<job>``.
+overrides the default location, ``<spark.checkpoint.dir>/streams/<job>-...``
+named after the sink folder and an identity stored in it.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 from ordermill.functions import missing_to_null, ratio_half_up
 from ordermill.operators.cleaning import ITEM_COLUMNS
 from ordermill.sources import Feeds, TableStore, checkpoint_root
-from ordermill.sources.store import path_exists
+from ordermill.sources.store import folder_key, path_exists
 from ordermill.sources.schemas import schema_of
 
 FILES_PER_TRIGGER = 16
 
 
-def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, name: str,
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Feed ``name`` of ``folder`` as a stream, read with its declared schema.
 
     The path pattern matches ``<name>.parquet`` whether it is one file or a
@@ -43,17 +44,13 @@ def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
             .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
-def _digest(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
-
-
 def stream_tables(spark: SparkSession, folder: str, job: str) -> str:
     """Folder of the tables a stream job maintains for one source folder.
 
     A stream is bound to its source: the same job over another folder keeps
     separate tables and a separate checkpoint.
     """
-    return TableStore.for_session(spark).path(f"streams/{job}-{_digest(folder.rstrip('/'))}")
+    return TableStore.for_session(spark).path(f"streams/{job}-{folder_key(folder)}")
 
 
 def _sink_identity(spark: SparkSession, tables: str) -> str:
@@ -73,7 +70,7 @@ def _sink_identity(spark: SparkSession, tables: str) -> str:
 
 def _checkpoint(spark: SparkSession, tables: str, job: str) -> str:
     # Keyed by the sink location and identity, so a checkpoint never outlives its sink.
-    return f"{checkpoint_root(spark)}/streams/{job}-{_digest(tables)}-{_sink_identity(spark, tables)}"
+    return f"{checkpoint_root(spark)}/streams/{job}-{folder_key(tables)}-{_sink_identity(spark, tables)}"
 
 
 def _run(writer, spark: SparkSession, tables: str, job: str, trigger_once: bool,
