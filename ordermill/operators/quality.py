@@ -1,8 +1,8 @@
 """Data-quality checks over the delivery feeds.
 
 Each check names the rows of one feed that fail it. Failing rows are kept
-whole, as JSON text beside the table and check names, so that one quarantine
-table holds rows of every feed.
+once each, typed as in their feed, with the names of all the checks they
+fail; there is one quarantine table per feed.
 """
 
 from __future__ import annotations
@@ -52,17 +52,25 @@ def _unparsed(col: str) -> F.Column:
     return text.isNotNull() & (text != "null") & strip_units(text).isNull()
 
 
-def _failures(df: DataFrame, table: str, checks: dict[str, F.Column]) -> DataFrame:
-    """One row per (failing row, check), the row as JSON text."""
-    row = F.to_json(F.struct(*[df[c] for c in df.columns if not c.startswith("_")]))
-    tagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
-    return (df.select(row.alias("row"), F.explode(F.filter(tagged, lambda t: t.isNotNull())).alias("check_name"))
-            .select(F.lit(table).alias("table_name"), "check_name", "row"))
+def _flagged(df: DataFrame, checks: dict[str, F.Column], extra: F.Column | None = None) -> DataFrame:
+    """Rows failing at least one check: the source columns plus ``failed_checks``."""
+    tags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
+    failed = F.filter(tags, lambda t: t.isNotNull())
+    if extra is not None:
+        failed = F.concat(failed, extra)
+    source = [df[c] for c in df.columns if not c.startswith("_")]
+    return (df.select(*source, failed.alias("failed_checks"))
+            .where(F.size("failed_checks") > 0))
 
 
-def quarantine_rows(customer_orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame,
-                    pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """(table_name, check_name, row): every failing row once per failed check."""
+def quarantine_tables(customer_orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame,
+                      pizza_names: DataFrame, pizza_toppings: DataFrame) -> dict[str, DataFrame]:
+    """Failing rows of each feed, typed as in the feed, once each with the names of every check they fail.
+
+    Repeated courier rows are counted per distinct row: a row seen ``n``
+    times appears ``n`` times, the copies after the first tagged
+    ``repeated_row``.
+    """
     toppings = pizza_toppings.agg(F.collect_set("topping_id").alias("_toppings"))
     products = pizza_names.agg(F.collect_set("pizza_id").alias("_products"))
     orders = customer_orders
@@ -76,30 +84,33 @@ def quarantine_rows(customer_orders: DataFrame, runner_orders: DataFrame, rating
         "unknown_topping": either("unknown"),
         "unknown_product": F.col("pizza_id").isNull() | ~F.array_contains(F.col("_products"), F.col("pizza_id")),
     }
+    known_orders = customer_orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    courier_rows = (runner_orders.groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_n"))
+                    .join(known_orders, "order_id", "left")
+                    .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))))
     courier_checks = {
         "bad_distance": _unparsed("distance"),
         "bad_duration": _unparsed("duration"),
+        "orphan_order": F.col("_known").isNull(),
     }
-    # Repeats: one quarantined row per copy beyond the first.
-    copies = runner_orders.groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = (copies.where(F.col("_n") > 1)
-                .select(F.to_json(F.struct(*runner_orders.columns)).alias("row"),
-                        F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
-                .select(F.lit("runner_orders").alias("table_name"), F.lit("repeated_row").alias("check_name"), "row"))
-    orphans = runner_orders.join(customer_orders.select("order_id").distinct(), "order_id", "left_anti")
+    repeated = F.when(F.col("_copy") > 1, F.array(F.lit("repeated_row"))).otherwise(F.array().cast("array<string>"))
     rating_checks = {"bad_rating": F.col("rating").isNull() | ~F.col("rating").between(1, 5)}
-    return (_failures(orders, "customer_orders", order_checks)
-            .unionByName(_failures(runner_orders, "runner_orders", courier_checks))
-            .unionByName(repeated)
-            .unionByName(_failures(orphans.select(*runner_orders.columns), "runner_orders",
-                                   {"orphan_order": F.lit(True)}))
-            .unionByName(_failures(ratings, "ratings", rating_checks)))
+    return {
+        "customer_orders": _flagged(orders, order_checks),
+        "runner_orders": _flagged(courier_rows.select(*runner_orders.columns, "_known", "_copy"), courier_checks,
+                                  repeated),
+        "ratings": _flagged(ratings, rating_checks),
+    }
 
 
-def check_counts(quarantine: DataFrame) -> DataFrame:
+def check_counts(quarantine: dict[str, DataFrame]) -> DataFrame:
     """Failing rows per check, all nine checks present (0 when none)."""
-    spark = quarantine.sparkSession
+    tagged = None
+    for table, rows in quarantine.items():
+        part = rows.select(F.lit(table).alias("table_name"), F.explode("failed_checks").alias("check_name"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    spark = tagged.sparkSession
     checks = spark.createDataFrame(CHECKS, "table_name STRING, check_name STRING")
-    counts = quarantine.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("bad_rows"))
+    counts = tagged.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("bad_rows"))
     return (checks.join(counts, ["table_name", "check_name"], "left")
             .select("table_name", "check_name", F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows")))

@@ -86,11 +86,12 @@ def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_delivery_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of failing rows per check; failing rows go to the quarantine table."""
+    """Counts of failing rows per check; failing rows go to one quarantine table per feed."""
     f = Feeds(spark, folder)
-    rows = quality.quarantine_rows(f.customer_orders, f.runner_orders, f.ratings, f.pizza_names,
-                                   f.pizza_toppings)
-    stored = TableStore.for_session(spark).replace(rows, "quarantine")
+    tables = quality.quarantine_tables(f.customer_orders, f.runner_orders, f.ratings, f.pizza_names,
+                                       f.pizza_toppings)
+    store = TableStore.for_session(spark)
+    stored = {name: store.replace(rows, f"quarantine/{name}") for name, rows in tables.items()}
     return quality.check_counts(stored)
 
 

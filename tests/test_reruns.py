@@ -35,8 +35,12 @@ def test_quarantine_holds_failing_rows(spark, data_root, fresh_store):
     counts = {(r["table_name"], r["check_name"]): r["bad_rows"]
               for r in loading.validate_delivery_feeds(spark, folder).collect()}
     assert len(counts) == 9
-    quarantine = spark.read.parquet(str(fresh_store / "tables" / "quarantine"))
-    assert quarantine.count() == sum(counts.values())
+    tagged = 0
+    for table in ("customer_orders", "runner_orders", "ratings"):
+        rows = spark.read.parquet(str(fresh_store / "tables" / "quarantine" / table))
+        assert rows.where("size(failed_checks) = 0").count() == 0
+        tagged += rows.selectExpr("explode(failed_checks)").count()
+    assert tagged == sum(counts.values())
 
 
 def test_ratings_new_file_appends_only_its_rows(spark, data_root, tmp_path, fresh_store):
