@@ -71,3 +71,15 @@ def test_mean_half_up_on_decimals(spark):
 def test_sort_names_case_insensitive(spark):
     got = _one(spark, sort_names(F.col("a")), [(["BBQ Sauce", "bacon", "Bacon", "Cheese"],)], "a array<string>")
     assert got == [["Bacon", "bacon", "BBQ Sauce", "Cheese"]]
+
+
+def test_ratio_half_up_matches_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(17)
+    rows = [(rng.randint(-10**9, 10**9), rng.randint(1, 10**6)) for _ in range(3000)]
+    rows += [(n * 5, 1000) for n in range(-50, 50)]  # exact ties at the third decimal
+    got = _one(spark, ratio_half_up(F.col("n"), F.col("d"), 2), rows, "n long, d long")
+    expected = [float((Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for n, d in rows]
+    assert got == expected

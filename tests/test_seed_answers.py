@@ -184,3 +184,16 @@ def test_courier_scorecard(spark, seed, fresh_store):
     assert card[2]["assigned"] == 4 and card[2]["delivered"] == 3 and card[2]["success_pct"] == 75.0
     assert card[1]["avg_pickup_minutes"] == 14.0
     assert card[2]["avg_rating"] == 2.67
+
+
+def test_order_with_more_than_999_items_fails(spark):
+    import datetime as dt
+
+    from ordermill.operators import cleaning
+    from ordermill.sources.schemas import FEEDS
+
+    # Made-up order of 1000 identical items.
+    rows = [(1, 1, 1, None, None, dt.datetime(2024, 1, 1, 12))] * 1000
+    items = cleaning.clean_order_items(spark.createDataFrame(rows, FEEDS["customer_orders"]))
+    with pytest.raises(Exception, match="more than 999 items"):
+        items.collect()
