@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.sources.store import checkpoint_root
+
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``df``, materialised once, with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The rows are counted now (at most ``max_rows + 1`` of them), so the hint
-    is only given to a side whose size has been checked; a larger side is
-    left to Catalyst, which plans a shuffle join.
+    The side is written to the session's shared checkpoint folder
+    (``checkpoint()``), counted there, and the join then reads those files,
+    so its plan runs once. The hint is only given to a side whose size has
+    been checked; a larger side is left to Catalyst, which plans a shuffle
+    join.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
