@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,16 @@ from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS
 def _load(spark: SparkSession, folder: str, names) -> DataFrame:
     """Write each feed, read with its declared schema, as a typed table; replace earlier copies.
 
-    Returns (table_name, row_count) with the counts of the written tables.
+    The writes are independent Spark jobs, submitted together so that small
+    feeds do not wait for large ones. Returns (table_name, row_count) with
+    the counts of the written tables.
     """
     store = TableStore.for_session(spark)
     feeds = Feeds(spark, folder)
-    counts = []
-    for name in names:
-        table = store.replace(feeds.read(name), f"raw/{name}")
-        counts.append(table.select(F.lit(name).alias("table_name"),
-                                   F.count(F.lit(1)).alias("row_count")))
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        tables = list(pool.map(lambda name: store.replace(feeds.read(name), f"raw/{name}"), names))
+    counts = [table.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+              for name, table in zip(names, tables)]
     result = counts[0]
     for df in counts[1:]:
         result = result.unionByName(df)
