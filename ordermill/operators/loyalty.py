@@ -266,7 +266,8 @@ def menu_monthly_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("buyers")))
 
 
-def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame, window_days: int = 30) -> DataFrame:
+def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                      window_days: int = 30) -> DataFrame:
     """Per month of joining: members, and how many bought and how much they spent in the
     ``window_days`` days before joining and in the ``window_days`` days from the join day.
     """

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from ordermill.operators import cleaning, quality
 from ordermill.operators.pricing import ratings_rows
 from ordermill.plans.inputs import DeliveryInputs
-from ordermill.sources import Feeds, TableStore
+from ordermill.sources import Feeds, TableStore, checkpoint_root
 from ordermill.sources.feeds import feed_path
-from ordermill.sources.schemas import schema_of
-from ordermill.sources.store import folder_key
-from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS
+from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS, schema_of
+from ordermill.sources.store import folder_key, path_exists
 
 
 def _load(spark: SparkSession, folder: str, names) -> DataFrame:
@@ -98,15 +97,36 @@ def validate_delivery_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_counts(stored)
 
 
-def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+ORDER_BLOCK = 1_000_000  # orders per partition of the merged deliveries table
+
+
+def merge_deliveries(spark: SparkSession, folder: str, block_size: int = ORDER_BLOCK) -> DataFrame:
     """Upsert the cleaned courier feed into the folder's one-row-per-order deliveries table.
 
-    The merged table is committed as a new version, so readers never see a
-    half-written table and a failed run leaves the previous version current.
+    The table is partitioned into blocks of consecutive order ids. A merge
+    reads only the blocks that incoming rows fall in (partition pruning),
+    keeps one row per order over old and new rows (``one_row_per_order``),
+    materialises the result in the shared checkpoint folder and replaces
+    just those blocks (dynamic partition overwrite). New orders land in the
+    latest blocks, so a daily feed rewrites a few blocks, not the table; a
+    failed task is retried before anything is replaced. Merging the same
+    rows again rewrites identical blocks.
     """
     store = TableStore.for_session(spark)
-    name = f"deliveries_by_order-{folder_key(folder)}"
-    incoming = DeliveryInputs(spark, folder).deliveries
-    current = store.read_latest(name)
-    combined = incoming if current is None else current.unionByName(incoming)
-    return store.commit_version(cleaning.one_row_per_order(combined), name)
+    path = store.path(f"deliveries_by_order-{folder_key(folder)}")
+    columns = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
+    block = F.floor(F.col("order_id") / block_size).cast("bigint")
+    incoming = DeliveryInputs(spark, folder).deliveries.withColumn("block", block)
+    # The block ids the feed touches: at most one per million orders.
+    touched = [r["block"] for r in incoming.select("block").distinct().collect()]
+    if touched and path_exists(spark, path):
+        current = spark.read.parquet(path).where(F.col("block").isin(touched)).select(*columns, "block")
+        incoming = incoming.unionByName(current)
+    if touched:
+        checkpoint_root(spark)
+        merged = cleaning.one_row_per_order(incoming).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("block").parquet(path))
+    if not path_exists(spark, path):
+        return DeliveryInputs(spark, folder).deliveries.limit(0)
+    return spark.read.parquet(path).select(*columns)

@@ -31,14 +31,6 @@ def folder_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(jpath)]
-
-
 class TableStore:
     """Parquet tables under one root folder."""
 
@@ -74,33 +66,6 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
-    # Versioned tables: each committed version is a folder ``v=<n>`` holding a
-    # _SUCCESS marker. A job that stops half way leaves an uncommitted folder
-    # that readers skip and the next run rewrites.
-    def versions(self, name: str) -> list[int]:
-        found = []
-        for child in list_children(self.spark, self.path(name)):
-            if child.startswith("v=") and child[2:].isdigit():
-                if path_exists(self.spark, f"{self.path(name)}/{child}/_SUCCESS"):
-                    found.append(int(child[2:]))
-        return sorted(found)
-
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/v={version:08d}"
-
-    def read_latest(self, name: str) -> DataFrame | None:
-        versions = self.versions(name)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.version_path(name, versions[-1]))
-
-    def commit_version(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and read it back."""
-        versions = self.versions(name)
-        target = self.version_path(name, (versions[-1] + 1) if versions else 0)
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, stable checkpoint folder of the session.

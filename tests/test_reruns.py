@@ -53,3 +53,22 @@ def test_ratings_new_file_appends_only_its_rows(spark, data_root, tmp_path, fres
     second.write.mode("append").parquet(str(feed))
     table = loading.ratings_table(spark, str(tmp_path / "feed"))
     assert rows_differ(table.collect(), source.collect()) is None
+
+
+def test_merge_rewrites_only_touched_blocks(spark, data_root, tmp_path, fresh_store):
+    import os
+
+    from ordermill.operators import cleaning
+
+    feed = tmp_path / "feed"
+    full = spark.read.parquet(f"{data_root}/sf0.001/runner_orders.parquet")
+    full.where("order_id < 1000").write.parquet(str(feed / "runner_orders.parquet"))
+    loading.merge_deliveries(spark, str(feed), block_size=500)
+    table = next((fresh_store / "tables").glob("deliveries_by_order-*"))
+    first_block = sorted((p.name, p.stat().st_mtime_ns) for p in (table / "block=0").iterdir())
+    full.where("order_id >= 1000").write.mode("overwrite").parquet(str(feed / "runner_orders.parquet"))
+    merged = loading.merge_deliveries(spark, str(feed), block_size=500)
+    assert sorted((p.name, p.stat().st_mtime_ns) for p in (table / "block=0").iterdir()) == first_block
+    expected = cleaning.one_row_per_order(cleaning.clean_deliveries(full))
+    assert rows_differ(merged.collect(), expected.collect()) is None
+    assert os.path.isdir(table / "block=2")
