@@ -35,9 +35,13 @@ def signups_by_period(runners: DataFrame, anchor: str = "2021-01-01") -> DataFra
     return runners.groupBy(week.alias("week_of_registration")).agg(F.count(F.lit(1)).alias("number_of_runner"))
 
 
-def _pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Distinct courier rows with a pickup, each with minutes from the order's first item."""
-    rows = by_order(deliveries.where(F.col("pickup_time").isNotNull())).distinct()
+def _pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame, distinct_rows: bool = False) -> DataFrame:
+    """Distinct courier rows with a pickup, each with minutes from the order's first item.
+
+    ``distinct_rows``: ``deliveries`` already holds distinct rows.
+    """
+    rows = by_order(deliveries.where(F.col("pickup_time").isNotNull()))
+    rows = rows if distinct_rows else rows.distinct()
     firsts = order_sizes(items).select("order_id", "first_order_time")
     return (rows.join(firsts, "order_id")
             .withColumn("minutes", minutes_between("first_order_time", "pickup_time")))
@@ -157,14 +161,15 @@ def courier_scorecard(runners: DataFrame, deliveries: DataFrame, items: DataFram
     duration (1 place), and the mean valid rating (1-5) of delivered orders,
     each distinct (order, rating) once (2 places).
     """
-    rows = deliveries.distinct()
+    # Distinct courier rows once, partitioned by order; every part below reuses them.
+    rows = by_order(deliveries).distinct()
     positive = is_delivered() & (F.col("duration") > 0)
     kmh = F.when(positive, F.col("distance") * 60 / F.col("duration"))
     counts = rows.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned"),
         F.count_if(is_delivered()).alias("delivered"),
         F.round(F.avg(kmh), 1).cast("double").alias("avg_speed_kmh"))
-    pickup = (_pickup_minutes_per_order(items, deliveries).groupBy("runner_id")
+    pickup = (_pickup_minutes_per_order(items, rows, distinct_rows=True).groupBy("runner_id")
               .agg(ratio_half_up(F.sum("minutes"), F.count(F.lit(1)), 2).alias("avg_pickup_minutes")))
     valid = ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating").distinct()
     delivered_orders = rows.where(is_delivered()).select("order_id", "runner_id").distinct()

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.schemas import FEEDS, schema_of
 
-# Key each row feed is spread on when it arrives in too few splits; order
-# feeds use the order id, which later joins and groupings reuse.
+# Key each large row feed is spread on when it arrives in too few splits;
+# order feeds use the order id, which later joins and groupings reuse.
+# Courier and member lists are dimension-sized and are read as they are.
 SPREAD_KEYS = {
     "customer_orders": ["order_id"],
     "runner_orders": ["order_id"],
     "ratings": ["order_id"],
     "purchases": ["customer_id", "order_date", "product_id"],
-    "members": ["customer_id"],
-    "runners": ["runner_id"],
 }
 SPREAD_CONF = "ordermill.feeds.spread"
 
