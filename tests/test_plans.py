@@ -52,3 +52,15 @@ def test_broadcast_hint_only_below_the_checked_size(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in unhinted
+
+
+@pytest.mark.parametrize("fn", [deliveries.item_descriptions, deliveries.ingredient_lists, deliveries.ingredient_usage,
+                                deliveries.revenue_with_extras, deliveries.net_profit],
+                         ids=lambda f: f.__name__)
+def test_one_row_lookups_stay_nested_loops_without_auto_broadcast(spark, data_root, fn):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(fn(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+    assert "CartesianProduct" not in text
