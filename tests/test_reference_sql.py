@@ -42,3 +42,16 @@ def test_job_matches_reference_sql(spark, folder, duck, name, fresh_store):
     got = [tuple(r) for r in job(name)(spark, folder).collect()]
     expected = duck.execute(reference_sql(name)).fetchall()
     assert rows_differ(got, expected, tolerances=TOLERANCES.get(name)) is None
+
+
+@pytest.mark.parametrize("name", ["volume_by_hour", "avg_pickup_minutes", "clean_deliveries", "daily_order_summary",
+                                  "stream_volume_by_hour"])
+def test_wall_clock_results_ignore_the_session_time_zone(spark, data_root, name, fresh_store):
+    folder = f"{data_root}/odd"
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in job(name)(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert rows_differ(got, duckdb_for(folder).execute(reference_sql(name)).fetchall()) is None
