@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.decontamination import contamination
 from ordermill.llm.near_duplicates import near_duplicates
 
 
@@ -17,3 +18,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates(table(spark, folder, "documents"), shingle_words=2)
     return groups.select("row_key.doc_id", "n_shingles", "component_id",
                          F.col("row_key.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat passages of ``benchmark``; contaminated from one word in twenty."""
+    overlap = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return overlap.select(
+        "row_key.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
