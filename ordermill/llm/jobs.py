@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import contamination
+from ordermill.llm.licenses import license_scan
 from ordermill.llm.near_duplicates import near_duplicates
 
 
@@ -27,3 +28,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "row_key.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases of each document with their places, and the labels of all phrases and notices found."""
+    scan = license_scan(table(spark, folder, "documents"))
+    return scan.select(
+        "row_key.doc_id", "n_words", F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").cast("long").alias("first_word"), F.array_max("starts").cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
