@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from ordermill.llm.decontamination import contamination
 from ordermill.llm.licenses import license_scan
 from ordermill.llm.near_duplicates import near_duplicates
+from ordermill.llm.quality import fit_quality, quality
+from ordermill.llm.toxicity import fit_toxicity, score_toxicity
+
+#: Documents from this toxicity on are hostile.
+TOXIC = 0.3
+#: Documents with at least this chance of being sound are selected.
+SOUND = 0.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +44,32 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         "row_key.doc_id", "n_words", F.size("starts").cast("long").alias("n_base"),
         F.array_min("starts").cast("long").alias("first_word"), F.array_max("starts").cast("long").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document is kept for judging models: one id in four, by checksum."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of the ids."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(~held_out()))
+    return score_toxicity(docs, model).select(
+        "doc.doc_id", F.coalesce(held_out("doc.doc_id"), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def graded(labels: DataFrame) -> DataFrame:
+    """Ratings from 0 to 2: poor text, sound but hostile text, good text."""
+    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade")).where(
+        "quality is not null")
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document and its chance of being sound, learned from three quarters of the ids."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    model = fit_quality(docs, graded(labels.where(~held_out())), levels=3)
+    return docs.select("doc_id", quality(model).alias("q")).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("q.expected").alias("expected_grade"),
+        F.col("q.at_least")[0].alias("p_sound"), F.col("q.at_least")[1].alias("p_good"), (F.col("q.at_least")[0] >= SOUND).alias("selected"))
