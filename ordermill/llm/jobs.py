@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.common import shared_folder
 from ordermill.llm.decontamination import contamination
 from ordermill.llm.licenses import license_scan
 from ordermill.llm.near_duplicates import near_duplicates
+from ordermill.llm.packing import pack
 from ordermill.llm.quality import fit_quality, quality
 from ordermill.llm.toxicity import fit_toxicity, score_toxicity
+from ordermill.llm.training_order import materialise, verified
 
 #: Documents from this toxicity on are hostile.
 TOXIC = 0.3
@@ -73,3 +76,14 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", quality(model).alias("q")).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("q.expected").alias("expected_grade"),
         F.col("q.at_least")[0].alias("p_sound"), F.col("q.at_least")[1].alias("p_good"), (F.col("q.at_least")[0] >= SOUND).alias("selected"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens."""
+    return pack(table(spark, folder, "documents"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of ``documents`` written in a keyed random order, with the index checked against the files."""
+    out = shared_folder(spark)
+    return verified(materialise(table(spark, folder, "documents"), out), out)

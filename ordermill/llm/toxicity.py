@@ -53,7 +53,7 @@ def _terms(word: Column) -> Column:
                    F.when(F.length(word) > 5, F.concat(F.substring(word, 1, 5), F.lit("*"))))
 
 
-def learn_lexicon(texts: DataFrame, size: int = 5000, least: int = 6, ratio: float = 20.0) -> dict[str, float]:
+def learn_lexicon(texts: DataFrame, size: int = 5000, least: int = 6, ratio: float = 40.0) -> dict[str, float]:
     """Terms that are much more frequent in toxic texts; needs columns ``text`` and ``toxic``.
 
     A term counts once for each different word before it, so that copies of a text add nothing.
