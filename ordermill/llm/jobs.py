@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.archives import read_archives, write_archives
 from ordermill.llm.common import shared_folder
 from ordermill.llm.decontamination import contamination
+from ordermill.llm.extraction import extract_text
 from ordermill.llm.licenses import license_scan
 from ordermill.llm.near_duplicates import near_duplicates
 from ordermill.llm.packing import pack
 from ordermill.llm.quality import fit_quality, quality
 from ordermill.llm.toxicity import fit_toxicity, score_toxicity
 from ordermill.llm.training_order import materialise, verified
+from ordermill.sources.store import path_exists
 
 #: Documents from this toxicity on are hostile.
 TOXIC = 0.3
@@ -87,3 +90,20 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of ``documents`` written in a keyed random order, with the index checked against the files."""
     out = shared_folder(spark)
     return verified(materialise(table(spark, folder, "documents"), out), out)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``pages`` written to compressed web archives and read back, a row for each record."""
+    out = shared_folder(spark)
+    write_archives(table(spark, folder, "pages"), out)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst")
+    if not path_exists(spark, out):  # no pages, no archives
+        return read_archives(spark.createDataFrame([], "path string, content binary")).drop("payload")
+    return read_archives(files.load(out)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "error")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
