@@ -11,6 +11,7 @@ from ordermill.llm.decontamination import contamination
 from ordermill.llm.extraction import extract_text
 from ordermill.llm.licenses import license_scan
 from ordermill.llm.near_duplicates import near_duplicates
+from ordermill.llm.neighbours import nearest_neighbours
 from ordermill.llm.packing import pack
 from ordermill.llm.quality import fit_quality, quality
 from ordermill.llm.toxicity import fit_toxicity, score_toxicity
@@ -107,3 +108,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of ``embeddings`` for every fiftieth id."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
