@@ -35,13 +35,18 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("row_key.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def is_contaminated():
+    """At least one word in twenty repeats benchmark passages."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat passages of ``benchmark``; contaminated from one word in twenty."""
     overlap = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return overlap.select(
         "row_key.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        is_contaminated().alias("contaminated"))
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
