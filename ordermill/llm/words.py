@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.common import row_key
 
 # Words are runs of ASCII digits, letters and everything beyond ASCII; these characters end them.
-BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BREAKS_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
@@ -21,7 +20,8 @@ def words(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(BREAKS_ANY_CASE)).cast("long")
+    """Number of words; splitting takes a fraction of the time that counting matches of a pattern does."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), BREAKS), "")).cast("long")
 
 
 def grams(words_column: str, width: int) -> Column:
