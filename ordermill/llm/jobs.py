@@ -22,9 +22,13 @@ from ordermill.sources.store import path_exists
 TOXIC = 0.3
 #: Documents with at least this chance of being sound are selected.
 SOUND = 0.5
+#: Texts can be very long, so Python code gets at most so many rows at a time.
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Also limits the session's Arrow batches to ``BATCH_ROWS``."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import components, row_key, staged
-from ordermill.llm.sketches import WordHashes, band_keys, shingle_set, sketch
+from ordermill.llm.sketches import band_keys, shingle_set, sketch
 
 BANDS, ROWS = 40, 5
 #: Sets compared in one task at a time.
@@ -29,11 +29,10 @@ SLACK = 0.2
 
 
 def _features(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.iloc[start : start + 500]
-            sets = [shingle_set(text, width, hashes) for text in part["text"]]
+            sets = [shingle_set(text, width) for text in part["text"]]
             prints = np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64) for s in sets])
             filled = [i for i, s in enumerate(sets) if len(s)]
             bands: list = [None] * len(sets)
@@ -45,9 +44,8 @@ def _features(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFr
 
 
 def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    hashes = WordHashes()
     for batch in batches:
-        items = [shingle_set(text, width, hashes).tobytes() for text in batch["text"]]
+        items = [shingle_set(text, width).tobytes() for text in batch["text"]]
         yield batch[["node", "family"]].assign(items=items)
 
 

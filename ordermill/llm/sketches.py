@@ -11,7 +11,6 @@ set much larger than the sketch needs only a few rounds.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 # A-Z become a-z; every other byte stays. Words end at the six white-space characters of ASCII.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -28,29 +27,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
+# A random number for each byte value, and an odd one for each place in a word.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
+PLACE_VALUES = mix(np.arange(1001, 1001 + (1 << 12), dtype=np.uint64) * GOLDEN) | np.uint64(1)
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-    LIMIT = 400_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the words of a text, in order, with A-Z as a-z."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(LOWER), np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = IS_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.empty(0, np.uint64)
+    letters = data[~space[1:-1]]
+    starts = np.cumsum(lengths) - lengths
+    places = np.arange(len(letters)) - np.repeat(starts, lengths)
+    return mix(np.add.reduceat(BYTE_VALUES[letters] * PLACE_VALUES.take(places, mode="wrap"), starts))
 
 
-def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
-    if not words:
-        return np.empty(0, np.uint64)
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    run = min(width, len(words))
+    ids = word_hashes(text)
+    if not len(ids):
+        return ids
+    run = min(width, len(ids))
     rolled = ids[: len(ids) - run + 1].copy()
     for k in range(1, run):
         rolled = mix(rolled * GOLDEN + ids[k : len(ids) - run + 1 + k])
-    return np.unique(rolled)
+    rolled.sort()
+    return rolled[np.concatenate([[True], rolled[1:] != rolled[:-1]])]
 
 
 def sketch(sets: list[np.ndarray], size: int) -> np.ndarray:
