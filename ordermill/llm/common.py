@@ -48,20 +48,20 @@ def components(edges: DataFrame) -> DataFrame:
     def minima(links: DataFrame) -> DataFrame:
         return staged(links.groupBy("a").agg(F.min("b").alias("low")))
 
-    def total(links: DataFrame):
-        return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    def stars(links: DataFrame) -> bool:
+        """Whether every node either has one smaller neighbour or is the smallest itself."""
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+        ups = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+        return ups.where("ups > 1 or ups = 1 and least = 0").isEmpty()
 
     edges = edges.select("a", "b").where("a <> b")
     links = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while (now := total(links)) != before:
-        before = now
+    while not stars(links):
         both = links.union(links.select("b", "a"))
         low = minima(both).select("a", F.least("a", "low").alias("low"))
-        large = staged(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                       .where("a <> b").distinct())
-        low = minima(large)
-        small = large.join(low, "a")
+        large = staged(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b"))
+        small = large.join(minima(large), "a")
         links = staged(small.select("a", F.col("low").alias("b"))
                        .union(small.where("b <> low").select("b", "low")).distinct())
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

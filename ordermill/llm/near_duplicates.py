@@ -3,8 +3,9 @@
 Documents are linked when the Jaccard similarity of their sets of word shingles reaches a threshold, and
 grouped by the links. Equal sets are collapsed first, so exact copies cost one comparison. Sets that share
 a band of their sketches may be similar; chains of such candidates form families, and only within a family
-are sets compared. A large family is dealt into blocks of bounded size. Blocks are linked inside first;
-after that only sets outside the family's largest group still have to meet the other blocks.
+are sets compared. A large family is dealt into blocks of bounded size. Blocks are linked inside first, then
+the largest groups of the blocks through a few of their sets, level by level. After that only sets outside
+the family's largest group still have to meet the other blocks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import components, row_key, staged
@@ -26,6 +27,8 @@ BLOCK = 1000
 #: Pairs whose sketches agree in fewer coordinates than this below the threshold aren't compared in full:
 #: about seven standard deviations.
 SLACK = 0.2
+#: Sets that stand for the largest group of a block when blocks are linked.
+DELEGATES = 20
 
 
 def _features(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -49,57 +52,41 @@ def _sets(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]
         yield batch[["node", "family"]].assign(items=items)
 
 
-class Groups:
-    """Union-find over positions."""
-
-    def __init__(self, labels: list[int]):
-        first: dict[int, int] = {}
-        self.parent = [first.setdefault(label, i) for i, label in enumerate(labels)]
-
-    def find(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        self.parent[self.find(i)] = self.find(j)
-
-
 def link_sets(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between sets of one block that connect its groups: ``node, label, items`` in, pairs ``a, b`` out.
+    """Links between sets of one block that connect its groups: ``label, items`` in, pairs of labels ``a, b`` out.
 
     Rows with the same ``label`` are known to be connected. Sets that share a band are compared unless
     links found so far connect them already. With a column ``side``, only rows of different sides meet.
     """
     sets = [np.frombuffer(x, np.uint64) for x in rows["items"]]
-    nodes, sizes = rows["node"].to_numpy(), np.array([len(s) for s in sets])
+    labels, sizes = rows["label"].to_numpy(), np.array([len(s) for s in sets])
+    group = np.unique(labels, return_inverse=True)[1]
     sides = rows["side"].to_numpy() if "side" in rows else None
     sketches = sketch(sets, BANDS * ROWS)
     bands = band_keys(sketches, ROWS)
-    groups, links, compared = Groups(rows["label"].tolist()), [], set()
+    links, compared = [], set()
     for column in range(BANDS):
         order = np.argsort(bands[:, column], kind="stable")
-        starts = np.flatnonzero(np.diff(bands[order, column], prepend=bands[order[0], column] - 1) != 0)
-        for bucket in np.split(order, starts[1:]):
-            if len(bucket) < 2:
-                continue
-            for k, i in enumerate(bucket[:-1].tolist()):
+        starts = np.flatnonzero(bands[order[1:], column] != bands[order[:-1], column]) + 1
+        for bucket in np.split(order, starts):
+            for k, i in enumerate(bucket.tolist()):
+                if (group[bucket] == group[i]).all():
+                    break
                 others = bucket[k + 1 :]
+                others = others[group[others] != group[i]]
                 if sides is not None:
                     others = others[sides[others] != sides[i]]
-                root = groups.find(i)
-                others = np.array([j for j in others.tolist() if groups.find(j) != root], np.int64)
                 others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
                 alike = (sketches[others] == sketches[i]).mean(axis=1) >= percent / 100 - SLACK
                 for j in others[alike].tolist():
                     pair = (min(i, j), max(i, j))
-                    if pair in compared or groups.find(i) == groups.find(j):
+                    if group[i] == group[j] or pair in compared:
                         continue
                     compared.add(pair)
                     shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
-                        groups.join(i, j)
-                        links.append((nodes[i], nodes[j]))
+                        group[group == group[j]] = group[i]
+                        links.append((labels[i], labels[j]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -135,10 +122,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = staged(texts.select(key.alias("row"), "text").join(wanted, "row").dropDuplicates(["row"])
                   .select("node", "family", "text").mapInPandas(lambda b: _sets(b, shingle_words),
                                                                 "node long, family long, items binary"))
-    links = _links(sets, percent)
-
-    groups = components(links)
-    named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = classes.join(_groups(sets, percent), "node", "left").withColumn("component", F.coalesce("label", "node"))
     lowest = staged(named.groupBy("component").agg(F.min("low_id").alias("component_id"), F.min("low_row").alias("first")))
     named = staged(named.select("set_a", "set_b", "component").join(lowest, "component").drop("component"))
     alone = F.col("n_shingles") == 0
@@ -148,29 +132,53 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         (alone | (order == F.col("first"))).alias("first_row"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all sets of each family that reach the threshold in a chain."""
-    sizes = sets.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = staged(sets.join(staged(sizes), "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
-    inner = staged(dealt.withColumn("label", F.col("node")).groupBy("family", "block")
-                   .applyInPandas(lambda rows: link_sets(rows, percent), "a long, b long"))
-
-    split = dealt.where("blocks > 1")
-    if split.isEmpty():
-        return inner
-    labelled = staged(split.join(components(inner), "node", "left")
-                      .withColumn("label", F.coalesce("component", "node")).drop("component"))
-    counts = labelled.groupBy("family", "label").count()
-    largest = counts.groupBy("family").agg(F.max_by("label", "count").alias("largest"))
-    marked = labelled.join(staged(largest), "family")
+def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with each ``label`` replaced by the smallest label that the links connect it to."""
+    joined = components(links).withColumnRenamed("node", "label")
+    return staged(rows.join(joined, "label", "left").withColumn("label", F.coalesce("component", "label")).drop("component"))
+
+
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``label``: equal for sets of a family that chains of similar sets connect."""
+    def linked(rows: DataFrame, *keys: str) -> DataFrame:
+        return staged(rows.groupBy("family", *keys).applyInPandas(lambda block: link_sets(block, percent), "a long, b long"))
+
+    sizes = staged(sets.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    dealt = staged(sets.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("label", F.col("node")))
+    labels = _relabelled(dealt.select("node", "label"), linked(dealt, "block"))
+    blocks = sizes.agg(F.max("blocks")).first()[0] or 0
+    if blocks < 2:
+        return labels
+
+    split = staged(dealt.where("blocks > 1").drop("label").join(labels, "node"))
+    bridges = _bridges(split, blocks, linked)
+    split, labels = _relabelled(split, bridges), _relabelled(labels, bridges)
+
+    largest = split.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", "count").alias("largest"))
+    marked = split.join(staged(largest), "family")
     # Sets outside the largest group meet every block; they are dealt into blocks of their own.
     rest = marked.where("label <> largest")
-    tiles = staged(rest.groupBy("family", F.col("block").alias("rest_block")).agg(F.first("blocks").alias("blocks")))
-    homes = marked.join(tiles.select("family", "rest_block"), "family").withColumn("side", F.lit(0))
+    tiles = staged(rest.select("family", F.col("block").alias("rest_block")).distinct())
+    if tiles.isEmpty():
+        return labels
+    homes = marked.join(tiles, "family").withColumn("side", F.lit(0))
     guests = (rest.withColumn("rest_block", F.col("block"))
               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("side", F.lit(1)))
-    columns = ["family", "block", "rest_block", "node", "label", "items", "side"]
-    across = (homes.select(columns).union(guests.select(columns)).where("block <> rest_block")
-              .groupBy("family", "block", "rest_block").applyInPandas(lambda rows: link_sets(rows, percent), "a long, b long"))
-    return inner.union(staged(across))
+    columns = ["family", "block", "rest_block", "label", "items", "side"]
+    across = homes.select(columns).union(guests.select(columns)).where("block <> rest_block")
+    return _relabelled(labels, linked(across, "block", "rest_block"))
+
+
+def _bridges(split: DataFrame, blocks: int, linked) -> DataFrame:
+    """Links between the largest groups of all blocks of a family, found in levels of bounded size."""
+    keys, fan = ["family", "block"], BLOCK // DELEGATES
+    largest = split.groupBy(*keys, "label").count().groupBy(keys).agg(F.max_by("label", "count").alias("label"))
+    chosen, links = split.join(staged(largest), [*keys, "label"]), None
+    drawn = Window.partitionBy(keys).orderBy(F.xxhash64("node"), "node")  # a block at most
+    while blocks > 1:
+        chosen = staged(chosen.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= DELEGATES).drop("n")
+                        .withColumn("block", F.floor(F.col("block") / fan)))
+        found = linked(chosen, "block")
+        links, blocks = found if links is None else links.union(found), -(-blocks // fan)
+    return links
