@@ -1,9 +1,7 @@
 """Sketch-based reports for very large order feeds.
 
-* ``approx_daily_customers``: distinct customers per day from HyperLogLog
-  sketches (``hll_sketch_agg``), which merge map-side and never hold
-  customer lists. Days whose sketch reads at most ``exact_below`` are
-  recounted exactly, so small days are exact.
+* ``approx_daily_customers``: distinct customers per day, by one rule for
+  days of any size.
 * ``approx_duration_quantiles``: monthly p50/p90/p99 from Greenwald-Khanna
   summaries (``percentile_approx``); every returned value is an observed one.
 * ``heavy_customers``: customers holding a share of all items; counts come
@@ -16,27 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.facts import is_delivered
-from ordermill.operators.joins import broadcast_if_small
-from ordermill.sources.store import checkpoint_root
-
-HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
-
-
-def approx_daily_customers(items: DataFrame, lg_k: int = HLL_LG_K, exact_below: int = 400) -> DataFrame:
-    """Estimated distinct customers per calendar day of order_time."""
-    daily = items.where(F.col("order_time").isNotNull()).select(
-        F.to_date("order_time").alias("order_date"), "customer_id")
-    estimates = daily.groupBy("order_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("estimate"))
-    # One row per day, written once to the shared checkpoint folder so that the
-    # size check and the two joins below read it instead of recomputing the sketches.
-    checkpoint_root(estimates.sparkSession)
-    estimates = estimates.checkpoint(eager=True)
-    small_days = broadcast_if_small(estimates.where(F.col("estimate") <= exact_below).select("order_date"))
-    exact = (daily.join(small_days, "order_date", "left_semi")
-             .groupBy("order_date").agg(F.count_distinct("customer_id").alias("exact")))
-    return (estimates.join(exact, "order_date", "left")
-            .select("order_date", F.coalesce("exact", "estimate").cast("bigint").alias("customers")))
+
+
+def approx_daily_customers(items: DataFrame) -> DataFrame:
+    """Distinct customers per calendar day of order_time; one row per day and customer is all that is shuffled."""
+    daily = items.where(F.col("order_time").isNotNull()).select(F.to_date("order_time").alias("order_date"), "customer_id")
+    return daily.distinct().groupBy("order_date").agg(F.count("customer_id").alias("customers"))
 
 
 def approx_duration_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:

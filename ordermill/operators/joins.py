@@ -1,28 +1,10 @@
-"""Join helpers with explicit size checks."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.sources.store import checkpoint_root
-
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df``, materialised once, with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The side is written to the session's shared checkpoint folder
-    (``checkpoint()``), counted there, and the join then reads those files,
-    so its plan runs once. The hint is only given to a side whose size has
-    been checked; a larger side is left to Catalyst, which plans a shuffle
-    join.
-    """
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of ``scalars``, a global aggregate, to every row of ``df``.
@@ -38,11 +20,8 @@ def join_on_values(rows: DataFrame, per_value: DataFrame, keys: list[str], how:
     """Join ``per_value`` (one row per distinct key combination) back to ``rows``.
 
     Keys are compared NULL-safely, so a NULL list text finds its own entry;
-    the key columns of ``per_value`` are dropped from the result.
+    the key columns of ``per_value`` are not in the result.
     """
-    side = broadcast_if_small(per_value)
-    cond = [rows[k].eqNullSafe(side[k]) for k in keys]
-    joined = rows.join(side, cond, how)
-    for k in keys:
-        joined = joined.drop(side[k])
-    return joined
+    side = per_value.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [rows[k].eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(side, same, how).drop(*[f"_{k}" for k in keys])

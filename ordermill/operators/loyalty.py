@@ -19,7 +19,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import broadcast_if_small
 
 
 def purchase_lines(purchases: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def _member_lines(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     # Purchase lines bound the rows per member; join dates are broadcast when their count allows.
-    return priced_lines(purchases, menu).join(broadcast_if_small(first_join_dates(members)), "customer_id")
+    return priced_lines(purchases, menu).join(first_join_dates(members), "customer_id")
 
 
 def first_purchase_as_member(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -177,7 +176,7 @@ def _flagged(purchases: DataFrame, menu: DataFrame, members: DataFrame, join_day
     # member) are broadcast when their count allows; beyond that the join
     # shuffles and AQE's skew-join handling splits a hot member's partition.
     priced = purchases.join(menu, "product_id")
-    joined = priced.join(broadcast_if_small(first_join_dates(members)), "customer_id",
+    joined = priced.join(first_join_dates(members), "customer_id",
                          "inner" if members_only else "left")
     day, joined_on = F.col("order_date"), F.col("join_date")
     after = (day >= joined_on) if join_day_counts else (day > joined_on)

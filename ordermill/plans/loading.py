@@ -70,21 +70,19 @@ def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Append the submitted ratings to the folder's ratings table and return the table.
 
     The table (one per source folder) is partitioned by load, one load per
-    feed file, identified by the file's path, size and modification time
-    (Spark's ``_metadata`` columns). A run replaces the partitions of the
-    files it reads and no others (dynamic partition overwrite): a run that
-    stopped half way and is run again leaves each feed row in the table
-    exactly once, and a new file in the feed appends only its own rows.
+    feed file, identified by the file's path. A run replaces the partitions
+    of the files it reads and no others (dynamic partition overwrite), so a
+    repeated run or a file that is delivered again leaves each feed row in
+    the table once. Loads whose files have left the feed stay stored but
+    are not returned, so a feed rewritten under new names counts once too.
     """
     table = TableStore.for_session(spark).path(f"ratings-{folder_key(folder)}")
     source = spark.read.schema(schema_of("ratings")).parquet(feed_path(folder, "ratings"))
-    file_id = F.concat_ws("|", F.col("_metadata.file_path"), F.col("_metadata.file_size").cast("string"),
-                          F.col("_metadata.file_modification_time").cast("string"))
-    rows = source.select(*ratings_rows(source).columns, F.substring(F.sha2(file_id, 256), 1, 16).alias("load_id"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(table))
-    return (spark.read.schema("order_id BIGINT, rating INT, load_id STRING").parquet(table)
-            .select("order_id", "rating"))
+    load_id = F.substring(F.sha2(F.col("_metadata.file_path"), 256), 1, 16).alias("load_id")
+    (source.select(*ratings_rows(source).columns, load_id)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(table))
+    stored = spark.read.schema("order_id BIGINT, rating INT, load_id STRING").parquet(table)
+    return stored.join(source.select(load_id).distinct(), "load_id", "left_semi").select("order_id", "rating")
 
 
 def validate_delivery_feeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ the same tables.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,23 +50,23 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier version, and read it back.
-
-        Reading back the written files cuts the lineage: later steps start
-        from the table, not from a recomputation of its plan.
+        """The newest version of table ``name`` that was written to its end."""
+        fs, folder = _hadoop_fs(self.spark, self.path(name))
+        versions = sorted(status.getPath().toString() for status in fs.listStatus(folder))
+        return self.spark.read.parquet(next(v for v in reversed(versions) if path_exists(self.spark, f"{v}/_SUCCESS")))
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and read it back.
+
+        Each version has a folder of its own, named by its time: a write that
+        stops half way leaves the earlier version in force, and results that
+        were read from earlier versions stay valid. Old versions are kept.
+        Reading back the written files also cuts the lineage.
         """
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        version = f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(version)
+        return self.spark.read.parquet(version)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

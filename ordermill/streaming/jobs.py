@@ -30,18 +30,19 @@ from ordermill.sources import Feeds, TableStore, checkpoint_root
 from ordermill.sources.store import folder_key, path_exists
 from ordermill.sources.schemas import schema_of
 
-FILES_PER_TRIGGER = 16
-
 
 def feed_stream(spark: SparkSession, folder: str, name: str,
-                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+                files_per_trigger: int | None = None) -> DataFrame:
     """Feed ``name`` of ``folder`` as a stream, read with its declared schema.
 
     The path pattern matches ``<name>.parquet`` whether it is one file or a
-    folder of part files, plus files that land beside it later.
+    folder of part files, plus files that land beside it later. A batch
+    takes all files that wait, or at most ``files_per_trigger``.
     """
-    return (spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
+    reader = spark.readStream.schema(schema_of(name))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_tables(spark: SparkSession, folder: str, job: str) -> str:

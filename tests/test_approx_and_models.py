@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import approx, cleaning
 from ordermill.plans import analytics
-from ordermill.sources import Feeds
+from ordermill.sources import Feeds, TableStore
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def test_heavy_customers(spark, feeds):
 def test_duration_model_beats_mean(spark, data_root, fresh_store):
     predictions = analytics.predict_delivery_duration(spark, f"{data_root}/sf0.01")
     assert predictions.where("predicted_minutes IS NULL OR predicted_minutes <= 0").count() == 0
-    metrics = spark.read.parquet(str(fresh_store / "tables" / "model_metrics" / "delivery_duration")).first()
+    metrics = TableStore.for_session(spark).read("model_metrics/delivery_duration").first()
     assert metrics["model_mae"] <= 0.9 * metrics["mean_baseline_mae"]
 
 

@@ -51,11 +51,12 @@ def test_spend_and_points_agree(spark, folder):
 @pytest.mark.parametrize("job", [deliveries.avg_distance_per_customer_legacy, deliveries.changed_vs_unchanged,
                                  deliveries.ingredient_lists, loyalty.member_ranked_sales, deliveries.revenue_legacy])
 def test_results_do_not_depend_on_partitioning(spark, folder, job):
-    spark.conf.set("ordermill.feeds.spread", "true")
-    spread = job(spark, folder).collect()
-    spark.conf.set("ordermill.feeds.spread", "false")
+    few = job(spark, folder).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "31")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     try:
-        plain = job(spark, folder).collect()
+        many = job(spark, folder).collect()
     finally:
-        spark.conf.set("ordermill.feeds.spread", "true")
-    assert rows_differ(spread, plain) is None
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_differ(few, many) is None

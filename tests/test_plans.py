@@ -35,23 +35,12 @@ def test_legacy_fan_out_joins_see_one_row_per_order(spark, data_root):
 def test_scan_prunes_columns(spark, data_root):
     text = plan(deliveries.volume_by_hour(spark, f"{data_root}/sf0.001"))
     schema = text.split("ReadSchema: struct<")[1].split(">")[0]
-    # order_time, plus order_id when the small feed is spread on it.
-    assert {c.split(":")[0] for c in schema.split(",")} <= {"order_time", "order_id"}
+    assert {c.split(":")[0] for c in schema.split(",")} == {"order_time"}
 
 
-def test_broadcast_hint_only_below_the_checked_size(spark):
-    from ordermill.operators.joins import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
-        unhinted = plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in unhinted
+def test_hourly_volume_shuffles_only_partial_counts(spark, data_root):
+    text = plan(deliveries.volume_by_hour(spark, f"{data_root}/sf0.001"))
+    assert text.count("Exchange hashpartitioning") == 1 and text.index("Exchange hashpartitioning") < text.index("partial_count")
 
 
 @pytest.mark.parametrize("fn", [deliveries.item_descriptions, deliveries.ingredient_lists, deliveries.ingredient_usage,

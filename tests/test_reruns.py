@@ -2,6 +2,7 @@
 
 from tests.compare import rows_differ
 
+from ordermill.sources import TableStore
 from ordermill.plans import loading
 
 
@@ -37,7 +38,7 @@ def test_quarantine_holds_failing_rows(spark, data_root, fresh_store):
     assert len(counts) == 9
     tagged = 0
     for table in ("customer_orders", "runner_orders", "ratings"):
-        rows = spark.read.parquet(str(fresh_store / "tables" / "quarantine" / table))
+        rows = TableStore.for_session(spark).read(f"quarantine/{table}")
         assert rows.where("size(failed_checks) = 0").count() == 0
         tagged += rows.selectExpr("explode(failed_checks)").count()
     assert tagged == sum(counts.values())
@@ -55,6 +56,25 @@ def test_ratings_new_file_appends_only_its_rows(spark, data_root, tmp_path, fres
     assert rows_differ(table.collect(), source.collect()) is None
 
 
+def test_ratings_delivered_again_count_once(spark, data_root, tmp_path, fresh_store):
+    source, feed = spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet"), tmp_path / "feed"
+    source.write.parquet(str(feed / "ratings.parquet"))
+    loading.ratings_table(spark, str(feed))
+    for file in (feed / "ratings.parquet").glob("*.parquet"):
+        file.touch()  # the same file copied again
+    assert rows_differ(loading.ratings_table(spark, str(feed)).collect(), source.collect()) is None
+    source.coalesce(1).write.mode("overwrite").parquet(str(feed / "ratings.parquet"))  # new file names
+    assert rows_differ(loading.ratings_table(spark, str(feed)).collect(), source.collect()) is None
+
+
+def test_replaced_tables_keep_earlier_results_and_survive_a_stopped_write(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = store.replace(spark.range(3), "t")
+    store.replace(spark.range(5), "t")
+    (tmp_path / "t" / "99999999999999999999-stopped").mkdir()  # a write that never ended
+    assert first.count() == 3 and store.read("t").count() == 5
+
+
 def test_merge_rewrites_only_touched_blocks(spark, data_root, tmp_path, fresh_store):
     import os
 
