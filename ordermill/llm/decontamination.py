@@ -83,8 +83,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     candidates = (hits.join(staged(rarest), "shingle")
                   .select("row", "n_words", (F.col("pos") - F.col("offset")).alias("first"), size.alias("size"), "window", "length", "shingles")
                   .where("first >= 0 and first + size <= n_words"))
-    # A document's own hits, in order; their number is bounded by its length.
-    own = hits.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("pos", "shingle"))).alias("own"))
+    # A document's own hits, in order and once for repeated rows; their number is bounded by its length.
+    own = hits.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("pos", "shingle"))).alias("own"))
     at = F.array_position("places", F.col("first")).cast("int")
     return (candidates.join(own.select("row", F.col("own.pos").alias("places"), F.col("own.shingle").alias("own")), "row")
             .withColumn("at", at)

@@ -88,7 +88,7 @@ def sketch(sets: list[np.ndarray], size: int) -> np.ndarray:
 
 def band_keys(coordinates: np.ndarray, rows: int) -> np.ndarray:
     """A signed 64-bit key for each run of ``rows`` coordinates, different for each band."""
-    bands = coordinates.reshape(len(coordinates), -1, rows)
+    bands = coordinates.reshape(len(coordinates), coordinates.shape[1] // rows, rows)
     keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64) * GOLDEN, bands.shape[:2]).copy()
     for k in range(rows):
         keys = mix(keys ^ mix(bands[:, :, k]))
