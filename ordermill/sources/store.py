@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES_DIR_CONF = "ordermill.tables.dir"
 
@@ -39,6 +40,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: dict[str, list[str]] = {}  # versions that this store wrote, oldest first
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> "TableStore":
@@ -50,11 +52,20 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def newest(self, name: str) -> str | None:
+        """Folder of the newest version of table ``name`` that was written to its end."""
+        if not path_exists(self.spark, self.path(name)):
+            return None
+        fs, folder = _hadoop_fs(self.spark, self.path(name))
+        versions = sorted((status.getPath().toString() for status in fs.listStatus(folder)), reverse=True)
+        return next((v for v in versions if path_exists(self.spark, f"{v}/_SUCCESS")), None)
+
     def read(self, name: str) -> DataFrame:
         """The newest version of table ``name`` that was written to its end."""
-        fs, folder = _hadoop_fs(self.spark, self.path(name))
-        versions = sorted(status.getPath().toString() for status in fs.listStatus(folder))
-        return self.spark.read.parquet(next(v for v in reversed(versions) if path_exists(self.spark, f"{v}/_SUCCESS")))
+        version = self.newest(name)
+        if version is None:
+            raise FileNotFoundError(f"no table {name} under {self.root}")
+        return self.spark.read.parquet(version)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the new version of table ``name`` and read it back.
@@ -66,8 +77,27 @@ class TableStore:
         """
         version = f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(version)
+        self.written.setdefault(name, []).append(version)
         return self.spark.read.parquet(version)
 
+    def upsert(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Write a new version of table ``name`` in which the rows of ``df`` replace those with the same keys.
+
+        ``df`` has each key once; missing keys are equal to each other. Doing
+        it again with the same rows changes nothing. Of the versions that
+        this store wrote, the newest two are kept.
+        """
+        values = F.struct(*[c for c in df.columns if c not in keys])
+        rows = df.select(*keys, values.alias("_row"), F.lit(1).alias("_new"))
+        if self.newest(name):
+            rows = rows.unionByName(self.read(name).select(*keys, values.alias("_row"), F.lit(0).alias("_new")))
+        merged = rows.groupBy(*keys).agg(F.max_by("_row", "_new").alias("_row")).select(*keys, "_row.*")
+        table = self.replace(merged, name)
+        while len(self.written[name]) > 2:
+            fs, version = _hadoop_fs(self.spark, self.written[name].pop(0))
+            fs.delete(version, True)
+        return table
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, stable checkpoint folder of the session.

@@ -7,8 +7,9 @@ micro-batch harmless:
 
 * the file sink (``stream_clean_order_items``) commits each batch once in its
   ``_spark_metadata`` log;
-* ``foreachBatch`` sinks write each batch to a folder named by its batch id
-  with overwrite, so a batch replayed after a failure replaces its own output.
+* the other jobs keep a table with one row per key. Each batch brings the new
+  totals of the keys it touched, which replace the old ones, so a batch
+  replayed after a failure writes the same rows again.
 
 The ``(spark, folder)`` functions run the stream to the end of the files now
 present (``availableNow``) and return the maintained table. Run them again
@@ -54,6 +55,11 @@ def stream_tables(spark: SparkSession, folder: str, job: str) -> str:
     return TableStore.for_session(spark).path(f"streams/{job}-{folder_key(folder)}")
 
 
+def table_name(folder: str, job: str) -> str:
+    """Name, in the table store, of the table with one row per key that a stream job maintains."""
+    return f"streams/{job}-{folder_key(folder)}/current"
+
+
 def _sink_identity(spark: SparkSession, tables: str) -> str:
     """A random id stored in the sink folder when it is first used.
 
@@ -107,21 +113,15 @@ def stream_clean_order_items(spark: SparkSession, folder: str, trigger_once: boo
     return spark.read.schema(schema_of("customer_orders")).parquet(target).select(*ITEM_COLUMNS)
 
 
-def _batch_log_writer(path: str, partition_cols: tuple[str, ...] = ()):
-    """A foreachBatch function writing each batch to ``<path>/batch_id=<id>``, replaced on replay."""
+def _upserts(spark: SparkSession, table: str, keys: list[str]):
+    """A foreachBatch function that upserts each batch's rows into ``table`` of the session's store."""
+    store = TableStore.for_session(spark)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", *partition_cols).parquet(path))
+        store.upsert(batch, table, keys)
     return write
 
 
-def _latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For an upsert log of absolute values, the row of the latest batch per key."""
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool = True,
                           checkpoint: str | None = None,
                           rate: int = 10, bonus_ids=(1,), multiplier: int = 2) -> DataFrame:
@@ -130,88 +130,72 @@ def stream_loyalty_points(spark: SparkSession, folder: str, trigger_once: bool =
     A streaming aggregation keeps one running total per customer in the
     state store (partial sums are combined before the state shuffle, so a
     hot customer is no hot spot). In update mode each batch emits the new
-    totals of the customers it touched; they are logged per batch and the
-    table is the latest total of each customer.
+    totals of the customers it touched, which replace their rows in the table.
     """
-    tables = stream_tables(spark, folder, "loyalty_points")
+    tables = stream_tables(spark, folder, "customer_points")
     menu = Feeds(spark, folder).menu.select("product_id", "price")
     factor = F.when(F.col("product_id").isin(*bonus_ids), F.lit(rate * multiplier)).otherwise(F.lit(rate))
     totals = (feed_stream(spark, folder, "purchases").join(menu, "product_id")
               .groupBy("customer_id")
               .agg(F.sum(F.col("price") * factor).cast("decimal(38,2)").alias("total_points")))
-    log = f"{tables}/points_log"
-    writer = totals.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log))
-    _run(writer, spark, tables, "loyalty_points", trigger_once, checkpoint)
-    return _latest_per_key(spark.read.parquet(log), ["customer_id"], ["total_points"])
+    table = table_name(folder, "customer_points")
+    writer = totals.writeStream.outputMode("update").foreachBatch(_upserts(spark, table, ["customer_id"]))
+    _run(writer, spark, tables, "customer_points", trigger_once, checkpoint)
+    return TableStore.for_session(spark).read(table)
 
 
 def stream_runner_success_rate(spark: SparkSession, folder: str, trigger_once: bool = True,
                                checkpoint: str | None = None) -> DataFrame:
     """Running assigned and delivered counts per courier from the courier feed."""
-    tables = stream_tables(spark, folder, "runner_success")
+    tables = stream_tables(spark, folder, "courier_totals")
     rows = feed_stream(spark, folder, "runner_orders")
     counts = rows.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned"),
         F.count_if(missing_to_null("cancellation").isNull()).alias("delivered"))
-    log = f"{tables}/counts_log"
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_log_writer(log))
-    _run(writer, spark, tables, "runner_success", trigger_once, checkpoint)
-    latest = _latest_per_key(spark.read.parquet(log), ["runner_id"], ["assigned", "delivered"])
-    return latest.select("runner_id", "assigned", "delivered",
-                         ratio_half_up(F.col("delivered") * 100, F.col("assigned"), 4).alias("percentage"))
+    table = table_name(folder, "courier_totals")
+    writer = counts.writeStream.outputMode("update").foreachBatch(_upserts(spark, table, ["runner_id"]))
+    _run(writer, spark, tables, "courier_totals", trigger_once, checkpoint)
+    return TableStore.for_session(spark).read(table).select(
+        "runner_id", "assigned", "delivered",
+        ratio_half_up(F.col("delivered") * 100, F.col("assigned"), 4).alias("percentage"))
 
 
-def _hourly_writer(tables: str):
+def _hourly_writer(spark: SparkSession, tables: str, table: str):
     """foreachBatch function maintaining items and distinct orders per hour.
 
-    Per micro-batch, with ``b`` its batch id:
-
-    1. the batch's items are counted per (hour, order) and written, sorted by
-       hour, to ``hour_orders/batch_id=b``;
-    2. orders seen for the first time in their hour are found with an
-       anti-join against the earlier batches' rows of the batch's time range
-       (partition pruning on ``batch_id``, row-group pruning on the hour);
-    3. per-hour deltas - items added and new orders - go to
-       ``hourly_deltas/batch_id=b``.
-
-    Both writes replace the batch's own folder, so a replayed batch rewrites
-    the same rows and nothing is counted twice. Late rows simply add to their
-    own hour; no state is ever dropped.
+    Each batch's items are counted per (hour, order) and written, sorted by
+    hour, to ``hour_orders/batch_id=<id>``, which a replay replaces. The hours
+    of the batch are then counted anew from these rows of all batches so far
+    (row groups of other hours are skipped) and upserted into the table. Late
+    rows simply add to their own hour; no state is ever dropped.
     """
-    log_path, delta_path = f"{tables}/hour_orders", f"{tables}/hourly_deltas"
+    log, store = f"{tables}/hour_orders", TableStore.for_session(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        per_order = (batch.where(F.col("order_time").isNotNull())
-                     .groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour_start"),
-                              "order_id")
-                     .agg(F.count(F.lit(1)).alias("items")))
-        per_order.orderBy("hour_start").write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        mine = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
-        span = mine.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+        (batch.where(F.col("order_time").isNotNull())
+         .groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour_start"), "order_id")
+         .agg(F.count(F.lit(1)).alias("items"))
+         .orderBy("hour_start").write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}"))
+        hours = spark.read.parquet(f"{log}/batch_id={batch_id}").select("hour_start").distinct()
+        span = hours.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
         if span["lo"] is None:
             return
         # Bounds as wall-clock text: a datetime literal would be read in the session time zone.
         lo, hi = (F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz") for v in (span["lo"], span["hi"]))
-        earlier = (spark.read.parquet(log_path)
-                   .where((F.col("batch_id") < batch_id) & F.col("hour_start").between(lo, hi))
-                   .select("hour_start", "order_id"))
-        new_orders = (mine.join(earlier, ["hour_start", "order_id"], "left_anti")
-                      .select("hour_start", "order_id").distinct()
-                      .groupBy("hour_start").agg(F.count(F.lit(1)).alias("orders")))
-        deltas = (mine.groupBy("hour_start").agg(F.sum("items").alias("items"))
-                  .join(new_orders, "hour_start", "left")
-                  .select("hour_start", "items", F.coalesce("orders", F.lit(0)).alias("orders")))
-        deltas.write.mode("overwrite").parquet(f"{delta_path}/batch_id={batch_id}")
+        totals = (spark.read.parquet(log)
+                  .where((F.col("batch_id") <= batch_id) & F.col("hour_start").between(lo, hi))
+                  .join(hours, "hour_start", "left_semi")
+                  .groupBy("hour_start", "order_id").agg(F.sum("items").alias("items"))
+                  .groupBy("hour_start").agg(F.sum("items").alias("items"), F.count("order_id").alias("orders")))
+        store.upsert(totals, table, ["hour_start"])
     return write
 
 
 def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool = True,
                           checkpoint: str | None = None) -> DataFrame:
     """Items and distinct orders per calendar hour, maintained as order files arrive."""
-    tables = stream_tables(spark, folder, "volume_by_hour")
-    writer = feed_stream(spark, folder, "customer_orders").writeStream.foreachBatch(_hourly_writer(tables))
-    _run(writer, spark, tables, "volume_by_hour", trigger_once, checkpoint)
-    deltas = spark.read.parquet(f"{tables}/hourly_deltas")
-    return deltas.groupBy("hour_start").agg(F.sum("items").cast("bigint").alias("items"),
-                                            F.sum("orders").cast("bigint").alias("orders"))
+    tables, table = stream_tables(spark, folder, "hourly_volume"), table_name(folder, "hourly_volume")
+    writer = (feed_stream(spark, folder, "customer_orders").writeStream
+              .foreachBatch(_hourly_writer(spark, tables, table)))
+    _run(writer, spark, tables, "hourly_volume", trigger_once, checkpoint)
+    return TableStore.for_session(spark).read(table)

@@ -92,3 +92,18 @@ def test_merge_rewrites_only_touched_blocks(spark, data_root, tmp_path, fresh_st
     expected = cleaning.one_row_per_order(cleaning.clean_deliveries(full))
     assert rows_differ(merged.collect(), expected.collect()) is None
     assert os.path.isdir(table / "block=2")
+
+
+def test_stopped_merge_changes_nothing(spark, data_root, tmp_path, fresh_store):
+    feed = tmp_path / "feed" / "runner_orders.parquet"
+    full = spark.read.parquet(f"{data_root}/sf0.001/runner_orders.parquet")
+    full.where("order_id < 1000").write.parquet(str(feed))
+    first = loading.merge_deliveries(spark, str(feed.parent), block_size=500)
+    before = first.collect()
+    table = next((fresh_store / "tables").glob("deliveries_by_order-*"))
+    # A later version of a block whose merge never ended.
+    first.limit(3).write.parquet(str(table / "block=0" / "version=99999999999999999999-stopped"))
+    full.where("order_id >= 1000").write.mode("overwrite").parquet(str(feed))
+    merged = loading.merge_deliveries(spark, str(feed.parent), block_size=500)
+    assert rows_differ(merged.where("order_id < 1000").collect(), before) is None
+    assert rows_differ(first.collect(), before) is None

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import cleaning, couriers, loyalty
-from ordermill.sources import Feeds
+from ordermill.sources import Feeds, TableStore
 from ordermill.streaming import jobs as streams
 from tests.compare import rows_differ
 
@@ -78,3 +78,18 @@ def test_removed_sink_is_rebuilt_from_the_feed(spark, data_root, fresh_store):
     # The test removes the tables it made; the default checkpoint stays behind.
     shutil.rmtree(fresh_store / "tables")
     assert streams.stream_clean_order_items(spark, folder).count() == expected
+
+
+def test_stream_table_on_disk_has_each_key_once(spark, landing, tmp_path, fresh_store):
+    folder, source = landing
+    _run_in_two_halves(spark, folder, source, "purchases", streams.stream_loyalty_points, tmp_path)
+    table = TableStore.for_session(spark).read(streams.table_name(folder, "customer_points"))
+    assert table.count() == table.select("customer_id").distinct().count() > 0
+
+
+def test_upsert_replaces_rows_by_key_and_drops_its_old_versions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for rows in ([(1, "a"), (None, "b")], [(None, "c"), (2, "d")], [(2, "e")], [(2, "e")]):
+        table = store.upsert(spark.createDataFrame(rows, "id int, name string"), "t", ["id"])
+    assert sorted(table.collect(), key=str) == sorted([(1, "a"), (None, "c"), (2, "e")], key=str)
+    assert len(list((tmp_path / "t").iterdir())) == 2
