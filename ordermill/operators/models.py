@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
@@ -40,12 +40,10 @@ def _order_context(items: DataFrame) -> DataFrame:
                     "first_order_time"))
 
 
-def _courier_prior(train: DataFrame, label: str, name: str) -> DataFrame:
-    """Smoothed per-courier mean of ``label`` over training rows only (target encoding)."""
-    overall = train.agg(F.avg(label).alias("_g"))
-    per = train.groupBy("runner_id").agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
-    return per.transform(with_scalars, overall).select(
-        "runner_id", ((F.col("_s") + F.col("_g") * PRIOR_WEIGHT) / (F.col("_n") + PRIOR_WEIGHT)).alias(name))
+def _courier_mean(kind: str, name: str) -> TargetEncoder:
+    """Smoothed mean label of each courier's training rows; couriers not seen there get the overall mean."""
+    return TargetEncoder(inputCols=["runner_id"], outputCols=[name], labelCol="label", targetType=kind,
+                         smoothing=PRIOR_WEIGHT, handleInvalid="keep")
 
 
 def duration_examples(items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -73,23 +71,22 @@ def _mae(df: DataFrame, prediction: F.Column) -> F.Column:
 def fit_duration_model(examples: DataFrame):
     """Fit the duration model on non-held-out examples.
 
-    Returns (predictions for every example, fitted pipeline, courier prior,
-    metrics DataFrame with held-out MAE of the model and of the training mean).
+    Returns (predictions for every example, fitted pipeline, metrics DataFrame
+    with held-out MAE of the model and of the training mean). The pipeline
+    holds all it needs to score new rows of ``duration_examples``.
     """
     train = examples.where(~_held_out())
-    prior = _courier_prior(train, "label", "courier_mean")
     overall = train.agg(F.avg("label").alias("train_mean"))
-    features = (examples.join(prior, "runner_id", "left").transform(with_scalars, overall)
-                .withColumn("courier_mean", F.coalesce("courier_mean", "train_mean")))
     pipeline = Pipeline(stages=[
+        _courier_mean("continuous", "courier_mean"),
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["distance", "items", "courier_mean", "hour_vec", "weekday_vec"],
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
     ])
-    model = _fit(pipeline, features.where(~_held_out()))
-    scored = model.transform(features).withColumn(
+    model = _fit(pipeline, train)
+    scored = model.transform(examples).transform(with_scalars, overall).withColumn(
         "predicted_minutes", F.greatest(F.col("prediction"), F.lit(MIN_MINUTES)))
     held = scored.where(_held_out())
     metrics = held.agg(_mae(held, F.col("predicted_minutes")).alias("model_mae"),
@@ -100,14 +97,15 @@ def fit_duration_model(examples: DataFrame):
 
 
 def rating_examples(items: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Delivered, validly rated orders with features; label 1 for a lowest rating of 1 or 2."""
+    """Delivered orders with features; label 1 for a lowest rating of 1 or 2, missing without a valid rating."""
     valid = (ratings.where(F.col("rating").between(1, 5)).groupBy("order_id")
              .agg(F.min("rating").alias("rating")))
-    rows = by_order(deliveries.where(is_delivered() & F.col("pickup_time").isNotNull())).distinct()
+    rows = by_order(deliveries.where(is_delivered())).distinct()
     speed = F.when(F.col("duration") > 0, F.col("distance") * 60 / F.col("duration"))
-    return (rows.join(_order_context(items), "order_id").join(valid, "order_id")
-            .select("order_id", "runner_id", "rating", "items", "hour", "weekday",
-                    minutes_between("first_order_time", "pickup_time").cast("double").alias("wait_minutes"),
+    return (rows.join(_order_context(items), "order_id").join(valid, "order_id", "left")
+            .select("order_id", "runner_id", "rating", "items",
+                    F.coalesce("hour", F.lit(0)).alias("hour"), F.coalesce("weekday", F.lit(0)).alias("weekday"),
+                    F.coalesce(minutes_between("first_order_time", "pickup_time").cast("double"), F.lit(0.0)).alias("wait_minutes"),
                     F.coalesce(F.col("duration").cast("double"), F.lit(0.0)).alias("duration"),
                     F.coalesce(F.col("distance").cast("double"), F.lit(0.0)).alias("distance"),
                     F.coalesce(speed.cast("double"), F.lit(0.0)).alias("speed"),
@@ -115,13 +113,15 @@ def rating_examples(items: DataFrame, deliveries: DataFrame, ratings: DataFrame)
 
 
 def fit_low_rating_model(examples: DataFrame):
-    """Logistic model of a low (1-2) rating; returns (scores, model, metrics)."""
-    train = examples.where(~_held_out())
-    prior = _courier_prior(train, "label", "courier_low_rate")
+    """Logistic model of a low (1-2) rating, learned from rated orders; returns (scores, model, metrics).
+
+    Every order is scored, rated or not. The model holds all it needs to
+    score new rows of ``rating_examples``.
+    """
+    train = examples.where(~_held_out() & F.col("label").isNotNull())
     overall = train.agg(F.avg("label").alias("train_rate"))
-    features = (examples.join(prior, "runner_id", "left").transform(with_scalars, overall)
-                .withColumn("courier_low_rate", F.coalesce("courier_low_rate", "train_rate")))
     pipeline = Pipeline(stages=[
+        _courier_mean("binary", "courier_low_rate"),
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["wait_minutes", "duration", "distance", "speed", "items",
@@ -129,21 +129,33 @@ def fit_low_rating_model(examples: DataFrame):
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
-    model = _fit(pipeline, features.where(~_held_out()))
-    scored = model.transform(features).withColumn("p_low", vector_to_array("probability")[1])
+    model = _fit(pipeline, train)
+    scored = (model.transform(examples).transform(with_scalars, overall)
+              .withColumn("p_low", vector_to_array("probability")[1]))
     # Flag the riskiest orders: those at or above the training base rate of low ratings.
     flagged = scored.withColumn("likely_low", F.col("p_low") >= F.col("train_rate"))
-    held = flagged.where(_held_out())
+    held = flagged.where(_held_out() & F.col("label").isNotNull())
     hits = F.col("likely_low") & (F.col("label") == 1)
     metrics = held.agg(
         F.count(F.lit(1)).alias("held_out_rows"),
         F.avg("label").alias("low_rate"),
+        F.avg(F.pow(F.col("p_low") - F.col("label"), 2)).alias("model_error"),
+        F.avg(F.pow(F.col("train_rate") - F.col("label"), 2)).alias("constant_error"),
         F.try_divide(F.count_if(hits), F.count_if("likely_low")).alias("precision"),
         F.try_divide(F.count_if(hits), F.count_if(F.col("label") == 1)).alias("recall"))
     scores = flagged.select("order_id", "runner_id", "rating", F.round("p_low", 6).alias("p_low"), "likely_low")
     return scores, model, metrics
 
 
+def unrated_risk(scores: DataFrame) -> DataFrame:
+    """Risk of a low rating per order, for orders without a valid rating and for held-out ones.
+
+    An order that several couriers served has the highest of its risks.
+    """
+    return (scores.where(F.col("rating").isNull() | _held_out()).groupBy("order_id")
+            .agg(F.max("rating").isNotNull().alias("rated"), F.max("p_low").alias("low_risk")))
+
+
 SEGMENT_FEATURES = ["orders", "recency_days", "avg_items", "modified_share"]
 
 

@@ -38,7 +38,7 @@ def predict_delivery_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_low_rating(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the low-rating model, save it and its held-out precision and recall, and return scores."""
+    """Fit the low-rating model, save it and its held-out quality, and score every delivered order."""
     d = DeliveryInputs(spark, folder)
     store = TableStore.for_session(spark)
     examples = store.replace(models.rating_examples(d.items, d.deliveries, d.ratings), "features/low_rating")
@@ -48,6 +48,14 @@ def predict_low_rating(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace(scores, "predictions/low_rating")
 
 
+def unrated_order_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of a low rating for delivered orders that nobody has rated, so that support can follow up.
+
+    Held-out rated orders are listed too, to judge the risks by.
+    """
+    return models.unrated_risk(predict_low_rating(spark, folder))
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segment delivery customers with k-means and save the model and the segment table."""
     d = DeliveryInputs(spark, folder)

@@ -1,11 +1,13 @@
 """Error bounds of the sketch reports and quality of the learned ones."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ordermill.operators import approx, cleaning
 from ordermill.plans import analytics
 from ordermill.sources import Feeds, TableStore
+from tests.compare import rows_differ
 
 
 @pytest.fixture(scope="module")
@@ -55,12 +57,32 @@ def test_duration_model_beats_mean(spark, data_root, fresh_store):
     assert predictions.where("predicted_minutes IS NULL OR predicted_minutes <= 0").count() == 0
     metrics = TableStore.for_session(spark).read("model_metrics/delivery_duration").first()
     assert metrics["model_mae"] <= 0.9 * metrics["mean_baseline_mae"]
+    store = TableStore.for_session(spark)
+    saved = PipelineModel.load(store.path("models/delivery_duration"))
+    new = store.read("features/delivery_duration").drop("label").limit(20).withColumn("runner_id", F.lit(10**9).cast("long"))
+    assert saved.transform(new).where("prediction is not null").count() == 20
 
 
 def test_low_rating_model_and_segments(spark, data_root, fresh_store):
     scores = analytics.predict_low_rating(spark, f"{data_root}/sf0.001")
     assert scores.where("p_low < 0 OR p_low > 1").count() == 0
+    store = TableStore.for_session(spark)
+    saved = PipelineModel.load(store.path("models/low_rating"))
+    assert saved.transform(store.read("features/low_rating").drop("label", "rating").limit(20)).count() == 20
     segments = analytics.customer_segments(spark, f"{data_root}/sf0.001")
     customers = Feeds(spark, f"{data_root}/sf0.001").customer_orders.select("customer_id").distinct().count()
     assert segments.count() == customers
     assert segments.select("segment").distinct().count() > 1
+
+
+def test_every_delivered_order_without_rating_has_a_risk(spark, data_root, fresh_store):
+    feeds = Feeds(spark, f"{data_root}/odd")
+    risks = analytics.unrated_order_risk(spark, f"{data_root}/odd")
+    delivered = cleaning.clean_deliveries(feeds.runner_orders).where("cancellation IS NULL").select("order_id")
+    rated = feeds.ratings.where("rating BETWEEN 1 AND 5").select("order_id")
+    orders = feeds.customer_orders.select("order_id").distinct().join(delivered, "order_id", "left_semi")
+    unrated = orders.join(rated, "order_id", "left_anti")
+    held_out = orders.join(rated, "order_id", "left_semi").where("order_id % 10 = 0")
+    assert rows_differ(risks.where("NOT rated").select("order_id").collect(), unrated.collect()) is None
+    assert rows_differ(risks.where("rated").select("order_id").collect(), held_out.collect()) is None
+    assert risks.where("low_risk IS NULL OR low_risk NOT BETWEEN 0 AND 1").count() == 0
