@@ -2,8 +2,9 @@
 
 A page is cut into blocks of running text. The first pass decides on blocks that are clear: running text has
 many stop words and few links, menus have many links. In the second pass short blocks in between take the
-class of the nearest decided blocks, so that headings and brief paragraphs stay with their article. What the
-markup itself names as navigation, form, notice, advert or comment is never text.
+class of the nearest decided blocks, so that headings and brief paragraphs stay with their article; an article
+or main element speaks for such blocks, but doesn't decide on clear ones. What the markup itself names as
+navigation, form, notice, advert or comment is never text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement alert banner breadcrumb bre
                         "footer gdpr login masthead menu modal nav navbar navigation newsletter notice popup promo related replies reply "
                         "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 NAME_PARTS = re.compile(r"[a-z]+")
+WORDS = re.compile(r"[^\W\d_]+")
 
 
 class Blocks(HTMLParser):
@@ -46,7 +48,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = [[[], 0, 0]]
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.open: list[tuple[str, int, bool, bool | None]] = [("", 0, False, False)]
 
     def break_block(self) -> None:
         if self.blocks[-1][0]:
@@ -69,7 +71,9 @@ class Blocks(HTMLParser):
             region = -1
         elif tag in ("article", "main"):
             region = 1
-        self.open.append((tag, region, silent or tag in SILENT or "hidden" in given, link or tag == "a"))
+        # A title may link to its own page, which doesn't make it a menu.
+        link = None if tag == "h1" or link is None else link or tag == "a"
+        self.open.append((tag, region, silent or tag in SILENT or "hidden" in given, link))
         if tag in BLOCKS or region != self.open[-2][1]:
             self.break_block()
 
@@ -92,21 +96,28 @@ class Blocks(HTMLParser):
                 self.blocks[-1][1] += len(data)
 
 
-def first_class(text: str, linked: int, region: int) -> int:
-    """1 for running text, -1 for boilerplate, 0 for a block that its neighbours decide."""
-    if region == -1:
-        return -1
-    words = text.split(" ")
-    density = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words) / len(words)
-    links = linked / len(text)
-    if region == 1:
-        return 1 if density >= 0.1 and links < 0.5 else 0
-    if links > 0.33 or text.startswith("©"):
+def stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many words it has."""
+    words = WORDS.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words), len(words)
+
+
+def first_class(text: str, linked: int, region: int, density: float | None) -> int:
+    """1 for running text, -1 for boilerplate, 0 for a block that its neighbours decide.
+
+    ``density`` is the share of stop words, or None if the page's language has none of them.
+    """
+    if linked > (0.5 if region == 1 else 0.33) * len(text) or text.startswith("©"):
         return -1
     if len(text) < 80:
         return 0
+    if density is None:
+        return region
     if density >= 0.2:
         return 1
+    if region == 1:
+        # A brief paragraph of an article may have few stop words by chance.
+        return 0 if density >= 0.05 or len(text) < 200 else -1
     return 0 if density >= 0.1 else -1
 
 
@@ -115,12 +126,12 @@ def main_text(html: str | None) -> str:
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = [(text, linked, region) for parts, linked, region in parser.blocks if (text := " ".join("".join(parts).split()))]
-    if any(region == 1 for _, _, region in blocks):
-        # A page that marks its article has no text elsewhere.
-        blocks = [(text, linked, region or -1) for text, linked, region in blocks]
-    classes = [first_class(*block) for block in blocks]
-    before, after, last = [0] * len(classes), [0] * len(classes), 0
+    blocks = [(text, linked, region) for parts, linked, region in parser.blocks
+              if region != -1 and (text := " ".join("".join(parts).split()))]
+    counts = [stop_words(text) for text, _, _ in blocks]
+    known = 10 * sum(stops for stops, _ in counts) >= sum(words for _, words in counts)
+    classes = [first_class(*block, stops / max(words, 1) if known else None) for block, (stops, words) in zip(blocks, counts)]
+    before, after = [0] * len(classes), [0] * len(classes)
     for side, order in ((before, range(len(classes))), (after, range(len(classes) - 1, -1, -1))):
         last, seen = 0, None
         for i in order:
@@ -129,8 +140,9 @@ def main_text(html: str | None) -> str:
                 last, seen = 0, blocks[i][2]
             last = classes[i] or last
             side[i] = last
+    # In an article, only boilerplate on both sides speaks against an undecided block.
     kept = [text for (text, _, region), own, left, right in zip(blocks, classes, before, after)
-            if own == 1 or own == 0 and (left + right > 0 or left + right == 0 and region == 1)]
+            if own == 1 or own == 0 and left + right > (-2 if region == 1 else 0)]
     return " ".join(kept)
 
 

@@ -96,3 +96,17 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     <div id="comments"><p>{body}</p></div><footer>© 2024</footer></body></html>"""
     assert main_text(html) == f"A & B {body} {body}"
     assert main_text(None) == main_text("") == main_text("<nav><a>Home</a></nav>") == ""
+
+
+STORY = "This is the story of a town by the sea and of the people who live in it, as it was told to us."
+
+
+def test_main_text_judges_blocks_inside_and_outside_an_article():
+    links = "".join(f"<li><a href=/{i}>Another page of this site</a></li>" for i in range(9))
+    # Made-up advert.
+    advert = "Brand new sofas! Huge discounts! Free delivery! Order today! " * 4
+    teaser = "<article><h2><a href=/x>Read about boats</a></h2></article>"
+    assert main_text(f"<div><p>{STORY}</p><p>{STORY}</p></div>{teaser}") == f"{STORY} {STORY}"
+    assert main_text(f"<main><h1><a href=/>Title</a></h1><p>{STORY}</p><ul>{links}</ul><div>{advert}</div><p>{STORY}</p></main>") == (
+        f"Title {STORY} {STORY}")
+    assert main_text(f"<article><p>{'海辺の町の話です。' * 20}</p></article>") == "海辺の町の話です。" * 20
