@@ -110,3 +110,17 @@ def test_main_text_judges_blocks_inside_and_outside_an_article():
     assert main_text(f"<main><h1><a href=/>Title</a></h1><p>{STORY}</p><ul>{links}</ul><div>{advert}</div><p>{STORY}</p></main>") == (
         f"Title {STORY} {STORY}")
     assert main_text(f"<article><p>{'海辺の町の話です。' * 20}</p></article>") == "海辺の町の話です。" * 20
+
+
+@pytest.mark.parametrize("html", [
+    "<body><form action=/><div><p>{0}</p><p>{0}</p></div></form></body>",
+    "<body><div class='page no-sidebar'><p>{0}</p><p>{0}</p></div></body>",
+    "<body><div class=sidebar-layout><p>{0}</p><p>{0}</p></div><div class=comments><p>{0}</p><p>{0}</p></div></body>",
+    "<body><div id=search><article><p>{0}</p><p>{0}</p></article></div><p>Go</p></body>",
+    "<head><title>T</title><body><p>{0}</p><p>{0}</p></body>",
+    "<head><title>T</title><p>{0}<p>{0}",
+    "<p>{0}</p><p class=ad>Buy a boat<p>{0}</p>",
+    "<ul><li>{0}<li class=ad>Buy a boat<li>{0}</ul>",
+])
+def test_main_text_survives_wrappers_and_omitted_tags(html):
+    assert main_text(html.format(STORY)) == f"{STORY} {STORY}"
