@@ -8,8 +8,9 @@ finds its place from its length and its number among documents of that length.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,12 +24,12 @@ from ordermill.llm.tokens import token_ids, vocabulary_path
 Step = tuple[int, tuple[int, ...]]
 
 
-def fillings(left: np.ndarray) -> list[Step]:
-    """Ways to fill a sequence around the longest document left, least waste first.
+def likely_fillings(left: np.ndarray) -> list[Step]:
+    """A few good ways to fill a sequence around the longest document left, least waste first.
 
     ``left[n]`` documents of length ``n`` remain; the last index is the capacity. For every length that may
-    come second, the longest that still fit follow. A filling is dominated if another wastes no more and has
-    a longer second document. Each comes with the number of times it can be repeated.
+    come second, the longest that still fit follow. Fillings are left out if another wastes no more and has a
+    longer second document. Each comes with the number of times it can be repeated.
     """
     capacity = len(left) - 1
     lengths = np.flatnonzero(left)
@@ -46,14 +47,16 @@ def fillings(left: np.ndarray) -> list[Step]:
         if second[k] <= widest:
             continue
         filling = (longest, *(int(c[k]) for c in chosen if c[k]))
-        uses = Counter(filling)
-        times = min(int(left[n]) // use for n, use in uses.items())
-        if times:
+        if times := _repeats(left, filling):
             widest = second[k]
             found.append((times, filling))
     return found or [(1, _greedy(left, longest))]
 
 
+def _repeats(left: np.ndarray, filling: tuple[int, ...]) -> int:
+    return min(int(left[n]) // use for n, use in Counter(filling).items())
+
+
 def _greedy(left: np.ndarray, longest: int) -> tuple[int, ...]:
     """The longest document with the longest ones that fit, no length more often than it is there."""
     rest, filling, room = left.copy(), [longest], len(left) - 1 - longest
@@ -69,28 +72,106 @@ def best_fit(counts: np.ndarray) -> list[Step]:
     """A packing that always takes the filling with the least waste."""
     left, steps = counts.copy(), []
     while left.any():
-        times, filling = fillings(left)[0]
+        times, filling = likely_fillings(left)[0]
         np.subtract.at(left, list(filling), times)
         steps.append((times, filling))
     return steps
 
 
-def complete_bins(counts: np.ndarray, tries: int = 3000) -> list[Step]:
-    """Branch and bound over fillings; ``counts[n]`` documents have length ``n``, the last index is the capacity.
+def exact_fillings(lengths: list[int], counts: list[int], sums: list[int], total: int, below: int) -> Iterator[tuple[int, ...]]:
+    """All choices among the ``below`` shortest lengths that add up to ``total``, longest first.
+
+    Bit ``s`` of ``sums[i]`` tells whether the ``i`` shortest lengths can add up to ``s``.
+    """
+    if not total:
+        yield ()
+        return
+    for i in range(min(below, bisect_right(lengths, total)) - 1, -1, -1):
+        if not sums[i + 1] >> total & 1:
+            return
+        for uses in range(min(counts[i], total // lengths[i]), 0, -1):
+            rest = total - uses * lengths[i]
+            if sums[i] >> rest & 1:
+                for others in exact_fillings(lengths, counts, sums, rest, i):
+                    yield (lengths[i],) * uses + others
+
+
+def fits_into(pieces: tuple[int, ...], places: tuple[int, ...]) -> bool:
+    """Whether the pieces, longest first, are seen to fit into the places; each goes to the tightest one."""
+    room = sorted(places)
+    for piece in pieces:
+        at = bisect_left(room, piece)
+        if at == len(room):
+            return False
+        insort(room, room.pop(at) - piece)
+    return True
+
+
+def fillings(left: np.ndarray) -> Iterator[Step | None]:
+    """All undominated fillings around the longest document left, least waste first; None for each dominated one.
+
+    A filling is dominated if its documents fit into the places of another's: exchanging them never takes more
+    sequences. Each filling comes as often as it can be repeated, and later half as often, down to once.
+    """
+    longest = int(np.flatnonzero(left)[-1])
+    room = len(left) - 1 - longest
+    rest = left[: room + 1].copy()
+    if longest <= room:
+        rest[longest] -= 1
+    lengths = np.flatnonzero(rest).tolist()
+    if not lengths:
+        yield int(left[longest]) if longest > room else 1, (longest,)
+        return
+    counts, sums, within = rest[lengths].tolist(), [1], (2 << room) - 1
+    for length, count in zip(lengths, counts):
+        reached, uses, step = sums[-1], min(count, room // length), 1
+        while uses:
+            step = min(step, uses)
+            reached |= reached << step * length & within
+            uses, step = uses - step, 2 * step
+        sums.append(reached)
+    found: list[tuple[int, ...]] = []
+    fewer: deque[Step] = deque()
+    # The longest document that fits, alone, dominates all that is no longer in total.
+    for total in range(room, lengths[-1] - 1, -1):
+        if not sums[-1] >> total & 1:
+            continue
+        for others in exact_fillings(lengths, counts, sums, total, len(lengths)):
+            if any(fits_into(others, other) for other in found):
+                yield None
+            else:
+                found.append(others)
+                filling = (longest, *others)
+                times = _repeats(left, filling)
+                yield times, filling
+                if len(others) == 1 and total == room:
+                    return  # nothing is better than a pair without waste
+                if times > 1:
+                    fewer.append((times // 2, filling))
+            if total == lengths[-1]:
+                break
+    while fewer:
+        times, filling = fewer.popleft()
+        yield times, filling
+        if times > 1:
+            fewer.append((times // 2, filling))
+
+
+def search(counts: np.ndarray, branches: Callable[[np.ndarray], Iterable[Step | None]], best: list[Step], tries: int) -> list[Step]:
+    """Branch and bound over the fillings that ``branches`` gives for the documents left; the best packing found.
 
-    The best-fit packing is the first incumbent. A branch ends when the sequences used, plus the fewest that
-    the remaining tokens need, don't beat the incumbent. The search ends at a packing that wastes less than
-    one sequence, which none can beat, or after ``tries`` steps with the best packing found.
+    A branch ends when the sequences used, plus the fewest that the remaining tokens need, don't beat the
+    incumbent ``best``. The search ends at a packing that wastes less than one sequence, which none can beat,
+    or after ``tries`` steps.
     """
     capacity = len(counts) - 1
     weights = np.arange(capacity + 1)
-    best = best_fit(counts)
     fewest, used = sum(times for times, _ in best), 0
     bound = -(-int(counts @ weights) // capacity)
-    left, path, open_steps = counts.copy(), [], [iter(fillings(counts))] if counts.any() else []
+    left, path, open_steps = counts.copy(), [], [iter(branches(counts))] if counts.any() else []
     while open_steps and fewest > bound and tries:
-        step = next(open_steps[-1], None)
-        if step is None:
+        step = next(open_steps[-1], ())
+        if step == ():
             open_steps.pop()
             if path:
                 times, filling = path.pop()
@@ -98,6 +179,8 @@ def complete_bins(counts: np.ndarray, tries: int = 3000) -> list[Step]:
                 used -= times
             continue
         tries -= 1
+        if step is None:
+            continue
         times, filling = step
         np.subtract.at(left, list(filling), times)
         if used + times - (-int(left @ weights) // capacity) >= fewest:
@@ -106,13 +189,22 @@ def complete_bins(counts: np.ndarray, tries: int = 3000) -> list[Step]:
         path.append(step)
         used += times
         if left.any():
-            open_steps.append(iter(fillings(left)))
+            open_steps.append(iter(branches(left)))
         else:
             best, fewest = path.copy(), used
             open_steps.append(iter(()))
     return best
 
 
+def complete_bins(counts: np.ndarray, tries: int = 3000) -> list[Step]:
+    """A packing in few sequences; ``counts[n]`` documents have length ``n``, the last index is the capacity.
+
+    The best-fit packing is improved by a search over likely fillings, then by one over all undominated ones.
+    If that ends within its ``tries`` steps, no packing takes fewer sequences.
+    """
+    return search(counts, fillings, search(counts, likely_fillings, best_fit(counts), tries), tries)
+
+
 def places(steps: list[Step]) -> pd.DataFrame:
     """For each length, the runs of documents that a step places: ``length, first, sequence, offset, uses``."""
     rows, following, sequence = [], Counter(), 0

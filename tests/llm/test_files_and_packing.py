@@ -50,6 +50,30 @@ def test_search_beats_taking_the_longest_that_fits():
     assert sum(times for times, _ in complete_bins(counts)) == 2
 
 
+def test_search_fills_sequences_with_several_short_documents():
+    counts = np.zeros(1025, np.int64)
+    counts[[565, 412, 204, 153]] = [1000, 1000, 3000, 3000]  # 565 + 3 * 153 and 412 + 3 * 204
+    steps = complete_bins(counts)
+    assert sum(times for times, _ in steps) == 2000
+    for times, filling in steps:
+        np.subtract.at(counts, list(filling), times)
+    assert not counts.any()
+
+
+def test_search_finds_the_fewest_sequences_of_small_sets():
+    def fewest(lengths, bins=()):
+        if not lengths:
+            return len(bins)
+        found = [fewest(lengths[1:], (*bins, lengths[0]))]
+        found += [fewest(lengths[1:], (*bins[:i], b + lengths[0], *bins[i + 1 :])) for i, b in enumerate(bins) if b + lengths[0] <= 20]
+        return min(found)
+
+    rng = np.random.default_rng(1)
+    for _ in range(60):
+        lengths = rng.integers(2, 14, 7).tolist()
+        assert sum(times for times, _ in complete_bins(np.bincount(lengths, minlength=21))) == fewest(lengths)
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 1000, 4097])
 def test_permutation_is_one_to_one(count):
     slots = permute(np.arange(count), count, key=7)
