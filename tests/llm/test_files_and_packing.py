@@ -23,9 +23,9 @@ def tokens(text):
 
 def test_ids_equal_the_tokenizers_library():
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     for _, text in TEXTS:
         assert tokens(text).tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 2]
+    assert tokens("a<|endoftext|>b").tolist()[1] == library.token_to_id("<|endoftext|>")
 
 
 def test_packing_places_every_piece_once(spark):
