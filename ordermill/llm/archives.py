@@ -7,7 +7,9 @@ a revisit record names the response record that has them.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 
@@ -92,33 +94,72 @@ def frames(data: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def has_digest(data: bytes, digest: str) -> bool:
+    """Whether ``algorithm:value`` is the digest of the data, in base 16, 32 or 64; true if it can't be checked."""
+    algorithm, _, value = digest.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return True
+    found, value = hashlib.new(algorithm, data).digest(), value.rstrip("=")
+    return (value.lower() == found.hex() or value.upper() == base64.b32encode(found).decode().rstrip("=")
+            or value in (base64.b64encode(found).decode().rstrip("="), base64.urlsafe_b64encode(found).decode().rstrip("=")))
+
+
+def unchunked(body: bytes) -> bytes:
+    """The content of a chunked HTTP body; the body itself if it was stored without its chunk sizes."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = body[at:end].split(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9a-fA-F]+", size):
+            return body
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return b"".join(parts) if parts else body
+
+
 def parse(data: bytes) -> dict:
     """Fields of one record; raises ValueError when its headers, lengths or digest are wrong."""
     head, blank, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "surrogatepass").split("\r\n")
     if not blank or not version.startswith("WARC/1."):
         raise ValueError("no WARC header")
-    fields = {}
+    fields, name = {}, ""
     for line in lines:
+        if line[:1] in (" ", "\t") and name:  # goes on with the field before
+            fields[name] += " " + line.strip()
+            continue
         name, colon, value = line.partition(":")
         if not colon:
             raise ValueError(f"no field: {line[:80]}")
-        fields[name.strip().lower()] = value.strip()
+        name = name.strip().lower()
+        fields[name] = value.strip()
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
     if missing:
         raise ValueError(f"missing {', '.join(sorted(missing))}")
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"the block isn't {size} bytes long")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    stated = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
-    if fields["warc-type"] == "response" and (len(payload) != stated or hashlib.sha256(payload).hexdigest() != digest):
+    payload, stated, kind = rest[:size], None, fields["warc-type"].lower()
+    bodies = [payload]
+    if fields.get("content-type", "").lower().startswith("application/http") and kind != "continuation":
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        headers = {key.strip().lower(): value.strip() for key, _, value in (line.partition(b":") for line in http.split(b"\r\n")[1:])}
+        bodies = [payload]
+        if b"chunked" in headers.get(b"transfer-encoding", b"").lower():
+            payload = unchunked(payload)
+            bodies.append(payload)  # writers take the digest of either
+        elif b"content-length" in headers:
+            stated = int(headers[b"content-length"])
+    digest = fields.get("warc-payload-digest", "")
+    # Digests and lengths of cut or divided payloads are those of the whole.
+    whole = not {"warc-truncated", "warc-segment-number"} & fields.keys()
+    if kind == "response" and whole and (stated not in (None, len(payload)) or not any(has_digest(body, digest) for body in bodies)):
         raise ValueError("the payload differs from its length or digest")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if fields.get(name, "<urn:page:>") != "<urn:page:>" else None
-    return {"page_id": number("warc-record-id"), "url": fields.get("warc-target-uri"), "payload_bytes": stated,
-            "payload_digest": digest, "record_type": fields["warc-type"], "refers_to": number("warc-refers-to"),
-            "payload": payload if fields["warc-type"] == "response" else None}
+    return {"record_id": fields["warc-record-id"], "url": fields.get("warc-target-uri"),
+            "payload_bytes": stated if kind == "revisit" else len(payload), "payload_digest": digest.removeprefix("sha256:") or None,
+            "record_type": kind, "refers_to": fields.get("warc-refers-to"), "payload": None if kind == "revisit" else payload}
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -167,18 +208,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_archives(paths: DataFrame) -> DataFrame:
     """Records of archives, given as rows of Spark's ``binaryFile`` source (``path, content``).
 
-    Returns ``page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload, path`` and
-    ``error``. A record that fails its checks has only its path and the error; a broken frame ends its file.
+    Returns ``record_id, url, payload_bytes, payload_digest, record_type, refers_to, payload, path`` and
+    ``error``; digests other than sha256 begin with their algorithm. A record that fails its checks has only its path and the error; a broken frame ends its file.
     """
-    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload", "path", "error"]
+    columns = ["record_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload", "path", "error"]
 
     def rows(path: str, content: bytes) -> Iterator[dict]:
         try:
             for data in frames(content):
                 try:
                     yield parse(data) | {"path": path}
-                except (ValueError, StopIteration) as error:
-                    yield {"path": path, "error": str(error) or "no HTTP header"}
+                except ValueError as error:
+                    yield {"path": path, "error": str(error)}
         except (ValueError, zstandard.ZstdError) as error:
             yield {"path": path, "error": str(error)}
 
@@ -194,7 +235,14 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 if waiting:
                     yield pd.DataFrame(waiting, columns=columns, dtype=object).astype(numbers)
 
-    numbers = {"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"}
+    numbers = {"payload_bytes": "Int64"}
     return paths.select("path", "content").mapInPandas(
-        read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+        read, "record_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, "
               "payload binary, path string, error string")
+
+
+def with_page_ids(records: DataFrame) -> DataFrame:
+    """Records of ``write_archives`` with the numbers of their pages: ``page_id`` for ``record_id``, and ``refers_to``."""
+    number = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1)
+    page = lambda name: F.when(number(name) != "", number(name)).cast("long")
+    return records.withColumns({"record_id": page("record_id"), "refers_to": page("refers_to")}).withColumnRenamed("record_id", "page_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.archives import read_archives, write_archives
+from ordermill.llm.archives import read_archives, with_page_ids, write_archives
 from ordermill.llm.common import shared_folder
 from ordermill.llm.decontamination import contamination
 from ordermill.llm.extraction import extract_text
@@ -108,8 +108,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(table(spark, folder, "pages"), out)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst")
     if not path_exists(spark, out):  # no pages, no archives
-        return read_archives(spark.createDataFrame([], "path string, content binary")).drop("payload")
-    return read_archives(files.load(out)).select(
+        return with_page_ids(read_archives(spark.createDataFrame([], "path string, content binary"))).drop("payload")
+    return with_page_ids(read_archives(files.load(out))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "error")
 
 

@@ -1,14 +1,16 @@
 """Operators that write or place data: exact round trips over small made-up rows."""
 
+import base64
 import hashlib
 import os
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
-from ordermill.llm.archives import read_archives, write_archives
+from ordermill.llm.archives import read_archives, with_page_ids, write_archives
 from ordermill.llm.extraction import main_text
 from ordermill.llm.packing import complete_bins, pack
 from ordermill.llm.tokens import token_ids, vocabulary_path
@@ -96,7 +98,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(3, "http://x/3", page), (1, "http://x/1", page), (2, None, None), (4, "http://x/\r\n4", "short"), (5, "http://x/5", "short"),
              *((i, f"http://x/{i}", f"<html>{i} {'text ' * i}") for i in range(10, 60))]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path)).count()
-    read = read_archives(spark.read.format("binaryFile").load(f"{tmp_path}/*.zst")).collect()
+    read = with_page_ids(read_archives(spark.read.format("binaryFile").load(f"{tmp_path}/*.zst"))).collect()
     got = {r.page_id: r for r in read}
     assert len(read) == len(pages) and not any(r.error for r in read)
     for i, _, html in pages:
@@ -105,6 +107,24 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert (row.record_type, row.refers_to, row.payload) == (("revisit", 1, None) if i == 3 else ("response", None, payload))
 
 
+def test_archives_of_other_writers_are_read(spark):
+    def record(kind, content_type, block, digest=""):
+        head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{kind}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n{digest}"
+                f"Content-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n")
+        return zstandard.compress(head.encode() + block + b"\r\n\r\n")
+
+    def sha1(data):
+        return f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}\r\n"
+
+    http, chunked = "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\npage\r\n0\r\n\r\n"
+    content = record("warcinfo", "application/warc-fields", b"software: x\r\n") + record("response", http, chunked, sha1(b"page"))
+    rows = read_archives(spark.createDataFrame(
+        [("a", content), ("b", record("response", http, chunked, sha1(b"other")))], "path string, content binary")).collect()
+    assert [(r.record_id, r.record_type, r.payload) for r in rows if r.path == "a"] == [
+        ("<urn:uuid:warcinfo>", "warcinfo", b"software: x\r\n"), ("<urn:uuid:response>", "response", b"page")]
+    assert [bool(r.error) for r in rows if r.path == "b"] == [True]
+
+
 def test_damaged_archives_are_reported(spark, tmp_path):
     write_archives(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"), str(tmp_path)).count()
     content = next(tmp_path.glob("*.zst")).read_bytes()
