@@ -40,14 +40,18 @@ class Tree:
                 at[rows] = self.children[node][np.argmax(vectors[rows] @ self.centres[self.children[node]].T, axis=1)]
         return self.leaf[at]
 
-    def search(self, vector: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves for a unit vector, best bin first."""
+    def search(self, vector: np.ndarray, visits: int, sizes: np.ndarray | None = None, enough: int = 0) -> list[int]:
+        """The first ``visits`` leaves for a unit vector, best bin first.
+
+        With the ``sizes`` of all leaves, more are opened until they hold ``enough`` vectors.
+        """
         near = self.centres @ vector
-        queue, leaves = [(-near[0], 0)], []
-        while queue and len(leaves) < visits:
+        queue, leaves, held = [(-near[0], 0)], [], 0
+        while queue and (len(leaves) < visits or sizes is not None and held < enough):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 leaves.append(int(self.leaf[node]))
+                held += 0 if sizes is None else int(sizes[leaves[-1]])
             for child in self.children[node]:
                 heapq.heappush(queue, (-near[child], int(child)))
         return leaves
@@ -129,11 +133,15 @@ def nearest_neighbours(vectors: DataFrame, is_query, nearest: int = 5, recall: f
     def file(embeddings: pd.Series) -> pd.Series:
         return pd.Series(tree.file(unit(embeddings)))
 
+    filed = staged(kinds.select("kind", "embedding", file("embedding").alias("leaf")))
+    sizes = np.zeros(tree.leaf.max() + 1, np.int64)
+    for row in filed.groupBy("leaf").agg(F.count("*").alias("held")).collect():  # a row for each leaf
+        sizes[row["leaf"]] = row["held"]
+
     @F.pandas_udf("array<long>")
     def visit(embeddings: pd.Series) -> pd.Series:
-        return pd.Series([tree.search(vector, tree.visits) for vector in unit(embeddings)])
+        return pd.Series([tree.search(vector, tree.visits, sizes, nearest + 1) for vector in unit(embeddings)])
 
-    filed = staged(kinds.select("kind", "embedding", file("embedding").alias("leaf")))
     asked = rows.where("query").join(kinds.select("kind", F.col("embedding")), "embedding")
     asking = staged(asked.select("vec_id", "kind"))
     queries = staged(kinds.join(asking.select("kind").distinct(), "kind").select(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import jobs
-from ordermill.llm.neighbours import nearest_neighbours
+from ordermill.llm.neighbours import Tree, nearest_neighbours
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,14 @@ def test_quality_on_held_out_ids(spark, folder):
     assert ranking(rows, "p_sound", "quality") > 0.9 and all(r.p_sound >= r.p_good for r in rows)
 
 
+def test_neighbour_search_opens_leaves_until_they_hold_enough():
+    none = np.array([], np.int64)
+    centres = np.array([[1.0, 0.0], [1.0, 0.0], [0.8, 0.6], [0.0, 1.0]])
+    tree = Tree(centres, [np.array([1, 2, 3]), none, none, none], np.array([-1, 0, 1, 2]), visits=1)
+    assert tree.search(centres[0], 1, np.array([2, 4, 9]), 6) == [0, 1]
+    assert tree.search(centres[0], 1, np.array([7, 4, 9]), 6) == [0]
+
+
 def test_neighbours_find_nine_in_ten(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(20, 16))
