@@ -13,7 +13,10 @@ from ordermill.llm.licenses import license_scan
 from ordermill.llm.near_duplicates import near_duplicates
 from ordermill.llm.neighbours import nearest_neighbours
 from ordermill.llm.packing import pack
+from ordermill.llm.phrases import collocations
 from ordermill.llm.quality import fit_quality, quality
+from ordermill.llm.repetitions import periodic_runs
+from ordermill.llm.simhash import fingerprint_groups
 from ordermill.llm.toxicity import fit_toxicity, score_toxicity
 from ordermill.llm.training_order import materialise, verified
 from ordermill.sources.store import path_exists
@@ -122,3 +125,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of ``embeddings`` for every fiftieth id."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of ``documents`` that stand together most often, up to 2000 for each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of ``documents`` whose fingerprints differ in at most two bits, directly or through others."""
+    return fingerprint_groups(table(spark, folder, "documents"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the longest one, and checksums of all runs and of the text without repetitions."""
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"]).alias("least"), run["start"].alias("start"), run["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    found = periodic_runs(docs).select("*", longest.alias("longest"), F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("").alias("lines"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.least")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.least") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
