@@ -229,11 +229,24 @@ def delivered_ingredient_usage(items: DataFrame, deliveries: DataFrame, recipe:
     """
     combos = (delivered_items(items, deliveries)
               .groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("n")))
-    quantities = (combos.join(product_recipes(recipe, pizza_toppings), "pizza_id", "left")
-                  .transform(with_scalars, topping_names(pizza_toppings))
-                  .select("n", F.explode(_quantities()).alias("t"))
-                  .select("n", F.col("t.id").alias("topping_id"), F.col("t.q").alias("q")))
-    return (quantities.join(pizza_toppings, "topping_id").groupBy("topping_name")
+    return (_used(combos, recipe, pizza_toppings).join(pizza_toppings, "topping_id").groupBy("topping_name")
             .agg(F.sum(F.col("n") * F.col("q")).cast("bigint").alias("times_used"))
             .where(F.col("times_used") > 0)
             .orderBy(F.desc("times_used"), F.asc("topping_name")))
+
+
+def _used(combos: DataFrame, recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """``combos`` (item texts counted as ``n``) with one row for each topping, ``topping_id``, and its quantity ``q``."""
+    kept = [c for c in combos.columns if c not in COMBINATION]
+    return (combos.join(product_recipes(recipe, pizza_toppings), "pizza_id", "left")
+            .transform(with_scalars, topping_names(pizza_toppings))
+            .select(*kept, F.explode(_quantities()).alias("t"))
+            .select(*kept, F.col("t.id").alias("topping_id"), F.col("t.q").alias("q")))
+
+
+def daily_topping_demand(items: DataFrame, deliveries: DataFrame, recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Quantity of each topping used per order day in items of delivered orders."""
+    combos = (delivered_items(items, deliveries).withColumn("demand_date", F.to_date("order_time"))
+              .groupBy("demand_date", *COMBINATION).agg(F.count(F.lit(1)).alias("n")))
+    return (_used(combos, recipe, pizza_toppings).groupBy("topping_id", "demand_date")
+            .agg(F.sum(F.col("n") * F.col("q")).alias("quantity")))

@@ -27,7 +27,7 @@ MIN_MINUTES = 1.0
 PRIOR_WEIGHT = 20.0  # pseudo-count pulling a courier's mean toward the global one
 
 
-def _held_out(modulus: int = HOLDOUT_MODULUS) -> F.Column:
+def held_out(modulus: int = HOLDOUT_MODULUS) -> F.Column:
     return F.pmod(F.col("order_id"), F.lit(modulus)) == 0
 
 
@@ -55,7 +55,7 @@ def duration_examples(items: DataFrame, deliveries: DataFrame) -> DataFrame:
                     "items", "hour", "weekday", F.col("duration").cast("double").alias("label")))
 
 
-def _fit(pipeline: Pipeline, train: DataFrame):
+def fit_persisted(pipeline: Pipeline, train: DataFrame):
     """Fit with the training rows persisted: iterative estimators pass over them many times."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -75,7 +75,7 @@ def fit_duration_model(examples: DataFrame):
     with held-out MAE of the model and of the training mean). The pipeline
     holds all it needs to score new rows of ``duration_examples``.
     """
-    train = examples.where(~_held_out())
+    train = examples.where(~held_out())
     overall = train.agg(F.avg("label").alias("train_mean"))
     pipeline = Pipeline(stages=[
         _courier_mean("continuous", "courier_mean"),
@@ -85,10 +85,10 @@ def fit_duration_model(examples: DataFrame):
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
     ])
-    model = _fit(pipeline, train)
+    model = fit_persisted(pipeline, train)
     scored = model.transform(examples).transform(with_scalars, overall).withColumn(
         "predicted_minutes", F.greatest(F.col("prediction"), F.lit(MIN_MINUTES)))
-    held = scored.where(_held_out())
+    held = scored.where(held_out())
     metrics = held.agg(_mae(held, F.col("predicted_minutes")).alias("model_mae"),
                        _mae(held, F.col("train_mean")).alias("mean_baseline_mae"),
                        F.count(F.lit(1)).alias("held_out_rows"))
@@ -118,7 +118,7 @@ def fit_low_rating_model(examples: DataFrame):
     Every order is scored, rated or not. The model holds all it needs to
     score new rows of ``rating_examples``.
     """
-    train = examples.where(~_held_out() & F.col("label").isNotNull())
+    train = examples.where(~held_out() & F.col("label").isNotNull())
     overall = train.agg(F.avg("label").alias("train_rate"))
     pipeline = Pipeline(stages=[
         _courier_mean("binary", "courier_low_rate"),
@@ -129,12 +129,12 @@ def fit_low_rating_model(examples: DataFrame):
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
-    model = _fit(pipeline, train)
+    model = fit_persisted(pipeline, train)
     scored = (model.transform(examples).transform(with_scalars, overall)
               .withColumn("p_low", vector_to_array("probability")[1]))
     # Flag the riskiest orders: those at or above the training base rate of low ratings.
     flagged = scored.withColumn("likely_low", F.col("p_low") >= F.col("train_rate"))
-    held = flagged.where(_held_out() & F.col("label").isNotNull())
+    held = flagged.where(held_out() & F.col("label").isNotNull())
     hits = F.col("likely_low") & (F.col("label") == 1)
     metrics = held.agg(
         F.count(F.lit(1)).alias("held_out_rows"),
@@ -152,7 +152,7 @@ def unrated_risk(scores: DataFrame) -> DataFrame:
 
     An order that several couriers served has the highest of its risks.
     """
-    return (scores.where(F.col("rating").isNull() | _held_out()).groupBy("order_id")
+    return (scores.where(F.col("rating").isNull() | held_out()).groupBy("order_id")
             .agg(F.max("rating").isNotNull().alias("rated"), F.max("p_low").alias("low_risk")))
 
 
@@ -191,7 +191,7 @@ def segment_customers(features: DataFrame, k: int = 5, seed: int = 7):
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40),
     ])
-    model = _fit(pipeline, prepared)
+    model = fit_persisted(pipeline, prepared)
     segments = model.transform(prepared).select(
         "customer_id", "segment", "orders", "items", "recency_days",
         F.round("avg_items", 4).alias("avg_items"), F.round("modified_share", 4).alias("modified_share"),

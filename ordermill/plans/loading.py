@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +10,10 @@ from pyspark.sql import functions as F
 from ordermill.operators import cleaning, quality
 from ordermill.operators.pricing import ratings_rows
 from ordermill.plans.inputs import DeliveryInputs
-from ordermill.sources import Feeds, TableStore
+from ordermill.sources import BlockTable, Feeds, TableStore
 from ordermill.sources.feeds import feed_path
 from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS, schema_of
-from ordermill.sources.store import folder_key, path_exists
+from ordermill.sources.store import folder_key
 
 
 def _load(spark: SparkSession, folder: str, names) -> DataFrame:
@@ -99,36 +97,18 @@ def validate_delivery_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 ORDER_BLOCK = 1_000_000  # orders per block of the merged deliveries table
 MERGED_SCHEMA = ("order_id BIGINT, runner_id BIGINT, pickup_time TIMESTAMP_NTZ, distance DECIMAL(9,2), "
-                 "duration DECIMAL(9,2), cancellation STRING, block BIGINT, version STRING")
-
-
-def _newest_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of each block's newest version among the merges that ended."""
-    stored = spark.read.schema(MERGED_SCHEMA).parquet(path)
-    ended = spark.read.schema("version STRING").parquet(f"{path}/_ended")
-    newest = (stored.select("block", "version").distinct().join(ended, "version")
-              .groupBy("block").agg(F.max("version").alias("version")))
-    return stored.join(newest, ["block", "version"]).drop("version")
+                 "duration DECIMAL(9,2), cancellation STRING")
 
 
 def merge_deliveries(spark: SparkSession, folder: str, block_size: int = ORDER_BLOCK) -> DataFrame:
     """Upsert the cleaned courier feed into the folder's one-row-per-order deliveries table.
 
-    The table consists of blocks of consecutive order ids, each with its own
-    versions. A merge keeps one row per order over old and new rows
-    (``one_row_per_order``) of the blocks that incoming rows fall in and
-    writes those blocks as a new version, one file each. The version counts
-    from the moment its name is added to the list of ended merges, so a merge
-    that stops half way changes nothing, and earlier results stay readable.
-    Old versions are kept. Merging the same rows again gives the same table.
+    The table consists of blocks of consecutive order ids. A merge keeps one
+    row per order over old and new rows (``one_row_per_order``) of the blocks
+    that incoming rows fall in and writes new versions of those. Merging the
+    same rows again gives the same table.
     """
     path = TableStore.for_session(spark).path(f"deliveries_by_order-{block_size}-{folder_key(folder)}")
-    block = F.coalesce(F.floor(F.col("order_id") / block_size).cast("bigint"), F.lit(-1).cast("bigint"))
-    rows = DeliveryInputs(spark, folder).deliveries.withColumn("block", block)
-    if path_exists(spark, f"{path}/_ended"):
-        rows = rows.unionByName(_newest_blocks(spark, path).join(rows.select("block").distinct(), "block", "left_semi"))
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    (cleaning.one_row_per_order(rows).withColumn("version", F.lit(version)).repartition("block")
-     .write.mode("append").partitionBy("block", "version").parquet(path))
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("append").parquet(f"{path}/_ended")
-    return _newest_blocks(spark, path).drop("block")
+    table = BlockTable(spark, path, MERGED_SCHEMA)
+    table.merge(DeliveryInputs(spark, folder).deliveries, F.floor(F.col("order_id") / block_size), cleaning.one_row_per_order)
+    return table.read()

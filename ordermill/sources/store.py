@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLES_DIR_CONF = "ordermill.tables.dir"
@@ -80,6 +82,24 @@ class TableStore:
         self.written.setdefault(name, []).append(version)
         return self.spark.read.parquet(version)
 
+    def save_model(self, model: PipelineModel, name: str) -> PipelineModel:
+        """Save a model as the new version of ``name`` and return it as loaded from there.
+
+        It counts once it is saved whole, so a stopped save leaves the earlier version in force.
+        """
+        version = f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        model.save(version)
+        fs, done = _hadoop_fs(self.spark, f"{version}/_SUCCESS")
+        fs.create(done).close()
+        return self.load_model(name)
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The newest version of a saved model."""
+        version = self.newest(name)
+        if version is None:
+            raise FileNotFoundError(f"no model {name} under {self.root}")
+        return PipelineModel.load(version)
+
     def upsert(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
         """Write a new version of table ``name`` in which the rows of ``df`` replace those with the same keys.
 
@@ -99,6 +119,49 @@ class TableStore:
         return table
 
 
+class BlockTable:
+    """A table with one row per key, stored in blocks of keys that have versions of their own.
+
+    A merge writes new versions of only those blocks that its rows fall in. They count from the moment the
+    merge is added to the list of ended ones, so a merge that stops half way changes nothing, and results
+    that were read earlier stay valid.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = f"{schema}, block BIGINT, version STRING"
+        self.written: dict[str, list] = {}  # folders of each block that this object wrote, oldest first
+
+    def _newest(self) -> DataFrame:
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        ended = self.spark.read.schema("version STRING").parquet(f"{self.path}/_ended")
+        newest = (stored.select("block", "version").distinct().join(ended, "version")
+                  .groupBy("block").agg(F.max("version").alias("version")))
+        return stored.join(newest, ["block", "version"]).drop("version")
+
+    def read(self) -> DataFrame:
+        """Rows of each block's newest version among the merges that ended."""
+        return self._newest().drop("block")
+
+    def merge(self, rows: DataFrame, block: Column, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``rows`` into the blocks that ``block`` names; of old and new rows together, ``choose`` keeps one per key."""
+        rows = rows.withColumn("block", F.coalesce(block.cast("bigint"), F.lit(-1).cast("bigint")))
+        if path_exists(self.spark, f"{self.path}/_ended"):
+            rows = rows.unionByName(self._newest().join(rows.select("block").distinct(), "block", "left_semi"))
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        (choose(rows).withColumn("version", F.lit(version)).repartition("block")
+         .write.mode("append").partitionBy("block", "version").parquet(self.path))
+        self.spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("append").parquet(f"{self.path}/_ended")
+        # Of the versions of a block that this object wrote, the newest two are kept.
+        fs, pattern = _hadoop_fs(self.spark, f"{self.path}/block=*/version={version}")
+        for status in fs.globStatus(pattern):
+            versions = self.written.setdefault(status.getPath().getParent().getName(), [])
+            versions.append(status.getPath())
+            if len(versions) > 2:
+                fs.delete(versions.pop(0), True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared, stable checkpoint folder of the session.
 

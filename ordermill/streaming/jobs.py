@@ -25,9 +25,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import missing_to_null, ratio_half_up
-from ordermill.operators.cleaning import ITEM_COLUMNS
-from ordermill.sources import Feeds, TableStore, checkpoint_root
+from ordermill.functions import minutes_between, missing_to_null, ratio_half_up
+from ordermill.operators.cleaning import ITEM_COLUMNS, clean_deliveries
+from ordermill.operators.facts import is_delivered
+from ordermill.sources import BlockTable, Feeds, TableStore, checkpoint_root
 from ordermill.sources.store import folder_key, path_exists
 from ordermill.sources.schemas import schema_of
 
@@ -199,3 +200,69 @@ def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool =
               .foreachBatch(_hourly_writer(spark, tables, table)))
     _run(writer, spark, tables, "hourly_volume", trigger_once, checkpoint)
     return TableStore.for_session(spark).read(table)
+
+
+#: Orders per block of the order board.
+BOARD_BLOCK = 1_000_000
+BOARD_SCHEMA = "order_id BIGINT, order_time TIMESTAMP_NTZ, items BIGINT, courier_rows BIGINT, delivered_rows BIGINT, first_pickup TIMESTAMP_NTZ"
+
+
+def order_events(items: DataFrame, courier_rows: DataFrame) -> DataFrame:
+    """Both feeds as events of one kind: an ordered item has its order time, a courier row what became of the order."""
+    placed = items.select("order_id", "order_time", F.lit(1).alias("items"), F.lit(0).alias("courier_rows"),
+                          F.lit(0).alias("delivered_rows"), F.lit(None).cast("timestamp_ntz").alias("pickup_time"))
+    handed = clean_deliveries(courier_rows).select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"), F.lit(0).alias("items"), F.lit(1).alias("courier_rows"),
+        is_delivered().cast("int").alias("delivered_rows"), F.when(is_delivered(), F.col("pickup_time")).alias("pickup_time"))
+    return placed.unionByName(handed)
+
+
+def order_totals(events: DataFrame) -> DataFrame:
+    """One row per order from its events in any order."""
+    return events.groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.sum("items").alias("items"), F.sum("courier_rows").alias("courier_rows"),
+        F.sum("delivered_rows").alias("delivered_rows"), F.min("pickup_time").alias("first_pickup"))
+
+
+def latest_totals(totals: DataFrame) -> DataFrame:
+    """The totals of each order that cover the most events; totals only grow, so these are the newest."""
+    row = F.struct(*[c for c in totals.columns if c not in ("order_id", "block")])
+    newest = totals.groupBy("order_id", "block").agg(F.max_by(row, F.col("items") + F.col("courier_rows")).alias("row"))
+    return newest.select("order_id", "row.*", "block")
+
+
+def order_board(totals: DataFrame) -> DataFrame:
+    """Status and waiting minutes of each order that has items.
+
+    An order is delivered if any of its courier rows isn't cancelled, cancelled if all are, and waiting if it has
+    none. The minutes run from the order to the first pickup that wasn't cancelled.
+    """
+    status = F.when(F.col("delivered_rows") > 0, "delivered").when(F.col("courier_rows") > 0, "cancelled").otherwise("waiting")
+    return totals.where("items > 0").select("order_id", "order_time", "items", status.alias("status"),
+                                            minutes_between("order_time", "first_pickup").alias("pickup_minutes"))
+
+
+def stream_order_status(spark: SparkSession, folder: str, trigger_once: bool = True, checkpoint: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Live order board: each order's status and waiting time, kept up to date as orders and courier rows arrive.
+
+    The two feeds are one stream of events, so they share their state: one row of totals per order in the state
+    store, for as long as the table lives, since a courier row may come days before or after its order. Each batch
+    writes the new totals of the orders it touched; only their blocks of the table are written anew, and a batch that
+    runs again after a failure writes the same totals. Orders of which only courier rows have come are kept
+    until their items arrive, and not shown.
+    """
+    tables = stream_tables(spark, folder, "order_status")
+    board = BlockTable(spark, f"{tables}/totals", BOARD_SCHEMA)
+    events = order_events(feed_stream(spark, folder, "customer_orders", files_per_trigger),
+                          feed_stream(spark, folder, "runner_orders", files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read for its blocks and for its rows
+        try:
+            board.merge(batch, F.floor(F.col("order_id") / BOARD_BLOCK), latest_totals)
+        finally:
+            batch.unpersist()
+
+    _run(order_totals(events).writeStream.outputMode("update").foreachBatch(write), spark, tables, "order_status", trigger_once, checkpoint)
+    return order_board(board.read())

@@ -1,7 +1,6 @@
 """Error bounds of the sketch reports and quality of the learned ones."""
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ordermill.operators import approx, cleaning
@@ -58,7 +57,7 @@ def test_duration_model_beats_mean(spark, data_root, fresh_store):
     metrics = TableStore.for_session(spark).read("model_metrics/delivery_duration").first()
     assert metrics["model_mae"] <= 0.9 * metrics["mean_baseline_mae"]
     store = TableStore.for_session(spark)
-    saved = PipelineModel.load(store.path("models/delivery_duration"))
+    saved = store.load_model(analytics.model_name(f"{data_root}/sf0.01", "delivery_duration"))
     new = store.read("features/delivery_duration").drop("label").limit(20).withColumn("runner_id", F.lit(10**9).cast("long"))
     assert saved.transform(new).where("prediction is not null").count() == 20
 
@@ -67,7 +66,7 @@ def test_low_rating_model_and_segments(spark, data_root, fresh_store):
     scores = analytics.predict_low_rating(spark, f"{data_root}/sf0.001")
     assert scores.where("p_low < 0 OR p_low > 1").count() == 0
     store = TableStore.for_session(spark)
-    saved = PipelineModel.load(store.path("models/low_rating"))
+    saved = store.load_model(analytics.model_name(f"{data_root}/sf0.001", "low_rating"))
     assert saved.transform(store.read("features/low_rating").drop("label", "rating").limit(20)).count() == 20
     segments = analytics.customer_segments(spark, f"{data_root}/sf0.001")
     customers = Feeds(spark, f"{data_root}/sf0.001").customer_orders.select("customer_id").distinct().count()

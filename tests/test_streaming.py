@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from ordermill.operators import cleaning, couriers, loyalty
 from ordermill.sources import Feeds, TableStore
 from ordermill.streaming import jobs as streams
-from tests.compare import rows_differ
+from tests.compare import duckdb_for, rows_differ
 
 
 def _land(spark, source, landing, name, parts):
-    """Split a feed into ``parts`` files; rows are shuffled so that some arrive late."""
-    df = Feeds(spark, source).read(name).withColumn("_k", F.rand(seed=3)).orderBy("_k").drop("_k")
-    pieces = df.randomSplit([1.0] * parts, seed=11)
-    return [(lambda i=i, p=p: p.coalesce(1).write.mode("overwrite").parquet(f"{landing}/{name}-{i:03d}.parquet"))
-            for i, p in enumerate(pieces)]
+    """Split a feed into ``parts`` files, each with rows of all times, so that some arrive late."""
+    df = Feeds(spark, source).read(name)
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    return [(lambda i=i: df.where(part == i).coalesce(1).write.mode("overwrite").parquet(f"{landing}/{name}-{i:03d}.parquet"))
+            for i in range(parts)]
 
 
 @pytest.fixture
@@ -69,6 +69,34 @@ def test_stream_hourly_volume_with_late_rows(spark, landing, tmp_path, fresh_sto
     assert rows_differ(result.collect(), expected.collect()) is None
 
 
+STATUS = """
+WITH d AS (SELECT order_id, (cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null')) AS done,
+                  try_strptime(pickup_time, '%Y-%m-%d %H:%M:%S') AS pickup_time FROM runner_orders),
+     c AS (SELECT order_id, count_if(done) AS done, min(pickup_time) FILTER (done) AS pickup FROM d GROUP BY order_id),
+     o AS (SELECT order_id, min(order_time) AS order_time, count(*) AS items FROM customer_orders GROUP BY order_id)
+SELECT o.order_id, order_time, items, CASE WHEN done > 0 THEN 'delivered' WHEN done = 0 THEN 'cancelled' ELSE 'waiting' END,
+       CAST(trunc(date_diff('microsecond', order_time, pickup) / 60000000.0) AS BIGINT)
+FROM o LEFT JOIN c USING (order_id)"""
+
+
+@pytest.mark.parametrize("order", [["customer_orders", "runner_orders"], ["runner_orders", "customer_orders"], None])
+def test_order_board_is_the_same_for_every_order_of_arrival(spark, data_root, tmp_path, fresh_store, order, monkeypatch):
+    monkeypatch.setattr(streams, "BOARD_BLOCK", 500)
+    source, folder, checkpoint = f"{data_root}/odd", str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    writers = {name: _land(spark, source, folder, name, 2) for name in ("customer_orders", "runner_orders")}
+    steps = ([writers[order[0]], writers[order[1]]] if order
+             else [[writers["customer_orders"][0], writers["runner_orders"][1]], [writers["runner_orders"][0], writers["customer_orders"][1]]])
+    for writes in steps:  # stopped and started again between the steps
+        for write in writes:
+            write()
+        board = streams.stream_order_status(spark, folder, checkpoint=checkpoint, files_per_trigger=1)
+    expected = duckdb_for(source).execute(STATUS).fetchall()
+    assert rows_differ(board.collect(), expected) is None
+    # Courier rows that are sent again, after a restart, change nothing.
+    Feeds(spark, source).runner_orders.write.parquet(f"{folder}/runner_orders-again.parquet")
+    assert rows_differ(streams.stream_order_status(spark, folder, checkpoint=checkpoint).collect(), expected) is None
+
+
 def test_removed_sink_is_rebuilt_from_the_feed(spark, data_root, fresh_store):
     import shutil
 
