@@ -14,11 +14,13 @@ customers). One customer may hold a large share of all purchases:
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import with_scalars
 
 
 def purchase_lines(purchases: DataFrame) -> DataFrame:
@@ -285,3 +287,49 @@ def member_conversion(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         F.count("spend_after").alias("active_after"),
         F.coalesce(F.sum("spend_before"), F.lit(0)).cast("decimal(22,2)").alias("spend_before"),
         F.coalesce(F.sum("spend_after"), F.lit(0)).cast("decimal(22,2)").alias("spend_after")))
+
+
+def standard_customer_id(col: str = "customer_id") -> F.Column:
+    """The id without surrounding spaces and with a-z as A-Z, so that every spelling is one customer."""
+    return F.translate(F.trim(F.col(col)), string.ascii_lowercase, string.ascii_uppercase).alias(col)
+
+
+def known_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Purchases of products on the menu under their standard customer id; repeated rows are separate purchases."""
+    return (purchases.join(menu, "product_id", "left_semi")
+            .select(standard_customer_id(), "order_date", "product_id"))
+
+
+def unknown_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Purchases without a product or of one that isn't on the menu, unchanged."""
+    return purchases.join(menu, "product_id", "left_anti").select(purchases.columns)
+
+
+def standard_members(members: DataFrame) -> DataFrame:
+    """One row per customer with the earliest join date."""
+    return members.select(standard_customer_id(), "join_date").groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
+
+
+def loyalty_statements(purchases: DataFrame, menu: DataFrame, members: DataFrame, rate: int = 10, bonus_ids=(1,),
+                       multiplier: int = 2, bonus_days: int = 7) -> DataFrame:
+    """Monthly statements of each member: opening balance, points earned in the month, closing balance.
+
+    Takes ``known_purchases`` and ``standard_members``. Purchases from the join date on earn ``rate`` points per
+    currency unit, multiplied for bonus products and in the first ``bonus_days`` days, once at most. Every month from
+    joining to the latest purchase of all has a row. Points are summed per member and month before they are added up.
+    """
+    month = lambda day: F.trunc(day, "month")
+    lines = purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    since = F.datediff("order_date", "join_date")
+    factor = F.when(F.col("product_id").isin(*bonus_ids) | (since < bonus_days), rate * multiplier).otherwise(rate)
+    earned = (lines.join(members, "customer_id").where(since >= 0).join(menu.select("product_id", "price"), "product_id")
+              .groupBy("customer_id", month("order_date").alias("month")).agg(F.sum(F.col("price") * F.col("n") * factor).alias("points")))
+    last = purchases.agg(F.max("order_date").alias("last"))
+    months = (members.transform(with_scalars, last).where(F.col("join_date") <= F.col("last"))
+              .select("customer_id", F.explode(F.sequence(month("join_date"), month("last"), F.expr("interval 1 month"))).alias("month")))
+    points = F.coalesce("points", F.lit(0)).cast("decimal(38,2)")
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    return (months.join(earned, ["customer_id", "month"], "left").withColumn("earned_points", points)
+            .withColumn("closing_points", F.sum("earned_points").over(so_far).cast("decimal(38,2)"))
+            .select("customer_id", "month", (F.col("closing_points") - F.col("earned_points")).cast("decimal(38,2)").alias("opening_points"),
+                    "earned_points", "closing_points"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ordermill.operators import couriers, ingredients, orders, pricing
+from ordermill.operators import couriers, ingredients, orders, pricing, timelines
+from ordermill.operators.cleaning import one_row_per_order
 from ordermill.plans.inputs import DeliveryInputs
 from ordermill.sources import TableStore
 
@@ -181,6 +182,26 @@ def courier_scorecard(spark, folder):
     return TableStore.for_session(spark).replace(card, "courier_scorecard")
 
 
+def courier_shifts(spark, folder):
+    return timelines.courier_shifts(one_row_per_order(_in(spark, folder).deliveries))
+
+
+def courier_payroll(spark, folder):
+    """The payroll table: monthly pay per courier."""
+    d = _in(spark, folder)
+    payroll = timelines.courier_payroll(d.items, one_row_per_order(d.deliveries))
+    return TableStore.for_session(spark).replace(payroll, "courier_payroll")
+
+
+def order_volume_alerts(spark, folder):
+    return timelines.order_volume_alerts(_in(spark, folder).items)
+
+
+def kitchen_load(spark, folder):
+    d = _in(spark, folder)
+    return timelines.kitchen_load(d.items, one_row_per_order(d.deliveries))
+
+
 # Ingredients
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import loyalty
+from ordermill.operators import loyalty, paths
 from ordermill.sources import Feeds, TableStore
 
 
@@ -97,3 +97,25 @@ def menu_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def member_conversion(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return loyalty.member_conversion(f.purchases, f.menu, f.members)
+
+
+def clean_loyalty_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned purchases table; members and purchases of unknown products go to tables of their own."""
+    f, store = Feeds(spark, folder), TableStore.for_session(spark)
+    store.replace(loyalty.unknown_purchases(f.purchases, f.menu), "quarantine/purchases")
+    store.replace(loyalty.standard_members(f.members), "loyalty/members")
+    return store.replace(loyalty.known_purchases(f.purchases, f.menu), "loyalty/purchases")
+
+
+def loyalty_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly points statements of all members."""
+    f = Feeds(spark, folder)
+    statements = loyalty.loyalty_statements(loyalty.known_purchases(f.purchases, f.menu), f.menu, loyalty.standard_members(f.members))
+    return TableStore.for_session(spark).replace(statements, "loyalty/statements")
+
+
+def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least one loyalty customer in a hundred, and two in all, bought from visit to visit."""
+    f, store = Feeds(spark, folder), TableStore.for_session(spark)
+    bought = store.replace(paths.visits(loyalty.known_purchases(f.purchases, f.menu)), "purchase_paths/visits")
+    return paths.purchase_paths(bought, f.menu, lambda df, name: store.replace(df, f"purchase_paths/{name}"))

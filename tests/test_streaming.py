@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import cleaning, couriers, loyalty
+from ordermill.plans.reference_sql import reference_sql
 from ordermill.sources import Feeds, TableStore
 from ordermill.streaming import jobs as streams
 from tests.compare import duckdb_for, rows_differ
@@ -69,16 +70,6 @@ def test_stream_hourly_volume_with_late_rows(spark, landing, tmp_path, fresh_sto
     assert rows_differ(result.collect(), expected.collect()) is None
 
 
-STATUS = """
-WITH d AS (SELECT order_id, (cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null')) AS done,
-                  try_strptime(pickup_time, '%Y-%m-%d %H:%M:%S') AS pickup_time FROM runner_orders),
-     c AS (SELECT order_id, count_if(done) AS done, min(pickup_time) FILTER (done) AS pickup FROM d GROUP BY order_id),
-     o AS (SELECT order_id, min(order_time) AS order_time, count(*) AS items FROM customer_orders GROUP BY order_id)
-SELECT o.order_id, order_time, items, CASE WHEN done > 0 THEN 'delivered' WHEN done = 0 THEN 'cancelled' ELSE 'waiting' END,
-       CAST(trunc(date_diff('microsecond', order_time, pickup) / 60000000.0) AS BIGINT)
-FROM o LEFT JOIN c USING (order_id)"""
-
-
 @pytest.mark.parametrize("order", [["customer_orders", "runner_orders"], ["runner_orders", "customer_orders"], None])
 def test_order_board_is_the_same_for_every_order_of_arrival(spark, data_root, tmp_path, fresh_store, order, monkeypatch):
     monkeypatch.setattr(streams, "BOARD_BLOCK", 500)
@@ -90,7 +81,7 @@ def test_order_board_is_the_same_for_every_order_of_arrival(spark, data_root, tm
         for write in writes:
             write()
         board = streams.stream_order_status(spark, folder, checkpoint=checkpoint, files_per_trigger=1)
-    expected = duckdb_for(source).execute(STATUS).fetchall()
+    expected = duckdb_for(source).execute(reference_sql("stream_order_status")).fetchall()
     assert rows_differ(board.collect(), expected) is None
     # Courier rows that are sent again, after a restart, change nothing.
     Feeds(spark, source).runner_orders.write.parquet(f"{folder}/runner_orders-again.parquet")
