@@ -58,6 +58,7 @@ PLACE_NAMES = frozenset("alert banner breadcrumb breadcrumbs footer login masthe
 STATE_NAMES = frozenset("no not non has with without free enabled disabled".split())
 NAME_PARTS = re.compile(r"[a-z]+")
 WORDS = re.compile(r"[^\W\d_]+")
+TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Open(NamedTuple):
@@ -93,6 +94,12 @@ class Blocks(HTMLParser):
         self.blocks: list[list] = [[[], 0, 0, ()]]
         self.open: list[Open] = [Open("")]
         self.may_hold_page: list[bool] = []
+        self.opened: Counter[str] = Counter()  # open elements of each tag
+
+    def drop(self, depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        self.opened.subtract(element.tag for element in self.open[depth:])
+        del self.open[depth:]
 
     def break_block(self) -> None:
         if self.blocks[-1][0]:
@@ -101,9 +108,11 @@ class Blocks(HTMLParser):
 
     def close_open(self, tags: frozenset[str], shields: frozenset[str]) -> None:
         """End the innermost open element of these tags, with all in it, unless a shield is in between."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
-                del self.open[depth:]
+                self.drop(depth)
                 self.break_block()
                 return
             if self.open[depth].tag in shields:
@@ -111,7 +120,7 @@ class Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD:
-            self.open.pop()
+            self.drop(-1)
         for closes in (CLOSES, CLOSED_ITEMS):
             if tag in closes:
                 self.close_open(*closes[tag])
@@ -140,24 +149,27 @@ class Blocks(HTMLParser):
                 self.may_hold_page[wrapper] = True
         # A title may link to its own page, which doesn't make it a menu.
         link = None if tag == "h1" or link is None else link or tag == "a"
+        self.opened[tag] += 1
         self.open.append(Open(tag, region, wrappers, silent or tag in SILENT or "hidden" in given, link))
         if tag in BLOCKS or (region, wrappers) != (outer.region, outer.wrappers):
             self.break_block()
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            if tag == "p":
+                self.break_block()
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 inner, outer = self.open[-1], self.open[depth - 1]
-                del self.open[depth:]
+                self.drop(depth)
                 if tag in BLOCKS or (inner.region, inner.wrappers) != (outer.region, outer.wrappers):
                     self.break_block()
                 return
-        if tag == "p":
-            self.break_block()
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and not data.isspace():
-            self.open.pop()
+            self.drop(-1)
         if not self.open[-1].silent:
             self.blocks[-1][0].append(data)
             if self.open[-1].link:
@@ -196,15 +208,18 @@ def first_class(text: str, linked: int, region: int, density: float | None) -> i
     if density >= 0.2:
         return 1
     if region == 1:
-        # A brief paragraph of an article may have few stop words by chance.
-        return 0 if density >= 0.05 or len(text) < 200 else -1
+        # Lists and tables of an article have few stop words too, but don't shout like an advert.
+        return -1 if density < 0.05 and 50 * text.count("!") >= len(text) else 0
     return 0 if density >= 0.1 else -1
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line: blocks in page order, joined by a space; empty if there is none."""
-    parser = Blocks()
-    parser.feed(html or "")
+    parser, html = Blocks(), html or ""
+    # The page may break off inside a tag, which is no text.
+    whole = html.rfind(">") + 1
+    broken = TAG_START.search(html, whole)
+    parser.feed(html[: broken.start()] if broken else html)
     parser.close()
     blocks = parser.regions()
     counts = [stop_words(text) for text, _, _ in blocks]

@@ -213,7 +213,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100, bits:
     pointed = staged(found.select("fingerprint", F.explode(F.array_distinct(F.array(text_of("low"), text_of("high")))).alias("text_key"))
                      .groupBy("text_key").agg(F.collect_list("fingerprint").alias("wanted")))
     widths = list(range(longest + 1))
-    spelled = staged(texts.join(pointed, "text_key").dropDuplicates(["text_key", "lang", "text"])
+    spelled = staged(texts.join(pointed, "text_key")
                      .mapInPandas(lambda batches: _spell(batches, bits, widths), "fingerprint long, lang string, width int, phrase string")
                      .distinct())
     shared = staged(spelled.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))

@@ -109,6 +109,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, levels: int, max_rows: int
 
     At most ``max_rows`` rated ids are used, drawn by a hash; their hashed features are fitted on the
     driver. An id with several ratings counts with its lowest; missing and other grades are left out.
+    Without rated documents, every text is taken for sound.
     """
     sample = (ratings.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, levels - 1))
               .groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -117,11 +118,12 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, levels: int, max_rows: int
         buckets = Buckets()
         for batch in batches:
             pairs = [hashed_features(text, buckets) for text in batch["text"]]
-            yield pd.DataFrame({"grade": batch["grade"], "index": [i.tobytes() for i, _ in pairs], "value": [v.tobytes() for _, v in pairs]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "grade": batch["grade"], "index": [i.tobytes() for i, _ in pairs], "value": [v.tobytes() for _, v in pairs]})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
-    rows = staged(texts.orderBy("doc_id", F.xxhash64("text")).limit(max_rows).mapInPandas(
-        extract, "grade int, index binary, value binary")).toPandas()
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+             .join(F.broadcast(sample), "doc_id"))
+    features = staged(texts.mapInPandas(extract, "doc_id long, text_hash long, grade int, index binary, value binary"))
+    rows = features.orderBy("doc_id", "text_hash").limit(max_rows).toPandas()
     if rows.empty:
         return OrdinalModel(np.zeros(BUCKETS, np.float32), np.arange(levels - 1) - levels)
     index = [np.frombuffer(x, np.int32) for x in rows["index"]]

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How byte-level BPE vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +37,15 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def slow_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str | None, path: str, end: int) -> np.ndarray:
     """Ids of a text as unsigned 32-bit integers, closed by the id ``end``; a missing text counts as empty."""
-    ids = encoder(path).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        ids = encoder(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # a run of about a million spaces or line breaks is more than its pattern can take
+        ids = np.array(slow_encoder(path).encode(text, add_special_tokens=False).ids)
     return np.append(ids.astype("<u4"), np.array([end], "<u4"))

@@ -40,11 +40,11 @@ DISGUISED = re.compile(r"\b[^\W\d_]+[0-9@$!*]+[^\W\d_]+\b")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon (term to weight) with the fitted trees and their calibration."""
+    """A learned lexicon (term to weight) with the fitted trees and their calibration, if there was anything to learn from."""
 
     lexicon: dict[str, float]
-    trees: PipelineModel
-    calibration: IsotonicRegressionModel
+    trees: PipelineModel | None = None
+    calibration: IsotonicRegressionModel | None = None
 
 
 def _terms(word: Column) -> Column:
@@ -135,19 +135,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     """Learn from documents (``doc_id, text``) and labels (``doc_id, toxic`` 0 or 1).
 
     At most ``max_rows`` labelled ids are used, drawn by a hash. An id with both labels counts as toxic;
-    missing values are left out. A quarter of the rows is held back from the trees and calibrates them.
+    missing values are left out. A quarter of the rows is held back from the trees and calibrates them; too few rows
+    for that serve both ends. Without toxic texts and others to compare them with, nothing is learned.
     """
     sample = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id"))
+    held = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
+    sides = texts.agg(F.count_distinct("toxic").alias("labels"), F.count_distinct(held).alias("parts")).first()
+    if sides.labels < 2:
+        return ToxicityModel({})
     lexicon = learn_lexicon(texts.select("text", "toxic"))
     rows = staged(texts.select("doc_id", "toxic", features(lexicon).alias("f")).select("doc_id", F.col("toxic").cast("double").alias("toxic"), "f.*"))
-    held = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
+    learned, calibrating = (rows.where(~held), rows.where(held)) if sides.parts == 2 else (rows, rows)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(
-        assembler.transform(rows.where(~held)).select("features", "toxic"))
+        assembler.transform(learned).select("features", "toxic"))
     trees = PipelineModel([assembler, trees])
-    judged = trees.transform(rows.where(held)).select("toxic", vector_to_array("probability")[1].alias("raw"))
+    judged = trees.transform(calibrating).select("toxic", vector_to_array("probability")[1].alias("raw"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(judged)
     return ToxicityModel(lexicon, trees, calibration)
 
@@ -155,8 +160,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc`` (a struct of all columns of ``docs``) and its ``score`` from 0 to 1, for every row.
 
-    Missing and empty texts are scored like any other text without hostile words.
+    Missing and empty texts are scored like any other text without hostile words, repeated rows alike. A model
+    that had nothing to learn from scores every text 0.
     """
+    if model.trees is None:
+        return docs.select(F.struct("*").alias("doc"), F.lit(0.0).alias("score"))
     rows = docs.select(F.struct("*").alias("doc"), features(model.lexicon).alias("f")).select("doc", "f.*")
     judged = model.trees.transform(rows).select("doc", vector_to_array("probability")[1].alias("raw"))
     return model.calibration.transform(judged).select("doc", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))

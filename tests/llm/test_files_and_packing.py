@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -30,6 +31,12 @@ def test_ids_equal_the_tokenizers_library():
     assert tokens("a<|endoftext|>b").tolist()[1] == library.token_to_id("<|endoftext|>")
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_ids_of_very_long_white_space_equal_the_tokenizers_library(gap):
+    library, text = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), f"a{gap * 2_000_000}b"
+    assert tokens(text).tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_packing_places_every_piece_once(spark):
     docs = spark.createDataFrame([(i, text, 0) for i, text in TEXTS * 30], "doc_id long, text string, length int")
     rows = pack(docs).collect()
@@ -168,3 +175,15 @@ def test_main_text_judges_blocks_inside_and_outside_an_article():
 ])
 def test_main_text_survives_wrappers_and_omitted_tags(html):
     assert main_text(html.format(STORY)) == f"{STORY} {STORY}"
+
+
+def test_main_text_keeps_lists_of_an_article():
+    words = ", ".join(f"harbour{i} boat{i}" for i in range(40))
+    assert main_text(f"<article><p>{STORY}</p><p>{words}</p><p>{'boat ' * 90}</p></article>") == f"{STORY} {words} {('boat ' * 90).strip()}"
+
+
+@pytest.mark.parametrize("html, text", [("<b>" * 20_000 + "</i>" * 20_000 + STORY, STORY), (f"<p>{STORY}</p>" + "<a " * 20_000, STORY),
+                                        (f"<p>{STORY}</p> and 1 < 2", f"{STORY} and 1 < 2")])
+def test_main_text_of_broken_pages_takes_little_time(html, text):
+    begin = time.process_time()
+    assert main_text(html) == text and time.process_time() - begin < 2

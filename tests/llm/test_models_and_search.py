@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import jobs
 from ordermill.llm.neighbours import Tree, nearest_neighbours
+from ordermill.llm.toxicity import fit_toxicity, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,16 @@ def test_toxicity_on_held_out_ids(spark, folder):
     assert ranking(rows, "score", "toxic") > 0.8 and all(0 <= r.score <= 1 for r in rows)
 
 
+@pytest.mark.parametrize("labels, both", [([], False), ([(1, 1), (2, 1)], False), ([(1, 1), (2, 0)], True)])
+def test_toxicity_with_few_labels_or_none(spark, labels, both):
+    # Made-up texts.
+    docs = spark.createDataFrame([(1, "you vile fool " * 9), (2, "a calm day"), (3, None), (3, None)], "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    for texts in (docs, docs.limit(0)):
+        scores = [r.score for r in score_toxicity(texts, fit_toxicity(texts, known)).collect()]
+        assert len(scores) == texts.count() and all(0 <= score <= 1 for score in scores) and (both or not any(scores))
+
+
 def test_quality_on_held_out_ids(spark, folder):
     rows = jobs.quality_grades(spark, folder).where("held_out").join(jobs.table(spark, folder, "labels"), "doc_id").collect()
     assert ranking(rows, "p_sound", "quality") > 0.9 and all(r.p_sound >= r.p_good for r in rows)

@@ -23,3 +23,15 @@ def test_stages_keep_whole_documents_and_decisions_hold(spark, data_root):
     assert clean.columns == docs.columns and again.isEmpty() and clean.count() > 0.9 * kept.count()
     packed = corpus_pipeline.pack_sequences(spark, clean, folder)
     assert packed.select("doc_id").distinct().count() == clean.count()
+
+
+def test_run_on_all_and_on_no_documents(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    for share in (1, 0):
+        folder = str(tmp_path / str(share))
+        for name in ("documents", "labels", "benchmark"):
+            table = jobs.table(spark, source, name)
+            (table if share else table.limit(0)).write.parquet(f"{folder}/{name}.parquet")
+        packed = corpus_pipeline.run(spark, folder)
+        documents = packed.select("doc_id").distinct().count()
+        assert documents > 100 if share else documents == 0

@@ -8,7 +8,7 @@ import pytest
 
 from ordermill.llm import near_duplicates as groups
 from ordermill.llm.decontamination import contamination
-from ordermill.llm.licenses import license_scan
+from ordermill.llm.licenses import NOTICES, license_scan
 from ordermill.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, words string, label string"  # the last two clash with names used inside
@@ -87,6 +87,13 @@ def test_license_phrases_and_notices(spark):
                    4: (0, [], [], []), 5: (0, [], [], []), 6: (3, [1], ["mit"], ["mit"])}
 
 
+def test_each_notice_has_its_own_label_only(spark):
+    notices = [(i, f"Some words before. {text}, and more after.") for i, text in enumerate(NOTICES)]
+    got = {r.row_key.doc_id: set(r.labels) - set(r.phrase_labels) for r in license_scan(docs(spark, notices)).collect()}
+    phrase = {"apache", "gpl"}  # these notices hold the phrase that names the license too
+    assert got == {i: {label} - phrase for i, (label, _) in enumerate(NOTICES.values())}
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert near_duplicates(none).count() == license_scan(none).count() == 0
