@@ -72,6 +72,20 @@ def explode_order_modifiers(items: DataFrame) -> DataFrame:
             .select(*cols, "exclusions", "extras", "order_time"))
 
 
+def count_order_modifiers(items: DataFrame) -> DataFrame:
+    """Items with the number of rows that ``explode_order_modifiers`` would make of each, without making them.
+
+    ``pairs`` counts them all, ``plain_pairs`` those with neither an exclusion nor an extra, and ``double_pairs``
+    those with both.
+    """
+    # A missing list is one missing element; elements that aren't ids count as missing too.
+    lists = [F.coalesce(id_list(name), F.array(F.lit(None).cast("int"))) for name in ("exclusions", "extras")]
+    sizes = [F.size(elements).cast("bigint") for elements in lists]
+    known = [F.size(F.array_compact(elements)).cast("bigint") for elements in lists]
+    return items.select("order_id", "customer_id", "pizza_id", "order_time", (sizes[0] * sizes[1]).alias("pairs"),
+                        ((sizes[0] - known[0]) * (sizes[1] - known[1])).alias("plain_pairs"), (known[0] * known[1]).alias("double_pairs"))
+
+
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     """The courier feed typed, one row per feed row (repeats kept).
 

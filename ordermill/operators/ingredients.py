@@ -198,18 +198,19 @@ def ingredient_lists(items: DataFrame, recipe: DataFrame, pizza_names: DataFrame
             .select("record_id", "order_id", "customer_id", "pizza_id", "order_time", "order_description"))
 
 
-def ingredient_usage(pairs: DataFrame, recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def ingredient_usage(items: DataFrame, counted: DataFrame, recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Legacy topping usage with global flags.
 
     For each pairs row and recipe topping of its product: 2 if the topping is
     an extra anywhere in the table, else 0 if excluded anywhere, else 1.
     Because the flags are global, the total is (pairs rows per product) x
-    (recipe entries) x flag value, computed from a per-product count.
+    (recipe entries) x flag value, computed from a per-product count. The ids
+    in use come from the different list texts, which are few.
     """
-    per_product = pairs.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("rows"))
-    ever_extra = pairs.select(F.col("extras").alias("topping_id")).where("topping_id IS NOT NULL").distinct()
-    ever_excluded = (pairs.select(F.col("exclusions").alias("topping_id"))
-                     .where("topping_id IS NOT NULL").distinct())
+    per_product = counted.groupBy("pizza_id").agg(F.sum("pairs").alias("rows"))
+    used = lambda column: (items.select(column).distinct().select(F.explode(id_list(column)).alias("topping_id"))
+                           .where("topping_id IS NOT NULL").distinct())
+    ever_extra, ever_excluded = used("extras"), used("exclusions")
     flags = (pizza_toppings
              .join(ever_extra.withColumn("_extra", F.lit(True)), "topping_id", "left")
              .join(ever_excluded.withColumn("_excluded", F.lit(True)), "topping_id", "left")

@@ -4,7 +4,9 @@ Each report exists in two forms. The default counts *items* (ordered-item
 rows) and, where it says delivered, only items of delivered orders. With
 ``as_written=True`` it counts exclusion-extra *pairs* rows and, where courier
 rows take part, multiplies by every courier row of the order - the legacy
-figures, kept so that old dashboards can be reproduced.
+figures, kept so that old dashboards can be reproduced. Pairs are counted
+from the list sizes of each item (``count_order_modifiers``), never made:
+reports that take ``number`` sum that column instead of counting rows.
 """
 
 from __future__ import annotations
@@ -21,9 +23,15 @@ PRICES = {1: 12}
 DEFAULT_PRICE = 10
 
 
-def items_ordered(rows: DataFrame) -> DataFrame:
-    """Number of rows (items, or pairs for the legacy figure) with a product id."""
-    return rows.agg(F.count("pizza_id").alias("total_pizza_orderd"))
+def _number(number: str | None, where: F.Column | None = None) -> F.Column:
+    """How many rows there are, or the sum of the column ``number``; only ``where`` a condition holds, if given."""
+    value = F.lit(1) if number is None else F.col(number)
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast("bigint")
+
+
+def items_ordered(rows: DataFrame, number: str | None = None) -> DataFrame:
+    """Number of items (or of their pairs, for the legacy figure) with a product id."""
+    return rows.agg(_number(number, F.col("pizza_id").isNotNull()).alias("total_pizza_orderd"))
 
 
 def unique_orders(items: DataFrame) -> DataFrame:
@@ -37,9 +45,9 @@ def deliveries_per_runner(deliveries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("successful_orders")))
 
 
-def items_by_product(rows: DataFrame) -> DataFrame:
+def items_by_product(rows: DataFrame, number: str | None = None) -> DataFrame:
     """Rows per product id, NULL being its own group."""
-    return rows.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("no_of_pizzas"))
+    return rows.groupBy("pizza_id").agg(_number(number).alias("no_of_pizzas"))
 
 
 def delivered_items_by_product(items: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -47,11 +55,11 @@ def delivered_items_by_product(items: DataFrame, deliveries: DataFrame) -> DataF
     return items_by_product(delivered_items(items, deliveries))
 
 
-def customer_product_mix(rows: DataFrame, first_id: int = 1, second_id: int = 2) -> DataFrame:
+def customer_product_mix(rows: DataFrame, number: str | None = None, first_id: int = 1, second_id: int = 2) -> DataFrame:
     """Per customer, rows of two products (0 when none)."""
     return rows.groupBy("customer_id").agg(
-        F.count_if(F.col("pizza_id") == first_id).alias("product_1_count"),
-        F.count_if(F.col("pizza_id") == second_id).alias("product_2_count"))
+        _number(number, F.col("pizza_id") == first_id).alias("product_1_count"),
+        _number(number, F.col("pizza_id") == second_id).alias("product_2_count"))
 
 
 def _changed() -> F.Column:
@@ -61,15 +69,15 @@ def _changed() -> F.Column:
 def changed_vs_unchanged(items: DataFrame, deliveries: DataFrame, as_written: bool = False) -> DataFrame:
     """Per customer, delivered rows with any modification and with none.
 
-    Default: items of delivered orders. ``as_written``: ``items`` are pairs
-    rows, each counted once per delivered courier row of its order.
+    Default: items of delivered orders. ``as_written``: the pairs of the
+    items, each counted once per delivered courier row of its order.
     """
     if not as_written:
         return (delivered_items(items, deliveries).groupBy("customer_id").agg(
             F.count_if(_changed()).alias("change_in_pizza"),
             F.count_if(~_changed()).alias("no_change_in_pizza")))
     per_order = items.groupBy("order_id", "customer_id").agg(
-        F.count_if(_changed()).alias("changed"), F.count_if(~_changed()).alias("unchanged"))
+        F.sum(F.col("pairs") - F.col("plain_pairs")).alias("changed"), F.sum("plain_pairs").alias("unchanged"))
     couriers = courier_rows_per_order(deliveries).where(F.col("delivered_rows") > 0)
     return (per_order.join(couriers, "order_id").groupBy("customer_id").agg(
         F.sum(F.col("changed") * F.col("delivered_rows")).alias("change_in_pizza"),
@@ -84,22 +92,22 @@ def both_modifiers(items: DataFrame, deliveries: DataFrame, as_written: bool = F
     """Per product, delivered rows with both an exclusion and an extra.
 
     Default: items of delivered orders with a product id. ``as_written``:
-    pairs rows times delivered courier rows; a NULL product id forms a group
+    pairs of the items times delivered courier rows; a NULL product id forms a group
     whose count is 0.
     """
     if not as_written:
         return (delivered_items(items, deliveries).where(_both() & F.col("pizza_id").isNotNull())
                 .groupBy("pizza_id").agg(F.count(F.lit(1)).alias("delivered_pizzas")))
-    per_order = items.where(_both()).groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_order = items.where("double_pairs > 0").groupBy("order_id", "pizza_id").agg(F.sum("double_pairs").alias("rows"))
     couriers = courier_rows_per_order(deliveries).where(F.col("delivered_rows") > 0)
     counted = F.when(F.col("pizza_id").isNotNull(), F.col("rows") * F.col("delivered_rows")).otherwise(0)
     return (per_order.join(couriers, "order_id").groupBy("pizza_id")
             .agg(F.sum(counted).cast("bigint").alias("delivered_pizzas")))
 
 
-def largest_order(rows: DataFrame) -> DataFrame:
+def largest_order(rows: DataFrame, number: str | None = None) -> DataFrame:
     """The (customer, order) with most rows; ties by smallest order_id, then customer_id."""
-    counts = rows.groupBy("customer_id", "order_id").agg(F.count(F.lit(1)).alias("pizza_count"))
+    counts = rows.groupBy("customer_id", "order_id").agg(_number(number).alias("pizza_count"))
     return counts.orderBy(F.desc("pizza_count"), F.asc("order_id"), F.asc("customer_id")).limit(1)
 
 
@@ -108,18 +116,18 @@ def largest_delivered_order(items: DataFrame, deliveries: DataFrame) -> DataFram
     return largest_order(delivered_items(items, deliveries))
 
 
-def volume_by_hour(rows: DataFrame) -> DataFrame:
+def volume_by_hour(rows: DataFrame, number: str | None = None) -> DataFrame:
     """Rows per hour of day (0-23) of order_time as stored; empty hours absent."""
     return (rows.where(F.col("order_time").isNotNull())
             .groupBy(F.hour("order_time").alias("hour_of_day"))
-            .agg(F.count(F.lit(1)).alias("volume_of_pizza")))
+            .agg(_number(number).alias("volume_of_pizza")))
 
 
-def volume_by_weekday(rows: DataFrame) -> DataFrame:
+def volume_by_weekday(rows: DataFrame, number: str | None = None) -> DataFrame:
     """Rows per weekday name of order_time."""
     return (rows.where(F.col("order_time").isNotNull())
             .groupBy(weekday_name("order_time").alias("day_of_week"))
-            .agg(F.count(F.lit(1)).alias("volume_of_pizza")))
+            .agg(_number(number).alias("volume_of_pizza")))
 
 
 def item_price(prices: Mapping[int, int] = PRICES, default: int = DEFAULT_PRICE) -> F.Column:

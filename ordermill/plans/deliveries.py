@@ -23,7 +23,7 @@ def _in(spark: SparkSession, folder: str) -> DeliveryInputs:
 
 
 def items_ordered_legacy(spark, folder):
-    return orders.items_ordered(_in(spark, folder).pairs)
+    return orders.items_ordered(_in(spark, folder).counted_items, "pairs")
 
 
 def items_ordered(spark, folder):
@@ -39,7 +39,7 @@ def deliveries_per_runner(spark, folder):
 
 
 def items_by_product_legacy(spark, folder):
-    return orders.items_by_product(_in(spark, folder).pairs)
+    return orders.items_by_product(_in(spark, folder).counted_items, "pairs")
 
 
 def items_by_product(spark, folder):
@@ -48,7 +48,7 @@ def items_by_product(spark, folder):
 
 
 def customer_product_mix_legacy(spark, folder):
-    return orders.customer_product_mix(_in(spark, folder).pairs)
+    return orders.customer_product_mix(_in(spark, folder).counted_items, "pairs")
 
 
 def customer_product_mix(spark, folder):
@@ -57,7 +57,7 @@ def customer_product_mix(spark, folder):
 
 def changed_vs_unchanged_legacy(spark, folder):
     d = _in(spark, folder)
-    return orders.changed_vs_unchanged(d.pairs, d.deliveries, as_written=True)
+    return orders.changed_vs_unchanged(d.counted_items, d.deliveries, as_written=True)
 
 
 def changed_vs_unchanged(spark, folder):
@@ -67,7 +67,7 @@ def changed_vs_unchanged(spark, folder):
 
 def both_modifiers_legacy(spark, folder):
     d = _in(spark, folder)
-    return orders.both_modifiers(d.pairs, d.deliveries, as_written=True)
+    return orders.both_modifiers(d.counted_items, d.deliveries, as_written=True)
 
 
 def both_modifiers(spark, folder):
@@ -76,7 +76,7 @@ def both_modifiers(spark, folder):
 
 
 def largest_order_legacy(spark, folder):
-    return orders.largest_order(_in(spark, folder).pairs)
+    return orders.largest_order(_in(spark, folder).counted_items, "pairs")
 
 
 def largest_order(spark, folder):
@@ -85,7 +85,7 @@ def largest_order(spark, folder):
 
 
 def volume_by_hour_legacy(spark, folder):
-    return orders.volume_by_hour(_in(spark, folder).pairs)
+    return orders.volume_by_hour(_in(spark, folder).counted_items, "pairs")
 
 
 def volume_by_hour(spark, folder):
@@ -93,7 +93,7 @@ def volume_by_hour(spark, folder):
 
 
 def volume_by_weekday_legacy(spark, folder):
-    return orders.volume_by_weekday(_in(spark, folder).pairs)
+    return orders.volume_by_weekday(_in(spark, folder).counted_items, "pairs")
 
 
 def volume_by_weekday(spark, folder):
@@ -258,7 +258,7 @@ def ingredient_lists(spark, folder):
 
 def ingredient_usage_legacy(spark, folder):
     d = _in(spark, folder)
-    return ingredients.ingredient_usage(d.pairs, d.recipe, d.pizza_toppings)
+    return ingredients.ingredient_usage(d.items, d.counted_items, d.recipe, d.pizza_toppings)
 
 
 def ingredient_usage(spark, folder):

@@ -12,7 +12,8 @@ class DeliveryInputs:
     """Cleaned views over one feed folder, built lazily.
 
     ``items`` has no record id (and so no shuffle); ``items_with_ids`` adds it.
-    ``pairs`` is the exclusion-extra explosion of ``items``.
+    ``pairs`` is the exclusion-extra explosion of ``items``; ``counted_items`` has only the number of
+    these rows for each item.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,6 +35,10 @@ class DeliveryInputs:
     def pairs(self) -> DataFrame:
         return cleaning.explode_order_modifiers(self.items)
 
+    @property
+    def counted_items(self) -> DataFrame:
+        return cleaning.count_order_modifiers(self.items)
+
     @property
     def deliveries(self) -> DataFrame:
         return cleaning.clean_deliveries(self.feeds.runner_orders)

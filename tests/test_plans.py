@@ -7,7 +7,8 @@ import pytest
 from ordermill.plans import deliveries, loyalty
 
 # Jobs that only build a plan; those that write tables are exercised elsewhere.
-WRITERS = {"daily_order_summary", "courier_scorecard", "delivery_report", "customer_profiles"}
+WRITERS = {"daily_order_summary", "courier_scorecard", "delivery_report", "customer_profiles", "courier_payroll",
+           "clean_loyalty_feeds", "loyalty_statements", "purchase_paths"}
 JOBS = [f for m in (deliveries, loyalty) for n, f in vars(m).items()
         if inspect.isfunction(f) and f.__module__ == m.__name__ and not n.startswith("_") and n not in WRITERS]
 
@@ -32,6 +33,12 @@ def test_legacy_fan_out_joins_see_one_row_per_order(spark, data_root):
     assert text.count("HashAggregate") >= 4
 
 
+@pytest.mark.parametrize("name", ["items_ordered", "items_by_product", "customer_product_mix", "changed_vs_unchanged", "both_modifiers",
+                                  "largest_order", "volume_by_hour", "volume_by_weekday"])
+def test_legacy_counts_make_no_pairs(spark, data_root, name):
+    assert "Generate" not in plan(getattr(deliveries, f"{name}_legacy")(spark, f"{data_root}/sf0.001"))
+
+
 def test_scan_prunes_columns(spark, data_root):
     text = plan(deliveries.volume_by_hour(spark, f"{data_root}/sf0.001"))
     schema = text.split("ReadSchema: struct<")[1].split(">")[0]
@@ -40,7 +47,7 @@ def test_scan_prunes_columns(spark, data_root):
 
 def test_hourly_volume_shuffles_only_partial_counts(spark, data_root):
     text = plan(deliveries.volume_by_hour(spark, f"{data_root}/sf0.001"))
-    assert text.count("Exchange hashpartitioning") == 1 and text.index("Exchange hashpartitioning") < text.index("partial_count")
+    assert text.count("Exchange hashpartitioning") == 1 and text.index("Exchange hashpartitioning") < text.index("partial_sum")
 
 
 @pytest.mark.parametrize("fn", [deliveries.item_descriptions, deliveries.ingredient_lists, deliveries.ingredient_usage,
