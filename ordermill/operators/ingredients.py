@@ -4,10 +4,9 @@ The product, recipe and topping tables are small dimensions. Where a report
 needs topping names for ids held in arrays, the topping table is folded into
 a one-row id-to-name map and attached as a single broadcast row.
 
-An item's text depends only on its product and its two list texts. Texts
-are therefore built once per distinct (product, exclusions, extras)
-combination with array functions - no explode and regroup per item - and
-joined back to the items (broadcast only after a row-count check).
+An item's text is built on its own row with array functions: items are read
+once, nothing is exploded and regrouped, and the only joins are those to the
+product tables.
 """
 
 from __future__ import annotations
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import id_list, known_ids, sort_names
 from ordermill.operators.facts import delivered_items
-from ordermill.operators.joins import join_on_values, with_scalars
+from ordermill.operators.joins import with_scalars
 
-# An item's texts depend only on its product and its two list texts, and
-# few distinct combinations exist; per-item text is computed once per
-# combination and joined back.
+# The toppings that an item uses depend only on these columns; usage is counted per combination.
 COMBINATION = ["pizza_id", "exclusions", "extras"]
 
 
@@ -132,11 +129,9 @@ def item_descriptions(items: DataFrame, pizza_names: DataFrame, pizza_toppings:
     text = F.concat(F.col("pizza_name"),
                     F.when(F.size(xs) > 0, F.concat(F.lit(" - Exclude "), _joined_names(xs))).otherwise(""),
                     F.when(F.size(es) > 0, F.concat(F.lit(" - Extra "), _joined_names(es))).otherwise(""))
-    texts = (items.select(*COMBINATION).distinct().join(pizza_names, "pizza_id")
-             .transform(with_scalars, topping_names(pizza_toppings))
-             .select(*COMBINATION, text.alias("order_description")))
-    return (join_on_values(items, texts, COMBINATION)
-            .select("record_id", "order_id", "customer_id", "pizza_id", "order_description"))
+    return (items.join(pizza_names, "pizza_id")
+            .transform(with_scalars, topping_names(pizza_toppings))
+            .select("record_id", "order_id", "customer_id", "pizza_id", text.alias("order_description")))
 
 
 def product_recipes(recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -174,8 +169,8 @@ def ingredient_lists(items: DataFrame, recipe: DataFrame, pizza_names: DataFrame
     extras outside the recipe vanish. Items left with nothing are absent.
     """
     names = F.col("names")
-    base = (items.select(*COMBINATION).distinct().join(pizza_names, "pizza_id")
-            .join(product_recipes(recipe, pizza_toppings), "pizza_id", "left" if not as_written else "inner")
+    products = pizza_names.join(product_recipes(recipe, pizza_toppings), "pizza_id", "inner" if as_written else "left")
+    base = (items.join(products, "pizza_id")
             .transform(with_scalars, topping_names(pizza_toppings)))
     if as_written:
         excluded = _present(id_list("exclusions"))
@@ -191,11 +186,9 @@ def ingredient_lists(items: DataFrame, recipe: DataFrame, pizza_names: DataFrame
                                                      names[s["id"]].alias("n"), s["q"].alias("q")))
         listed = F.transform(F.array_sort(keyed),
                              lambda s: F.when(s["q"] == 2, F.concat(F.lit("2x"), s["n"])).otherwise(s["n"]))
-    texts = (base.withColumn("_l", listed).where(F.size("_l") > 0)
-             .select(*COMBINATION,
-                     F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("_l", ", ")).alias("order_description")))
-    return (join_on_values(items, texts, COMBINATION)
-            .select("record_id", "order_id", "customer_id", "pizza_id", "order_time", "order_description"))
+    text = F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("_l", ", "))
+    return (base.withColumn("_l", listed).where(F.size("_l") > 0)
+            .select("record_id", "order_id", "customer_id", "pizza_id", "order_time", text.alias("order_description")))
 
 
 def ingredient_usage(items: DataFrame, counted: DataFrame, recipe: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
