@@ -67,15 +67,46 @@ def revenue_with_extras(rows: DataFrame, deliveries: DataFrame, pizza_toppings:
             F.col("extras").isNotNull(), extra_fee(F.col("extras"), fee, overrides)).otherwise(0)
         return _legacy_kept(rows, deliveries, value).agg(F.sum("v").cast("bigint").alias("updated_money"))
     # Fees depend only on the extras text: count items per (product, text) first.
-    names = F.col("names")
-    fees = F.aggregate(known_ids(id_list("extras"), names), F.lit(0),
-                       lambda acc, i: acc + extra_fee(i, fee, overrides))
-    value = item_price(prices, default) + F.coalesce(fees, F.lit(0))
+    value = _item_value(prices, default, fee, overrides)
     groups = delivered_items(rows, deliveries).groupBy("pizza_id", "extras").agg(F.count(F.lit(1)).alias("_n"))
     return (groups.transform(with_scalars, topping_names(pizza_toppings))
             .agg(F.coalesce(F.sum(value * F.col("_n")), F.lit(0)).cast("bigint").alias("updated_money")))
 
 
+def _item_value(prices: Mapping[int, int], default: int, fee: int, overrides: Mapping[int, int]) -> F.Column:
+    """Price of an item and of its distinct known extras; needs the column ``names`` of ``topping_names``."""
+    fees = F.aggregate(known_ids(id_list("extras"), F.col("names")), F.lit(0),
+                       lambda acc, i: acc + extra_fee(i, fee, overrides))
+    return item_price(prices, default) + F.coalesce(fees, F.lit(0))
+
+
+def order_values(items: DataFrame, pizza_toppings: DataFrame, prices: Mapping[int, int] = PRICES,
+                 default: int = DEFAULT_PRICE, fee: int = EXTRA_FEE,
+                 overrides: Mapping[int, int] = FEE_OVERRIDES) -> DataFrame:
+    """Per order: its smallest customer id, earliest time, number of items, and ``item_value``, what they
+    and their extras cost, whether delivered or not."""
+    value = _item_value(prices, default, fee, overrides)
+    return (items.transform(with_scalars, topping_names(pizza_toppings)).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+        F.count(F.lit(1)).alias("items"), F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("item_value")))
+
+
+def order_profits(values: DataFrame, deliveries: DataFrame, pay_per_km: str = PAY_PER_KM) -> DataFrame:
+    """Status, revenue, courier pay and profit of each order in ``values`` (see ``order_values``).
+
+    ``deliveries`` has at most one row for each order. An order without one is waiting; only a delivered
+    order earns and costs anything.
+    """
+    delivered = F.col("_known") & is_delivered()
+    status = F.when(delivered, "delivered").when(F.col("_known"), "cancelled").otherwise("waiting")
+    pay = F.when(delivered, F.col("distance") * F.lit(pay_per_km).cast("decimal(9,2)"))
+    return (values.join(deliveries.withColumn("_known", F.lit(True)), "order_id", "left")
+            .withColumns({"status": status, "revenue": F.when(delivered, F.col("item_value")).otherwise(0),
+                          "courier_pay": F.coalesce(pay, F.lit(0)).cast("decimal(19,4)")})
+            .withColumn("profit", (F.col("revenue") - F.col("courier_pay")).cast("decimal(19,4)"))
+            .select(*values.columns, "runner_id", "status", "revenue", "courier_pay", "profit"))
+
+
 def ratings_rows(ratings: DataFrame) -> DataFrame:
     """Ratings as submitted, typed; nothing is validated."""
     return ratings.select(F.col("order_id").cast("bigint"), F.col("rating").cast("int"))

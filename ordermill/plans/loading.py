@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import cleaning, quality
-from ordermill.operators.pricing import ratings_rows
+from ordermill.operators.pricing import order_profits, order_values, ratings_rows
 from ordermill.plans.inputs import DeliveryInputs
 from ordermill.sources import BlockTable, Feeds, TableStore
 from ordermill.sources.feeds import feed_path
 from ordermill.sources.schemas import DELIVERY_FEEDS, LOYALTY_FEEDS, schema_of
-from ordermill.sources.store import folder_key
+from ordermill.sources.store import folder_key, path_exists
 
 
 def _load(spark: SparkSession, folder: str, names) -> DataFrame:
@@ -112,3 +112,39 @@ def merge_deliveries(spark: SparkSession, folder: str, block_size: int = ORDER_B
     table = BlockTable(spark, path, MERGED_SCHEMA)
     table.merge(DeliveryInputs(spark, folder).deliveries, F.floor(F.col("order_id") / block_size), cleaning.one_row_per_order)
     return table.read()
+
+
+PROFITS_SCHEMA = ("order_id BIGINT, customer_id BIGINT, order_time TIMESTAMP_NTZ, items BIGINT, item_value BIGINT, "
+                  "runner_id BIGINT, status STRING, revenue BIGINT, courier_pay DECIMAL(19,4), profit DECIMAL(19,4), "
+                  "revision BIGINT")
+
+
+def merge_order_profits(spark: SparkSession, folder: str, block_size: int = ORDER_BLOCK) -> DataFrame:
+    """Bring the folder's table of order profits up to date with its feeds, and return it.
+
+    Orders in the order feed are valued anew, stored orders that have left it keep their items, and both
+    take their courier row from the merged deliveries. Only blocks of orders with a new or corrected row are
+    written; ``revision`` counts the corrections of an order. A run that finds no change writes nothing.
+    """
+    path = TableStore.for_session(spark).path(f"order_profits-{block_size}-{folder_key(folder)}")
+    table = BlockTable(spark, path, PROFITS_SCHEMA)
+    stored = table.read() if path_exists(spark, f"{path}/_ended") else spark.createDataFrame([], PROFITS_SCHEMA)
+    inputs = DeliveryInputs(spark, folder)
+    values = order_values(inputs.items, inputs.pizza_toppings)
+    values = values.unionByName(stored.select(values.columns).join(values, "order_id", "left_anti"))
+    current = order_profits(values, merge_deliveries(spark, folder, block_size))
+
+    facts = lambda: F.struct(*current.columns)
+    before = stored.select("order_id", facts().alias("_before"), "revision")
+    changed = (current.select("order_id", facts().alias("_now")).join(before, "order_id", "left")
+               .where(~F.col("_now").eqNullSafe(F.col("_before")))
+               .select("_now.*", F.coalesce(F.col("revision") + 1, F.lit(0)).cast("bigint").alias("revision"))).persist()
+    try:
+        if not changed.isEmpty():
+            row = F.struct(*[c for c in changed.columns if c != "order_id"])
+            table.merge(changed, F.floor(F.col("order_id") / block_size), lambda rows: rows.groupBy("block", "order_id").agg(
+                F.max_by(row, "revision").alias("_row")).select("order_id", "_row.*", "block"))
+            stored = table.read()
+    finally:
+        changed.unpersist()
+    return stored.drop("item_value", "revision")

@@ -107,3 +107,25 @@ def test_stopped_merge_changes_nothing(spark, data_root, tmp_path, fresh_store):
     merged = loading.merge_deliveries(spark, str(feed.parent), block_size=500)
     assert rows_differ(merged.where("order_id < 1000").collect(), before) is None
     assert rows_differ(first.collect(), before) is None
+
+
+def test_order_profits_follow_late_orders_and_courier_rows(spark, data_root, tmp_path, fresh_store):
+    feed = tmp_path / "feed"
+    names = ["customer_orders", "runner_orders", "pizza_toppings"]
+    full = {name: spark.read.parquet(f"{data_root}/odd/{name}.parquet") for name in names}
+
+    def deliver(part: str) -> list:
+        for name, rows in full.items():
+            kept = rows if name == "pizza_toppings" else rows.where(part)
+            kept.write.mode("overwrite").parquet(str(feed / f"{name}.parquet"))
+        return sorted(loading.merge_order_profits(spark, str(feed), block_size=500).collect())
+
+    deliver("xxhash64(*) % 2 = 0")  # some items and courier rows of an order come later
+    merged = deliver("true")
+    files = sorted((fresh_store / "tables").glob("order_profits-*/**/*.parquet"))
+    assert merged == sorted(loading.merge_order_profits(spark, f"{data_root}/odd").collect())
+    assert deliver("true") == merged
+    assert [f for f in files if not f.exists()] == []
+    assert len(set((fresh_store / "tables").glob("order_profits-500-*/**/*.parquet")) - set(files)) == 0
+    # Orders that leave the feed keep their row.
+    assert deliver("order_id < 0") == merged
