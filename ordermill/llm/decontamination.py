@@ -3,7 +3,8 @@
 An item is cut into windows of consecutive words. A window is a sequence of shingles, all of which an
 occurrence must hold; so it is enough to look for its rarest shingle. Shingles are counted over the corpus,
 each window is represented by the rarest one, and only documents with that shingle at a position that
-leaves room for the window become candidates. They are verified shingle by shingle.
+leaves room for the window become candidates. They are verified shingle by shingle, against the hits in
+their own stretch of the document, so that the work grows with a document's length and not with its square.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ordermill.llm.words import gram_hits, grams, word_count, words
 SHINGLE_WORDS = 3
 #: Shingles of the items are broadcast up to this many, some 100 bytes each; more are joined by a shuffle.
 BROADCAST_SHINGLES = 500_000
+#: Positions of a document whose hits are kept together, at least.
+STRETCH = 64
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -42,7 +45,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13)
     widths = windows.select(F.least(F.lit(SHINGLE_WORDS), F.size("words")).alias("width")).distinct()
     for width in sorted(row.width for row in widths.collect()):  # at most SHINGLE_WORDS rows
         own = windows.where(F.least(F.lit(SHINGLE_WORDS), F.size("words")) == width)
-        found.append(_occurrences(docs, own, width))
+        found.append(_occurrences(docs, own, width, max(STRETCH, window_words)))
     if found:
         spans = staged(reduce(DataFrame.union, found))
     else:
@@ -60,8 +63,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13)
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    """Where windows of at least ``width`` words stand in documents: ``row, first, size, window``."""
+def _occurrences(docs: DataFrame, windows: DataFrame, width: int, stretch: int) -> DataFrame:
+    """Where windows of ``width`` to ``stretch`` words stand in documents: ``row, first, size, window``."""
     names = [f"w{k}" for k in range(width)]
     parts = windows.select("window", F.posexplode(grams("words", width)).alias("offset", "gram")).select(
         "window", "offset", "gram.*")
@@ -83,10 +86,14 @@ def _occurrences(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     candidates = (hits.join(staged(rarest), "shingle")
                   .select("row", "n_words", (F.col("pos") - F.col("offset")).alias("first"), size.alias("size"), "window", "length", "shingles")
                   .where("first >= 0 and first + size <= n_words"))
-    # A document's own hits, in order and once for repeated rows; their number is bounded by its length.
-    own = hits.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("pos", "shingle"))).alias("own"))
+    # The hits in each stretch and in the one after it, in order and once for repeated rows. A window that
+    # begins in a stretch ends there or in the next.
+    at = F.floor(F.col("pos") / stretch)
+    own = (hits.select("row", "pos", "shingle", F.explode(F.array(at, at - 1)).alias("stretch"))
+           .groupBy("row", "stretch").agg(F.sort_array(F.collect_set(F.struct("pos", "shingle"))).alias("own")))
     at = F.array_position("places", F.col("first")).cast("int")
-    return (candidates.join(own.select("row", F.col("own.pos").alias("places"), F.col("own.shingle").alias("own")), "row")
+    return (candidates.withColumn("stretch", F.floor(F.col("first") / stretch))
+            .join(own.select("row", "stretch", F.col("own.pos").alias("places"), F.col("own.shingle").alias("own")), ["row", "stretch"])
             .withColumn("at", at)
             .where("at > 0 and slice(own, at, length) = shingles and get(places, at + length - 2) = first + length - 1")
             .select("row", "first", "size", "window"))
