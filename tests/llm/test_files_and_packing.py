@@ -11,6 +11,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from ordermill.llm import training_order
 from ordermill.llm.archives import read_archives, with_page_ids, write_archives
 from ordermill.llm.extraction import main_text
 from ordermill.llm.packing import complete_bins, pack
@@ -90,14 +91,36 @@ def test_permutation_is_one_to_one(count):
     assert count < 100 or (slots != permute(np.arange(count), count, key=8)).any()
 
 
-def test_shards_hold_the_documents_in_slot_order(spark, tmp_path):
-    docs = spark.createDataFrame([(i, text, 0) for i, text in TEXTS], "doc_id long, text string, slot int")
-    index = verified(materialise(docs, str(tmp_path), shard_docs=3, record=16), str(tmp_path)).orderBy("slot").collect()
-    assert [r.slot for r in index] == list(range(len(TEXTS))) and all(r.intact for r in index)
-    ids = np.concatenate([tokens(dict(TEXTS)[r.doc_id]) for r in index if r.shard == 0])
-    read = read_records(str(tmp_path), 0, 0, 1 << 20, record=16)
-    assert read.ravel()[: len(ids)].tolist() == ids.tolist() and (read.ravel()[len(ids) :] == 2).all()
-    assert (read_records(str(tmp_path), 0, 1, 1, record=16) == read[1:2]).all()  # resumed after one record
+@pytest.mark.parametrize("chunk", [2, 2048])
+def test_every_slot_is_found_by_arithmetic(spark, tmp_path, monkeypatch, chunk):
+    monkeypatch.setattr(training_order, "CHUNK", chunk)
+    docs = spark.createDataFrame([(i, text, 0) for i, text in TEXTS], "doc_id long, text string, slot int").coalesce(2)
+    sizes = {"record": 16, "shard_records": 50}
+    index = verified(materialise(docs, str(tmp_path), **sizes), str(tmp_path), **sizes).collect()
+    assert all(r.intact for r in index)
+    count = max(r.slot for r in index) + 1
+    files = sorted(tmp_path.glob("*.u16"))
+    assert [f.stat().st_size for f in files] == [32 * min(50, count - at) for at in range(0, count, 50)] and len(files) > 2
+
+    order = read_records(str(tmp_path), 0, count, **sizes)
+    assert len(order) == count and (read_records(str(tmp_path), 45, 10, **sizes) == order[45:55]).all()  # resumed, across two shards
+    filled = np.zeros(order.shape, int)
+    found = {}
+    for r in index:
+        filled[r.slot, r.first : r.first + r.length] += 1
+        found.setdefault(r.doc_id, {}).setdefault(r.start, []).append(order[r.slot, r.first : r.first + r.length].tolist())
+    assert filled.max() == 1 and (order[filled == 0] == 2).all() and (filled == 0).sum() < 2 * 16
+    for doc_id, text in TEXTS:
+        pieces = found[doc_id]
+        assert sum((pieces[start][0] for start in sorted(pieces)), []) == tokens(text).tolist()
+        assert {len(p) for p in pieces.values()} == {[i for i, _ in TEXTS].count(doc_id)}
+    long = [r.slot for r in sorted(index, key=lambda r: r.start) if r.doc_id == 4]
+    assert (np.abs(np.diff(long)) > 1).mean() > 0.9  # a long document is spread over the whole order
+
+
+def test_training_order_of_no_documents(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert verified(materialise(docs, str(tmp_path)), str(tmp_path)).count() == 0
 
 
 def test_archives_give_back_every_page(spark, tmp_path):
