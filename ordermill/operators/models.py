@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import minutes_between
 from ordermill.operators.facts import by_order, is_delivered, order_sizes
+from ordermill.operators.group_means import GroupMeans
 from ordermill.operators.joins import with_scalars
 
 HOLDOUT_MODULUS = 10
@@ -78,7 +79,7 @@ def fit_duration_model(examples: DataFrame):
     train = examples.where(~held_out())
     overall = train.agg(F.avg("label").alias("train_mean"))
     pipeline = Pipeline(stages=[
-        _courier_mean("continuous", "courier_mean"),
+        GroupMeans("runner_id", "courier_mean", PRIOR_WEIGHT),
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["distance", "items", "courier_mean", "hour_vec", "weekday_vec"],
