@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
@@ -41,12 +41,6 @@ def _order_context(items: DataFrame) -> DataFrame:
                     "first_order_time"))
 
 
-def _courier_mean(kind: str, name: str) -> TargetEncoder:
-    """Smoothed mean label of each courier's training rows; couriers not seen there get the overall mean."""
-    return TargetEncoder(inputCols=["runner_id"], outputCols=[name], labelCol="label", targetType=kind,
-                         smoothing=PRIOR_WEIGHT, handleInvalid="keep")
-
-
 def duration_examples(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Distinct delivered courier rows of known orders with a distance and a positive duration."""
     rows = by_order(deliveries.where(is_delivered() & F.col("distance").isNotNull() & (F.col("duration") > 0)))
@@ -122,7 +116,7 @@ def fit_low_rating_model(examples: DataFrame):
     train = examples.where(~held_out() & F.col("label").isNotNull())
     overall = train.agg(F.avg("label").alias("train_rate"))
     pipeline = Pipeline(stages=[
-        _courier_mean("binary", "courier_low_rate"),
+        GroupMeans("runner_id", "courier_low_rate", PRIOR_WEIGHT),
         OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["wait_minutes", "duration", "distance", "speed", "items",

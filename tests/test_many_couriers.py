@@ -22,3 +22,16 @@ def test_duration_model_learns_from_very_many_couriers(spark, fresh_store):
     saved = TableStore.for_session(spark).save_model(model, "models/many_couriers")
     unseen = examples.drop("label").limit(5).withColumn("runner_id", F.lit(10**9).cast("long"))
     assert saved.transform(unseen).where("abs(courier_mean - 30) < 1").count() == 5
+
+
+def test_low_rating_model_scores_orders_of_very_many_couriers(spark, fresh_store):
+    """Made-up examples: half of the couriers get low ratings only; a third of the orders isn't rated."""
+    low = (F.col("id") % COURIERS < COURIERS // 2).cast("double")
+    rated = F.col("id") % 3 > 0
+    zero = [F.lit(0.0).alias(c) for c in ("wait_minutes", "duration", "distance", "speed")]
+    examples = TableStore.for_session(spark).replace(spark.range(8 * COURIERS).select(
+        F.col("id").alias("order_id"), (F.col("id") % COURIERS).alias("runner_id"), F.when(rated, 5 - 4 * low.cast("int")).alias("rating"),
+        F.lit(1).alias("items"), F.lit(12).alias("hour"), F.lit(3).alias("weekday"), *zero, F.when(rated, low).alias("label")), "examples")
+    scores, _, metrics = models.fit_low_rating_model(examples)
+    assert metrics.first()["model_error"] < 0.05
+    assert scores.count() == 8 * COURIERS
