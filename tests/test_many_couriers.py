@@ -35,3 +35,6 @@ def test_low_rating_model_scores_orders_of_very_many_couriers(spark, fresh_store
     scores, _, metrics = models.fit_low_rating_model(examples)
     assert metrics.first()["model_error"] < 0.05
     assert scores.count() == 8 * COURIERS
+    risks = models.unrated_risk(scores)
+    assert risks.where("NOT rated").count() == examples.where("rating IS NULL").count()
+    assert risks.where(F.col("low_risk").isNull()).count() == 0
