@@ -29,6 +29,7 @@ from ordermill.functions import minutes_between, missing_to_null, ratio_half_up
 from ordermill.operators.cleaning import ITEM_COLUMNS, clean_deliveries
 from ordermill.operators.facts import is_delivered
 from ordermill.sources import BlockTable, Feeds, TableStore, checkpoint_root
+from ordermill.sources.feeds import feed_session
 from ordermill.sources.store import folder_key, path_exists
 from ordermill.sources.schemas import schema_of
 
@@ -195,6 +196,7 @@ def _hourly_writer(spark: SparkSession, tables: str, table: str):
 def stream_volume_by_hour(spark: SparkSession, folder: str, trigger_once: bool = True,
                           checkpoint: str | None = None) -> DataFrame:
     """Items and distinct orders per calendar hour, maintained as order files arrive."""
+    spark = feed_session(spark, folder)
     tables, table = stream_tables(spark, folder, "hourly_volume"), table_name(folder, "hourly_volume")
     writer = (feed_stream(spark, folder, "customer_orders").writeStream
               .foreachBatch(_hourly_writer(spark, tables, table)))
