@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from ordermill.operators import ingredients
 from ordermill.plans import deliveries, loyalty
 
 # Jobs that only build a plan; those that write tables are exercised elsewhere.
@@ -60,3 +61,20 @@ def test_one_row_lookups_stay_nested_loops_without_auto_broadcast(spark, data_ro
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
     assert "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("as_written", [False, True])
+def test_ingredient_lists_split_each_list_once(spark, as_written):
+    """Texts split inside a function over toppings would be split again for each of them."""
+    items = spark.createDataFrame([
+        (1, 1, 1, 1, "2, 2", "3,9,x", None), (2, 1, 1, 1, "1,2,3", None, None), (3, 1, 1, 2, None, "1", None), (4, 1, 1, 1, "3", "3", None),
+    ], "record_id BIGINT, order_id BIGINT, customer_id BIGINT, pizza_id INT, exclusions STRING, extras STRING, order_time TIMESTAMP_NTZ")
+    recipe = spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "pizza_id INT, toppings INT")
+    names = spark.createDataFrame([(1, "Plain"), (2, "Own")], "pizza_id INT, pizza_name STRING")
+    toppings = spark.createDataFrame([(1, "olives"), (2, "Ham"), (3, "Basil")], "topping_id INT, topping_name STRING")
+    lists = ingredients.ingredient_lists(items, recipe, names, toppings, as_written)
+    expected = ({1: "Plain: 2x Basil, olives", 4: "Plain: 2x Basil, Ham, olives"} if as_written else
+                {1: "Plain: 2xBasil, olives", 3: "Own: olives", 4: "Plain: Basil, Ham, olives"})
+    assert {r["record_id"]: r["order_description"] for r in lists.collect()} == expected
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(exclusions") == plan.count("split(extras") == 1
