purchase_paths: keep one row per customer and path instead of one per visit

Symptom: purchase_paths shuffled 686 MB and read 79.2 million rows for 4.0 million purchases.
Evidence: Each longer path dealt out all purchases again, and every place where a path ended, once to extend it and once to count its customers; numbering the visits took five shuffles.
Fix: A customer's row for a path lists the visits at which it starts, so counting customers is counting rows, and two frequent paths that overlap are joined into a longer one. Visits are numbered with one rank, without a join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1851 -> 1224 s, shuffle 7.59 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.31 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 10545 -> 5894 s, shuffle 50.22 -> 25.84 GB, spill 3.24 -> 3.44 GB, read 19.16 -> 8.36 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 1644 -> 336 MB; with hot keys, at 1 GB of input CPU 1494 -> 1157 s, shuffle 6.19 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.08 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -10,39 +10,39 @@ from pyspark.sql import functions as F
 
 def visits(purchases: DataFrame) -> DataFrame:
     """One row per customer, visit and product; ``visit`` numbers a customer's different days from 1."""
-    bought = purchases.select("customer_id", "order_date", "product_id").distinct()
-    order = Window.partitionBy("customer_id").orderBy("order_date")  # a row a day at most
-    days = bought.select("customer_id", "order_date").distinct().withColumn("visit", F.row_number().over(order))
-    return bought.join(days, ["customer_id", "order_date"]).select("customer_id", "visit", "product_id")
+    bought = purchases.select("customer_id", "order_date", "product_id").distinct()  # a row a day and product at most
+    visit = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date"))
+    return (bought.withColumn("visit", visit).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+            .select("customer_id", "visit", "product_id"))
 
 
 def purchase_paths(bought: DataFrame, menu: DataFrame, keep: Callable[[DataFrame, str], DataFrame],
                    least_percent: int = 1, least_customers: int = 2) -> DataFrame:
     """Lists of two or more products that enough customers bought on successive visits.
 
-    ``bought`` has the rows of ``visits``. Paths grow by one product at a time, and only where both the path before and its new end are
-    frequent, since no path has more customers than its parts. ``keep`` writes a table under a name and reads it back. The loop
-    ends when no longer path is frequent.
+    ``bought`` has the rows of ``visits``. A customer has one row for each path followed, with the visits at which it starts, so a path
+    has as many customers as rows, and a customer's many visits don't multiply them. Two paths make one that is longer by a product
+    if the first without its start is the second without its end. Only frequent paths are joined, since no path has more customers
+    than its parts. ``keep`` writes a table under a name and reads it back. The loop ends when no longer path is frequent.
     """
-    bought = bought.withColumn("path", F.array("product_id"))
     total = bought.select("customer_id").distinct().count()
     least = max(least_customers, -(-total * least_percent // 100))
-    next_visit = bought.select("customer_id", (F.col("visit") - 1).alias("visit"), F.col("product_id").alias("next"))
 
     def frequent(places: DataFrame) -> DataFrame:
-        customers = places.select("path", "customer_id").distinct().groupBy("path").agg(F.count(F.lit(1)).alias("customers"))
-        return customers.where(F.col("customers") >= least)
+        return places.groupBy("path").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
 
     found, length = [], 1
-    places, common = bought.select("customer_id", "visit", "path"), frequent(bought)
+    places = keep(bought.groupBy("customer_id", F.array("product_id").alias("path")).agg(F.collect_list("visit").alias("starts")), "places_1")
+    common = keep(frequent(places), "paths_1")
     while True:
-        # ``visit`` is that of the path's last product.
         known = places.join(common, "path", "left_semi")
-        longer = known.join(next_visit, ["customer_id", "visit"]).select(
-            "customer_id", (F.col("visit") + 1).alias("visit"), F.concat("path", F.array("next")).alias("path"))
-        ends = common.select(F.col("path").alias("end"))
+        first = known.select("customer_id", F.slice("path", 2, length - 1).alias("shared"), F.col("path")[0].alias("first"), "starts")
+        second = known.select("customer_id", F.slice("path", 1, length - 1).alias("shared"), F.col("path")[length - 1].alias("last"),
+                              F.transform("starts", lambda visit: visit - 1).alias("before"))
+        longer = first.join(second, ["customer_id", "shared"]).select(
+            "customer_id", F.concat(F.array("first"), "shared", F.array("last")).alias("path"), F.array_intersect("starts", "before").alias("starts"))
         length += 1
-        places = keep(longer.withColumn("end", F.slice("path", 2, length - 1)).join(ends, "end", "left_semi").drop("end"), f"places_{length}")
+        places = keep(longer.where(F.size("starts") > 0), f"places_{length}")
         common = keep(frequent(places), f"paths_{length}")
         if common.isEmpty():
             break

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.operators import loyalty, paths
 from ordermill.plans import loyalty as jobs
@@ -45,6 +46,30 @@ def test_paths_equal_brute_force(spark, tmp_path, seed, percent):
     assert rows_differ(_found(got), _brute_paths(rows, percent)) is None
 
 
+def test_visits_number_days_once_and_skip_missing_dates(spark):
+    rows = [("A", "2025-01-03", 1), ("A", "2025-01-03", 1), ("A", "2025-01-03", 2), ("A", "2025-01-05", 1), ("B", None, 1), ("B", "2025-01-05", 3), (None, "2025-01-05", 3)]
+    purchases = spark.createDataFrame(rows, "customer_id string, order_date string, product_id int").withColumn("order_date", F.col("order_date").cast("date"))
+    numbered = paths.visits(purchases)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    # A missing date takes a number of its own, before the others.
+    assert sorted(tuple(r) for r in numbered.collect()) == [("A", 1, 1), ("A", 1, 2), ("A", 2, 1), ("B", 2, 3)]
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_a_customer_has_one_row_a_path_however_many_visits(spark, tmp_path):
+    rows = [(customer, visit, product) for customer in "AB" for visit in range(1, 41) for product in (1, 2)]
+    bought = spark.createDataFrame(rows, "customer_id string, visit int, product_id int")
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = TableStore(spark, str(tmp_path)).replace(df, name)
+        return kept[name] if name != "paths_4" else kept[name].limit(0)  # every longer path would be frequent too
+
+    found = paths.purchase_paths(bought, spark.createDataFrame([(1, "a"), (2, "b")], "product_id int, product_name string"), keep)
+    assert {kept[f"places_{n}"].count() for n in (2, 3)} == {2 * 2 ** 2, 2 * 2 ** 3}
+    assert found.count() == 2 ** 2 + 2 ** 3 and found.where("customers = 2").count() == found.count()
+
+
 def test_paths_of_the_feeds_equal_brute_force(spark, data_root, fresh_store):
     f = Feeds(spark, f"{data_root}/sf0.001")
     rows = [tuple(r) for r in loyalty.known_purchases(f.purchases, f.menu).collect()]
