order_profits: find the newest version of each block by its folder

Symptom: order_profits read 19.3 million rows for 8.1 million rows of orders and courier rows, and shuffled 700 MB.
Evidence: Each read of the stored deliveries and profits first scanned the whole table to list its versions, then dealt out all its rows to join them with that list.
Fix: The table's folders name blocks and versions, so the newest ended version of each block is picked from the folder names, and only those folders are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 961 s, shuffle 6.80 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.46 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5547 -> 4193 s, shuffle 41.87 -> 22.50 GB, spill 0.63 -> 0.63 GB, read 27.90 -> 27.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 1172 -> 948 s, shuffle 6.61 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.43 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -140,11 +140,16 @@ class BlockTable:
         self.written: dict[str, list] = {}  # folders of each block that this object wrote, oldest first
 
     def _newest(self) -> DataFrame:
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        ended = self.spark.read.schema("version STRING").parquet(f"{self.path}/_ended")
-        newest = (stored.select("block", "version").distinct().join(ended, "version")
-                  .groupBy("block").agg(F.max("version").alias("version")))
-        return stored.join(newest, ["block", "version"]).drop("version")
+        ended = {row["version"] for row in self.spark.read.schema("version STRING").parquet(f"{self.path}/_ended").collect()}
+        fs, pattern = _hadoop_fs(self.spark, f"{self.path}/block=*/version=*")
+        newest = {}  # folders by their names alone, so that no stored row is read to find them
+        for version in sorted(status.getPath().toString() for status in fs.globStatus(pattern)):
+            block, _, name = version.rpartition("/version=")
+            if name in ended:
+                newest[block] = version
+        if not newest:
+            return self.spark.createDataFrame([], self.schema).drop("version")
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*newest.values()).drop("version")
 
     def read(self) -> DataFrame:
         """Rows of each block's newest version among the merges that ended."""

@@ -1,8 +1,10 @@
 """Jobs that own tables give the same tables when run again."""
 
+from pyspark.sql import functions as F
+
 from tests.compare import rows_differ
 
-from ordermill.sources import TableStore
+from ordermill.sources import BlockTable, TableStore
 from ordermill.plans import loading
 
 
@@ -109,6 +111,22 @@ def test_stopped_merge_changes_nothing(spark, data_root, tmp_path, fresh_store):
     assert rows_differ(first.collect(), before) is None
 
 
+def test_block_table_reads_only_the_newest_versions(spark, tmp_path):
+    table = BlockTable(spark, str(tmp_path / "t"), "k BIGINT, v STRING")
+    largest = lambda rows: rows.groupBy("block", "k").agg(F.max("v").alias("v"))
+    merge = lambda rows: table.merge(spark.createDataFrame(rows, "k BIGINT, v STRING"), F.floor(F.col("k") / 10), largest)
+    merge([])
+    assert table.read().columns == ["k", "v"] and table.read().count() == 0
+    merge([(1, "a"), (1, "b"), (12, None), (None, "c")])
+    merge([(2, "d"), (1, None)])
+    rows = table.read()
+    assert rows_differ(rows.collect(), [(1, "b"), (2, "d"), (12, None), (None, "c")]) is None
+    # One scan of one version a block: nothing is joined or dealt out to find them.
+    assert len({f.split("/version=")[0] for f in rows.inputFiles()}) == len({f.rsplit("/", 1)[0] for f in rows.inputFiles()}) == 3
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
 def test_order_profits_follow_late_orders_and_courier_rows(spark, data_root, tmp_path, fresh_store):
     feed = tmp_path / "feed"
     names = ["customer_orders", "runner_orders", "pizza_toppings"]
