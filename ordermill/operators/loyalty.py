customer_360: sum up each part of the profile from the purchases as read

Symptom: customer_360 shuffled 295 MB for 4.0 million purchases.
Evidence: Money, first items and favourites all started from purchases per customer, day and product. That is nearly as many rows as purchases, and they were dealt out twice by these columns before anything was summed up.
Fix: Each part is now grouped by only the columns that it needs, before the first shuffle. Money is summed in the same pass that lists the customers, and first items need one day per customer and product name. This also holds for first_purchase_intent.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1038 -> 731 s, shuffle 3.68 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 565 MB; at 6 GB of input CPU 5165 -> 3532 s, shuffle 29.07 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 4.06 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 938 -> 866 s, shuffle 3.18 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.62 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 638 -> 565 MB.

@@ -77,10 +77,11 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def _first_day_products(rows: DataFrame) -> DataFrame:
-    # Distinct (customer, day, name) first: the window then sees days x names per customer.
-    days = rows.select("customer_id", "order_date", "product_name").distinct()
+    # A name's first day is enough: the window then sees a row per name and customer. A missing date comes before all others.
+    first_day = F.when(F.count("order_date") == F.count(F.lit(1)), F.min("order_date"))
+    names = rows.groupBy("customer_id", "product_name").agg(first_day.alias("order_date"))
     first = F.rank().over(Window.partitionBy("customer_id").orderBy("order_date"))
-    return (days.withColumn("_r", first).where(F.col("_r") == 1)
+    return (names.withColumn("_r", first).where(F.col("_r") == 1)
             .select("customer_id", "product_name"))
 
 
@@ -219,27 +220,26 @@ def customer_profiles(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     """One row per customer found in purchases or members.
 
     Spend, visit days, points, join date, first-day items and favourite items.
-    Every part derives from the same purchase lines (one scan and one
-    shuffle of purchases, reused) and is an aggregate with one row per
-    customer, so the joins between them are one-to-one and skew-free.
+    Every part is summed up from the purchases as they are read, by no more
+    columns than it needs, so that each shuffle moves partial results. All
+    parts have one row per customer: the joins between them are one-to-one
+    and skew-free.
     """
-    lines = purchase_lines(purchases)
-    named = lines.join(menu, "product_id")
     factor = F.when(F.col("product_id").isin(*bonus_ids), F.lit(rate * multiplier)).otherwise(F.lit(rate))
-    money = (named.groupBy("customer_id").agg(
-        F.sum(F.col("price") * F.col("n")).cast("decimal(22,2)").alias("total_sales"),
-        F.sum(_points(F.col("price"), F.col("n"), factor)).cast("decimal(38,2)").alias("total_points")))
-    visits = lines.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
+    # Purchases without a customer id count towards nobody's money, and members need not have bought anything.
+    price = F.when(F.col("customer_id").isNotNull(), F.col("price"))
+    sales = purchases.join(menu, "product_id", "left").select(
+        "customer_id", price.alias("price"), _points(price, F.lit(1), factor).alias("points"))
+    everyone = sales.unionByName(members.select("customer_id"), allowMissingColumns=True).groupBy("customer_id").agg(
+        F.sum("price").cast("decimal(22,2)").alias("total_sales"), F.sum("points").cast("decimal(38,2)").alias("total_points"))
+    visits = purchase_lines(purchases).groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
     joined = first_join_dates(members)
-    firsts = (_first_day_products(named).groupBy("customer_id")
+    firsts = (_first_day_products(priced(purchases, menu)).groupBy("customer_id")
               .agg(F.array_sort(F.collect_set("product_name")).alias("first_items")))
-    counts = named.groupBy("customer_id", "product_name").agg(F.sum("n").alias("order_count"))
-    favourites = (_favourites(counts).groupBy("customer_id")
+    favourites = (_favourites(product_counts(purchases, menu)).groupBy("customer_id")
                   .agg(F.array_sort(F.collect_set("product_name")).alias("favourite_items")))
-    everyone = (purchases.select("customer_id").union(members.select("customer_id")).distinct())
     empty = F.array().cast("array<string>")
     return (everyone
-            .join(money, "customer_id", "left")
             .join(visits, "customer_id", "left")
             .join(joined, "customer_id", "left")
             .join(firsts, "customer_id", "left")

@@ -1,5 +1,6 @@
 """Hand-derived answers on the seed rows, for both the default and the legacy forms."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -178,6 +179,27 @@ def test_customer_profiles(spark, seed, fresh_store):
     assert profiles["A"]["total_points"] == 590
 
 
+def test_customer_profiles_of_odd_rows(spark):
+    purchases = spark.sql("""SELECT * FROM VALUES ('A', DATE'2025-01-02', 1), ('A', DATE'2025-01-02', 1), ('A', DATE'2025-01-01', 2),
+        ('A', DATE'2025-01-03', 3), ('A', DATE'2025-01-01', 99), ('B', NULL, 2), ('B', DATE'2025-01-01', 1), ('E', DATE'2025-01-01', NULL),
+        (NULL, DATE'2025-01-01', 1) AS t(customer_id, order_date, product_id)""")
+    menu = spark.sql("""SELECT product_id, product_name, CAST(price AS DECIMAL(12,2)) AS price FROM VALUES (1, 'tea', 2), (2, 'rice', 5),
+        (3, 'rice', NULL) AS t(product_id, product_name, price)""")  # two products of one name
+    members = spark.sql("""SELECT * FROM VALUES ('A', DATE'2025-01-05'), ('A', DATE'2025-01-04'), ('D', DATE'2025-01-04') AS t(customer_id, join_date)""")
+    profiles = loyalty_ops.customer_profiles(purchases, menu, members)
+    joined = date(2025, 1, 4)
+    assert {r["customer_id"]: tuple(r)[1:] for r in profiles.collect()} == {
+        "A": (9, 3, 130, joined, ["rice"], ["rice", "tea"]), "B": (7, 1, 90, None, ["rice"], ["rice", "tea"]),
+        "D": (0, 0, 0, joined, [], []), "E": (0, 1, 0, None, [], []), None: (0, 0, 0, None, [], [])}
+
+
+def test_customer_profiles_deal_out_only_partial_results(spark, data_root):
+    f = Feeds(spark, f"{data_root}/sf0.001")
+    profiles = loyalty_ops.customer_profiles(f.purchases, f.menu, f.members)
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 8
+
+
 def test_courier_scorecard(spark, seed, fresh_store):
     card = {r["runner_id"]: r for r in deliveries.courier_scorecard(spark, seed).collect()}
     assert card[4]["assigned"] == 0 and card[4]["success_pct"] is None
