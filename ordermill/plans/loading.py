order_profits: write the first load without grouping its orders again

Symptom: The first load of order_profits shuffled 525 MB for 8.1 million rows of orders and courier rows.
Evidence: The changed orders have one row each, yet the first merge into the empty table dealt them out and sorted them to keep one row per order, which was 143 MB.
Fix: A merge whose rows have each key once chooses between rows only if the table has some already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 961 s, shuffle 6.80 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.46 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5547 -> 4193 s, shuffle 41.87 -> 22.50 GB, spill 0.63 -> 0.63 GB, read 27.90 -> 27.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 1172 -> 948 s, shuffle 6.61 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.43 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -143,7 +143,7 @@ def merge_order_profits(spark: SparkSession, folder: str, block_size: int = ORDE
         if not changed.isEmpty():
             row = F.struct(*[c for c in changed.columns if c != "order_id"])
             table.merge(changed, F.floor(F.col("order_id") / block_size), lambda rows: rows.groupBy("block", "order_id").agg(
-                F.max_by(row, "revision").alias("_row")).select("order_id", "_row.*", "block"))
+                F.max_by(row, "revision").alias("_row")).select("order_id", "_row.*", "block"), one_per_key=True)
             stored = table.read()
     finally:
         changed.unpersist()

@@ -155,13 +155,19 @@ class BlockTable:
         """Rows of each block's newest version among the merges that ended."""
         return self._newest().drop("block")
 
-    def merge(self, rows: DataFrame, block: Column, choose: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``rows`` into the blocks that ``block`` names; of old and new rows together, ``choose`` keeps one per key."""
+    def merge(self, rows: DataFrame, block: Column, choose: Callable[[DataFrame], DataFrame], one_per_key: bool = False) -> None:
+        """Merge ``rows`` into the blocks that ``block`` names; of old and new rows together, ``choose`` keeps one per key.
+
+        ``one_per_key`` says that ``rows`` has each key once, so that the first merge has nothing to choose from.
+        """
         rows = rows.withColumn("block", F.coalesce(block.cast("bigint"), F.lit(-1).cast("bigint")))
-        if path_exists(self.spark, f"{self.path}/_ended"):
+        stored = path_exists(self.spark, f"{self.path}/_ended")
+        if stored:
             rows = rows.unionByName(self._newest().join(rows.select("block").distinct(), "block", "left_semi"))
+        if stored or not one_per_key:
+            rows = choose(rows)
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        (choose(rows).withColumn("version", F.lit(version)).repartition("block")
+        (rows.withColumn("version", F.lit(version)).repartition("block")
          .write.mode("append").partitionBy("block", "version").parquet(self.path))
         self.spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("append").parquet(f"{self.path}/_ended")
         # Of the versions of a block that this object wrote, the newest two are kept.

@@ -127,6 +127,18 @@ def test_block_table_reads_only_the_newest_versions(spark, tmp_path):
     assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
 
 
+def test_first_merge_of_single_rows_has_nothing_to_choose(spark, tmp_path):
+    table, chosen = BlockTable(spark, str(tmp_path / "t"), "k BIGINT, v STRING"), []
+
+    def largest(rows):
+        chosen.append(rows)
+        return rows.groupBy("block", "k").agg(F.max("v").alias("v"))
+
+    for rows in ([(1, "a"), (12, None)], [(1, "b"), (2, "c")]):
+        table.merge(spark.createDataFrame(rows, "k BIGINT, v STRING"), F.floor(F.col("k") / 10), largest, one_per_key=True)
+    assert len(chosen) == 1 and rows_differ(table.read().collect(), [(1, "b"), (2, "c"), (12, None)]) is None
+
+
 def test_order_profits_follow_late_orders_and_courier_rows(spark, data_root, tmp_path, fresh_store):
     feed = tmp_path / "feed"
     names = ["customer_orders", "runner_orders", "pizza_toppings"]
